@@ -14,13 +14,24 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stylepulse.operators import conform as conform_ops
+from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, master, returns, watchlist
+from stylepulse.plans import dashboard, forecast, master, profile, returns, watchlist
+from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
-from stylepulse.sources.exports import CATALOG_EXPORT, ORDER_EXPORT, RETURN_EXPORT, read_export
-from stylepulse.sources.tables import write_day_partition, write_table
+from stylepulse.sources import uploads as upload_sources
+from stylepulse.sources.exports import (
+    CATALOG_EXPORT,
+    ORDER_EXPORT,
+    RETURN_EXPORT,
+    UPLOAD_FILES,
+    read_export,
+    table_path,
+)
+from stylepulse.sources.tables import write_day_partition, write_partitions, write_table
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
@@ -202,3 +213,66 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gmv_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.gmv_labels(master.master_from_base(_base(spark, source_dir)))
+
+
+# Uploaded files -------------------------------------------------------------------
+
+
+def _uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_export(spark, source_dir, UPLOAD_FILES)
+
+
+def upload_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uploads_plan.upload_encoding(_uploads(spark, source_dir))
+
+
+def csv_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upload_sources.csv_cells(_uploads(spark, source_dir))
+
+
+def project_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uploads_plan.project_roles(_uploads(spark, source_dir))
+
+
+def standardize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return header_ops.standardize_headers(uploads_plan.header_rows(_uploads(spark, source_dir)))
+
+
+def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return header_ops.clean_headers(uploads_plan.header_rows(_uploads(spark, source_dir)))
+
+
+def validate_upload_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uploads_plan.validate_upload_files(_uploads(spark, source_dir))
+
+
+def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame) -> DataFrame:
+    """Write the quarantine list and the slot's imported rows, one partition per file.
+
+    Re-importing a file replaces that file's partition, so an import rerun
+    leaves exactly one copy of each file's rows.
+    """
+    files = _uploads(spark, source_dir)
+    rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot)
+    write_partitions(rejected, dataset_dir(spark, source_dir, "uploads", "quarantine", slot), "file_id")
+    return write_partitions(rows, dataset_dir(spark, source_dir, "uploads", slot), "file_id")
+
+
+def import_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = uploads_plan.import_order_files(_uploads(spark, source_dir))
+    return _import(spark, source_dir, "sales", rows)
+
+
+def import_return_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = uploads_plan.import_return_files(_uploads(spark, source_dir))
+    return _import(spark, source_dir, "returns", rows)
+
+
+def import_catalog_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = uploads_plan.import_catalog_files(_uploads(spark, source_dir))
+    return _import(spark, source_dir, "catalog", rows)
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = {name: spark.read.parquet(table_path(source_dir, name)) for name in (ORDER_EXPORT, RETURN_EXPORT, CATALOG_EXPORT)}
+    return profile.table_profile(tables)
