@@ -127,9 +127,15 @@ def with_parsed_date(df: DataFrame, source: str, target: str, day_first: bool =
     The trimmed text, the matching form and the tokens are projected as
     columns first, so each regex runs once per row; Catalyst does not merge
     projections that would repeat such expressions.
+
+    The result is emitted through a one-element ``inline``. A filter on it
+    (a date window) then stays above the parse: Catalyst pushes filters below
+    projections by substituting their expressions, which would run the whole
+    parse a second time inside the filter, but it cannot push a condition on
+    a generator's output below the generator.
     """
     forms = _forms(day_first)
-    t, form, tokens = f"__{target}_text", f"__{target}_form", f"__{target}_tokens"
+    t, form, tokens, parsed = (f"__{target}_{part}" for part in ("text", "form", "tokens", "parsed"))
     staged = df.withColumn(t, utrim(F.col(source)))
     staged = staged.withColumns(
         {
@@ -137,8 +143,10 @@ def with_parsed_date(df: DataFrame, source: str, target: str, day_first: bool =
             tokens: F.regexp_extract_all(F.col(t), F.lit(_TOKEN), 0),
         }
     )
-    parsed = F.when(F.col(form) == 0, _serial_timestamp(F.col(t))).otherwise(_assemble(F.col(form), F.col(tokens), forms))
-    return staged.withColumn(target, parsed).drop(t, form, tokens)
+    value = F.when(F.col(form) == 0, _serial_timestamp(F.col(t))).otherwise(_assemble(F.col(form), F.col(tokens), forms))
+    staged = staged.withColumn(parsed, value).drop(t, form, tokens)
+    keep = [c for c in staged.columns if c != parsed]
+    return staged.select(*keep, F.inline(F.array(F.struct(F.col(parsed).alias(target)))))
 
 
 # 0001-01-01 is day 1 and 1970-01-01 is day 719163 of the proleptic calendar.

@@ -16,12 +16,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stylepulse.operators import audit, sketches
 from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, master, profile, returns, watchlist
+from stylepulse.plans import dashboard, forecast, master, profile, returns, sizes, watchlist
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
+from stylepulse.sources import csv_export
 from stylepulse.sources import uploads as upload_sources
 from stylepulse.sources.exports import (
     CATALOG_EXPORT,
@@ -276,3 +278,57 @@ def import_catalog_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {name: spark.read.parquet(table_path(source_dir, name)) for name in (ORDER_EXPORT, RETURN_EXPORT, CATALOG_EXPORT)}
     return profile.table_profile(tables)
+
+
+# Audits, sizes and approximate figures ------------------------------------------
+
+
+def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.duplicate_order_lines(read_export(spark, source_dir, ORDER_EXPORT))
+
+
+def uncatalogued_styles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.uncatalogued_styles(_sales(spark, source_dir), _catalog(spark, source_dir))
+
+
+def size_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sizes.size_shares(_sales(spark, source_dir), PARAMS)
+
+
+def size_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    sales = _sales(spark, source_dir)
+    base = master.style_base(sales, _returns(spark, source_dir), _catalog(spark, source_dir), PARAMS)
+    return sizes.size_allocation(forecast.forecast_from_base(base, PARAMS), sizes.size_shares(sales, PARAMS), PARAMS)
+
+
+def approx_distinct_styles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_day(_sales(spark, source_dir))
+
+
+def approx_top_styles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(_sales(spark, source_dir))
+
+
+def return_reason_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The style-by-reason heatmap of the returns window as a wide table."""
+    heatmap = returns.return_reason_heatmap(_returns(spark, source_dir), PARAMS)
+    return returns.return_reason_pivot(heatmap, returns.pivot_reasons(heatmap))
+
+
+# Exports --------------------------------------------------------------------------
+
+
+def export_master_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the master table as CSV for spreadsheets; return the folder read back."""
+    report = master.master_from_base(_base(spark, source_dir))
+    path = dataset_dir(spark, source_dir, "exports", "master_csv")
+    csv_export.write_csv(report, path)
+    return csv_export.read_csv(spark, path, report.schema)
+
+
+def export_watchlist_csv_bom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the watchlist as UTF-8 CSV with a byte-order mark; return it read back."""
+    report = watchlist.watchlist_from_base(_base(spark, source_dir), PARAMS)
+    path = dataset_dir(spark, source_dir, "exports", "watchlist_csv")
+    csv_export.write_csv(report, path, with_bom=True)
+    return csv_export.read_csv(spark, path, report.schema)

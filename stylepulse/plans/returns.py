@@ -60,15 +60,52 @@ def return_reason_heatmap(returns: DataFrame, params: Params) -> DataFrame:
     )
 
 
+# Most reason columns a pivot may create; beyond it use the long form.
+MAX_PIVOT_REASONS = 10_000
+
+
+def pivot_reasons(heatmap: DataFrame, limit: int = MAX_PIVOT_REASONS) -> list[str]:
+    """The distinct reasons of a heatmap, sorted; fails when there are too many.
+
+    The wide table needs its columns before it runs, so the reason
+    vocabulary comes to the driver. It is fetched with ``limit + 1`` so that
+    an unexpectedly large vocabulary fails fast instead of being collected.
+    """
+    rows = heatmap.select("reason").distinct().orderBy("reason").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"More than {limit} distinct return reasons; use the long heatmap instead")
+    return [r["reason"] for r in rows]
+
+
+def reason_column_names(reasons: list[str]) -> list[str]:
+    """Column names for reasons: the text itself, with ``_<n>`` appended when it
+    collides (ignoring case, as Spark resolves names) with an earlier one."""
+    seen: dict[str, int] = {"style_key": 1}
+    names = []
+    for reason in reasons:
+        key = reason.lower()
+        if key in seen:
+            seen[key] += 1
+            name = f"{reason}_{seen[key]}"
+            seen[name.lower()] = 1
+        else:
+            seen[key] = 1
+            name = reason
+        names.append(name)
+    return names
+
+
 def return_reason_pivot(heatmap: DataFrame, reasons: list[str]) -> DataFrame:
-    """The heatmap as a wide table, one column per reason in ``reasons``, gaps 0.
+    """The heatmap as a wide table: one row per style key, one column per reason
+    in ``reasons`` (units returned), 0 where the style has none of that reason.
 
-    ``reasons`` fixes the output schema; pass the distinct reasons of the
-    heatmap (a small list: reasons are a short vocabulary, not per-row text).
-    Reason texts are used as column names verbatim.
+    Spark's pivot keeps one array buffer per group indexed by reason; the
+    columns are then renamed by position, which also separates reasons that
+    differ only in case.
     """
-    wide = heatmap.groupBy("style_key").pivot("reason", reasons).agg(F.sum("units"))
-    return wide.fillna(0.0, subset=reasons)
+    names = reason_column_names(reasons)
+    wide = heatmap.groupBy("style_key").pivot("reason", reasons).agg(F.sum("units")).toDF("style_key", *names)
+    return wide.select("style_key", *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])
 
 
 def top_return_reasons(returns: DataFrame, k: int = 10) -> DataFrame:
