@@ -16,11 +16,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stylepulse.operators import audit, sketches
+from stylepulse.operators import audit, sketches, upsert
 from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, master, profile, returns, sizes, watchlist
+from stylepulse.plans import dashboard, forecast, history, master, profile, refresh, returns, sizes, watchlist
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
 from stylepulse.sources import csv_export
@@ -31,6 +31,7 @@ from stylepulse.sources.exports import (
     RETURN_EXPORT,
     UPLOAD_FILES,
     read_export,
+    read_exports,
     table_path,
 )
 from stylepulse.sources.tables import write_day_partition, write_partitions, write_table
@@ -332,3 +333,54 @@ def export_watchlist_csv_bom(spark: SparkSession, source_dir: str) -> DataFrame:
     path = dataset_dir(spark, source_dir, "exports", "watchlist_csv")
     csv_export.write_csv(report, path, with_bom=True)
     return csv_export.read_csv(spark, path, report.schema)
+
+
+# Upserts --------------------------------------------------------------------------
+
+
+def order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the order export into the current-sales table (one row per order line)."""
+    root = dataset_dir(spark, source_dir, "tables", "sales_current")
+    return upsert.merge_batch(spark, root, _sales(spark, source_dir), "order_line_id")
+
+
+def return_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the return export into the current-returns table (one row per return line)."""
+    root = dataset_dir(spark, source_dir, "tables", "returns_current")
+    return upsert.merge_batch(spark, root, _returns(spark, source_dir), "return_line_id")
+
+
+# History replays ------------------------------------------------------------------
+
+
+def watchlist_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The watchlist for every day of December 2024."""
+    return history.watchlist_backfill(
+        _sales(spark, source_dir), _catalog(spark, source_dir), _dt.date(2024, 12, 1), _dt.date(2024, 12, 31), PARAMS
+    )
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast at 12 weekly dates from 2024-10-01, against the orders that followed."""
+    return history.forecast_backtest(_sales(spark, source_dir), _catalog(spark, source_dir), _dt.date(2024, 10, 1), 12, PARAMS)
+
+
+# Scheduled refreshes ----------------------------------------------------------------
+
+
+def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled run for the as-of day: conformed tables, four reports, CSV exports."""
+    out_root = dataset_dir(spark, source_dir, "daily")
+    return refresh.daily_report_refresh(spark, read_exports(spark, source_dir), out_root, PARAMS)
+
+
+# Cutoff of the master table's previous refresh, on ingestion time.
+PREVIOUS_REFRESH_CUTOFF = _dt.datetime(2024, 12, 24)
+
+
+def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the stored master from the rows that arrived since its last cutoff."""
+    state_root = dataset_dir(spark, source_dir, "tables", "master_incremental")
+    return refresh.incremental_master_refresh(
+        spark, state_root, read_exports(spark, source_dir), PARAMS, PREVIOUS_REFRESH_CUTOFF
+    )

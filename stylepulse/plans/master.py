@@ -9,7 +9,7 @@ of the per-style reports (they still count in the dashboard totals).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stylepulse.functions import rules
@@ -41,15 +41,37 @@ def style_base(
     ``use_live_date`` the age comes from the earliest catalog live date of the
     key, falling back to the first order.
     """
+    return base_from_activity(
+        catalog, sales_activity(sales, params), return_activity(returns, params), params, use_live_date
+    )
+
+
+def base_from_activity(
+    catalog: DataFrame,
+    sales_act: DataFrame,
+    return_act: DataFrame,
+    params: Params,
+    use_live_date: bool | None = None,
+) -> DataFrame:
+    """``style_base`` from per-key activity aggregates (see ``operators.activity``).
+
+    Activity columns missing from the aggregates count as 0, so a caller that
+    only tracks lifetime totals (the incremental master) can use it too.
+    """
     live = params.use_live_date if use_live_date is None else use_live_date
     styles = catalog_styles(catalog)
     if live:
         styles = styles.join(catalog_live(catalog), "style_key", "left")
-    base = (
-        styles.join(sales_activity(sales, params), "style_key", "left")
-        .join(return_activity(returns, params), "style_key", "left")
-    )
+    base = styles.join(sales_act, "style_key", "left").join(return_act, "style_key", "left")
+    present = set(base.columns)
     zero = F.lit(0.0)
+
+    def count_col(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0).cast("bigint")) if c in present else F.lit(0).cast("bigint")
+
+    def units_col(c: str) -> Column:
+        return F.coalesce(F.col(c), zero) if c in present else zero
+
     first_updated = F.col("first_order_ts")
     if live:
         first_updated = F.coalesce(F.col("live_first_ts"), first_updated)
@@ -57,13 +79,13 @@ def style_base(
         "style_id",
         "style_key",
         first_updated.alias("first_updated"),
-        F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
+        count_col("orders").alias("orders"),
         F.coalesce(F.col("gmv").cast("double"), zero).alias("gmv"),
         F.col("first_order_ts").alias("first_order_date"),
         F.col("last_order_ts").alias("last_order_date"),
-        F.coalesce("units_returned", zero).alias("units_returned"),
-        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("orders_recent", "orders_prev", "orders_lookback", "split_rows")],
-        *[F.coalesce(c, zero).alias(c) for c in ("returns_recent", "rto_recent", "other_recent", "split_rto", "split_other")],
+        units_col("units_returned").alias("units_returned"),
+        *[count_col(c).alias(c) for c in ("orders_recent", "orders_prev", "orders_lookback", "split_rows")],
+        *[units_col(c).alias(c) for c in ("returns_recent", "rto_recent", "other_recent", "split_rto", "split_other")],
     )
     age = rules.age_days(F.col("first_updated"), F.lit(params.as_of))
     return_pct = rules.safe_ratio(F.col("units_returned"), F.col("orders"))
