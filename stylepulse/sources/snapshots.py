@@ -54,10 +54,17 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
     return reader.parquet(version_path(root, versions[-1]))
 
 
-def commit(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version and return that snapshot read back."""
+def commit(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a version and return that snapshot read back.
+
+    Without ``version`` it is the next one. A caller with its own sequence
+    (such as a streaming batch id) passes it, so redoing the same step
+    rewrites the same version instead of adding one.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    target = version_path(root, (versions[-1] + 1) if versions else 0)
+    if version is None:
+        versions = committed_versions(spark, root)
+        version = (versions[-1] + 1) if versions else 0
+    target = version_path(root, version)
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
