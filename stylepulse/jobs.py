@@ -20,7 +20,7 @@ from stylepulse.operators import audit, sketches, upsert
 from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, history, master, profile, refresh, returns, sizes, watchlist
+from stylepulse.plans import dashboard, forecast, history, master, models, profile, refresh, returns, sizes, watchlist
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
 from stylepulse.sources import csv_export
@@ -384,3 +384,30 @@ def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return refresh.incremental_master_refresh(
         spark, state_root, read_exports(spark, source_dir), PARAMS, PREVIOUS_REFRESH_CUTOFF
     )
+
+
+# Models ---------------------------------------------------------------------------
+
+# Lines ordered before this day train the return model; it scores the next two months.
+PROPENSITY_SPLIT_DAY = _dt.date(2024, 10, 1)
+PROPENSITY_SCORE_END = _dt.date(2024, 11, 30)
+
+
+def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return probability of each order line of Oct-Nov 2024, learned from earlier lines."""
+    lines = upsert.latest_per_key(_sales(spark, source_dir), "order_line_id")
+    return models.return_propensity(
+        lines,
+        read_export(spark, source_dir, RETURN_EXPORT),
+        _catalog(spark, source_dir),
+        PROPENSITY_SPLIT_DAY,
+        PROPENSITY_SCORE_END,
+        model_path=dataset_dir(spark, source_dir, "models", "return_propensity"),
+    )
+
+
+def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned next-event units per style beside the rule-based forecast."""
+    sales = _sales(spark, source_dir)
+    base = master.style_base(sales, _returns(spark, source_dir), _catalog(spark, source_dir), PARAMS)
+    return models.demand_forecast(sales, _catalog(spark, source_dir), forecast.forecast_from_base(base, PARAMS), PARAMS)

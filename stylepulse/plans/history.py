@@ -76,41 +76,50 @@ def watchlist_backfill(sales: DataFrame, catalog: DataFrame, start: _dt.date, en
     return out.select("as_of", "style_id", tag.alias("tag"), "orders_recent", "orders_prev", "momentum")
 
 
-def weekly_days(first: _dt.date, runs: int, step_days: int = 7) -> list[_dt.date]:
+def run_days(first: _dt.date, runs: int, step_days: int = 7) -> list[_dt.date]:
     return [first + _dt.timedelta(days=step_days * k) for k in range(runs)]
 
 
-def forecast_backtest(
-    sales: DataFrame, catalog: DataFrame, first: _dt.date, runs: int, params: Params, step_days: int = 7
+def windowed_counts(
+    sales: DataFrame, first: _dt.date, runs: int, step_days: int, windows: dict[str, tuple[int, int]]
 ) -> DataFrame:
-    """The forecast replayed every ``step_days`` from ``first``, against actual orders.
+    """Orders per (style_key, as_of) in lag windows, for run days ``first + step*k``.
 
-    For run day d: n = orders in [d-L, d], the watchlist's recent [d-W, d] and
-    previous [d-2W, d-W-1] counts for momentum, and actual orders in
-    [d+1, d+E] (the event days after d).
+    ``windows`` maps an output column to an inclusive range of lags, a lag
+    being ``as_of - order_date`` in days (negative lags look ahead). A daily
+    count on day x reaches run k when ``first + step*k - x`` lies within the
+    union of the windows, so it is exploded over that bounded range of k.
     """
-    lookback, w, event = params.forecast_lookback_days, params.report_window_days, params.event_days
-    reach_back = max(lookback, 2 * w)
+    lag_lo = min(lo for lo, _ in windows.values())
+    lag_hi = max(hi for _, hi in windows.values())
     last_run = first + _dt.timedelta(days=step_days * (runs - 1))
-    daily = daily_style_orders(sales, first - _dt.timedelta(days=reach_back), last_run + _dt.timedelta(days=event))
-    # A sale on day x matters to run days in [x - E, x + reach_back]: run index k
-    # with first + step*k in that range.
+    daily = daily_style_orders(sales, first - _dt.timedelta(days=lag_hi), last_run - _dt.timedelta(days=lag_lo))
     offset = F.datediff("order_date", F.lit(first))
-    k_lo = F.greatest(F.ceil((offset - event) / step_days), F.lit(0)).cast("int")
-    k_hi = F.least(F.floor((offset + reach_back) / step_days), F.lit(runs - 1)).cast("int")
+    k_lo = F.greatest(F.ceil((offset + lag_lo) / step_days), F.lit(0)).cast("int")
+    k_hi = F.least(F.floor((offset + lag_hi) / step_days), F.lit(runs - 1)).cast("int")
     spread = daily.where(k_lo <= k_hi).select(
         "style_key", "orders", "order_date", F.explode(F.sequence(k_lo, k_hi)).alias("__k")
     ).withColumn("as_of", F.date_add(F.lit(first), F.col("__k") * step_days))
     lag = F.datediff("as_of", "order_date")
+    return spread.groupBy("style_key", "as_of").agg(
+        *[F.sum(F.when(lag.between(lo, hi), F.col("orders")).otherwise(0)).cast("bigint").alias(name)
+          for name, (lo, hi) in windows.items()]
+    )
 
-    def orders_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("orders")).otherwise(0)).cast("bigint")
 
-    counts = spread.groupBy("style_key", "as_of").agg(
-        orders_if(lag.between(0, lookback)).alias("n"),
-        orders_if(lag.between(0, w)).alias("recent"),
-        orders_if(lag.between(w + 1, 2 * w)).alias("prev"),
-        orders_if(lag.between(-event, -1)).alias("actual_orders"),
+def forecast_backtest(
+    sales: DataFrame, catalog: DataFrame, first: _dt.date, runs: int, params: Params, step_days: int = 7
+) -> DataFrame:
+    """The forecast replayed every ``step_days`` from ``first``, against actual orders.
+
+    For run day d: n = orders in [d-L, d], the watchlist's recent [d-W, d] and
+    previous [d-2W, d-W-1] counts for momentum, and actual orders in
+    [d+1, d+E] (the event days after d).
+    """
+    lookback, w, event = params.forecast_lookback_days, params.report_window_days, params.event_days
+    counts = windowed_counts(
+        sales, first, runs, step_days,
+        {"n": (0, lookback), "recent": (0, w), "prev": (w + 1, 2 * w), "actual_orders": (-event, -1)},
     )
     selling = counts.where(F.col("n") > 0)
     avg = F.col("n").cast("double") / F.lit(float(lookback))
