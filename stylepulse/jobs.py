@@ -20,7 +20,19 @@ from stylepulse.operators import audit, sketches, upsert
 from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, history, master, models, profile, refresh, returns, sizes, watchlist
+from stylepulse.plans import (
+    dashboard,
+    forecast,
+    history,
+    master,
+    models,
+    profile,
+    refresh,
+    returns,
+    sizes,
+    vocabulary,
+    watchlist,
+)
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
 from stylepulse.sources import csv_export
@@ -411,3 +423,24 @@ def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = _sales(spark, source_dir)
     base = master.style_base(sales, _returns(spark, source_dir), _catalog(spark, source_dir), PARAMS)
     return models.demand_forecast(sales, _catalog(spark, source_dir), forecast.forecast_from_base(base, PARAMS), PARAMS)
+
+
+# Shared rules as reports ----------------------------------------------------------
+
+
+def parse_date_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct raw date text of the three exports, parsed."""
+    return vocabulary.parse_date_text(
+        [
+            read_export(spark, source_dir, ORDER_EXPORT).select("created_on"),
+            read_export(spark, source_dir, RETURN_EXPORT).select("return_registered_on"),
+            read_export(spark, source_dir, CATALOG_EXPORT).select("first_updated"),
+        ]
+    )
+
+
+def style_key_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct raw style id spelling of the three exports with its key."""
+    return vocabulary.style_key_normalize(
+        [read_export(spark, source_dir, name).select("style_id") for name in (ORDER_EXPORT, RETURN_EXPORT, CATALOG_EXPORT)]
+    )
