@@ -35,7 +35,7 @@ from stylepulse.plans import (
 )
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir
-from stylepulse.sources import csv_export
+from stylepulse.sources import conformed, csv_export
 from stylepulse.sources import uploads as upload_sources
 from stylepulse.sources.exports import (
     CATALOG_EXPORT,
@@ -52,18 +52,35 @@ PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
 
 # Conformed inputs -----------------------------------------------------------------
+#
+# Each export is conformed once per application and source folder into a typed
+# table below the shared folder; every job reads that table.
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform_ops.conform_orders(read_export(spark, source_dir, ORDER_EXPORT))
+    return conformed.materialize(
+        spark,
+        dataset_dir(spark, source_dir, "sales"),
+        lambda: conform_ops.conform_orders(read_export(spark, source_dir, ORDER_EXPORT)),
+        sort_by="order_date",
+    )
 
 
 def _returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform_ops.conform_returns(read_export(spark, source_dir, RETURN_EXPORT))
+    return conformed.materialize(
+        spark,
+        dataset_dir(spark, source_dir, "returns"),
+        lambda: conform_ops.conform_returns(read_export(spark, source_dir, RETURN_EXPORT)),
+        sort_by="return_date",
+    )
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform_ops.conform_catalog(read_export(spark, source_dir, CATALOG_EXPORT))
+    return conformed.materialize(
+        spark,
+        dataset_dir(spark, source_dir, "catalog"),
+        lambda: conform_ops.conform_catalog(read_export(spark, source_dir, CATALOG_EXPORT)),
+    )
 
 
 def _base(spark: SparkSession, source_dir: str, params: Params = PARAMS, use_live_date: bool = False) -> DataFrame:
@@ -77,17 +94,17 @@ def _base(spark: SparkSession, source_dir: str, params: Params = PARAMS, use_liv
 
 def conform_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sales facts, every export row kept, written as the sales table."""
-    return write_table(_sales(spark, source_dir), dataset_dir(spark, source_dir, "sales"))
+    return _sales(spark, source_dir)
 
 
 def conform_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed return facts with quantity and type defaults, written as the returns table."""
-    return write_table(_returns(spark, source_dir), dataset_dir(spark, source_dir, "returns"))
+    return _returns(spark, source_dir)
 
 
 def conform_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed listings with key and live date, written as the catalog table."""
-    return write_table(_catalog(spark, source_dir), dataset_dir(spark, source_dir, "catalog"))
+    return _catalog(spark, source_dir)
 
 
 # Style reports --------------------------------------------------------------------

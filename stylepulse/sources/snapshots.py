@@ -26,6 +26,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write completed, ascending."""
     fs, hroot, jvm = _fs_and_path(spark, root)

@@ -24,8 +24,23 @@ def test_no_python_udfs_or_keyless_joins(spark, tiny_dir, job):
         assert node not in plan, f"{job.__name__} plans {node}"
 
 
+def _read_schema(plan: str) -> str:
+    return plan[plan.index("ReadSchema"):].split("\n")[0]
+
+
 def test_scans_read_only_needed_columns(spark, tiny_dir):
-    plan = _plan(jobs.returns_summary(spark, tiny_dir))
-    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
-    assert "return_type" in read_schema and "quantity" in read_schema
-    assert "return_reason" not in read_schema and "brand" not in read_schema
+    from stylepulse.operators.conform import conform_returns
+    from stylepulse.plans import returns
+    from stylepulse.sources.exports import read_export
+
+    raw = _read_schema(_plan(returns.returns_summary(conform_returns(read_export(spark, tiny_dir, "return_export")))))
+    assert "return_type" in raw and "quantity" in raw
+    assert "return_reason" not in raw and "brand" not in raw and "style_id" not in raw
+    typed = _read_schema(_plan(jobs.returns_summary(spark, tiny_dir)))
+    assert "units_returned" in typed and "is_rto" in typed and "reason" not in typed
+
+
+def test_date_windows_push_down_to_the_conformed_scan(spark, tiny_dir):
+    plan = _plan(jobs.trailing_window(spark, tiny_dir))
+    pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
+    assert "order_date" in pushed
