@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stylepulse.operators import audit, sketches, upsert
+from stylepulse.operators import activity, audit, sketches, upsert
 from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
@@ -461,3 +461,50 @@ def style_key_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
     return vocabulary.style_key_normalize(
         [read_export(spark, source_dir, name).select("style_id") for name in (ORDER_EXPORT, RETURN_EXPORT, CATALOG_EXPORT)]
     )
+
+
+# Dashboard headline and building blocks ---------------------------------------------
+
+
+def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, GMV and return rate of the last 30 days (closed window), and active styles."""
+    report = master.master_from_base(_base(spark, source_dir))
+    return dashboard.dashboard_kpis(_sales(spark, source_dir), _returns(spark, source_dir), report, PARAMS.as_of, PARAMS.kpi_window_days)
+
+
+def style_universe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The style ids and keys the per-style reports cover."""
+    return activity.style_universe(_catalog(spark, source_dir), _sales(spark, source_dir))
+
+
+def style_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime orders, GMV and first and last order per style key."""
+    act = activity.sales_activity(_sales(spark, source_dir), PARAMS)
+    return act.select("style_key", "orders", F.col("gmv").cast("double").alias("gmv"), "first_order_ts", "last_order_ts")
+
+
+def style_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime returned units and units per order per style key."""
+    return activity.style_return_rate(_sales(spark, source_dir), _returns(spark, source_dir))
+
+
+def period_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per style key in the watchlist's recent and previous periods."""
+    return activity.sales_activity(_sales(spark, source_dir), PARAMS).select("style_key", "orders_recent", "orders_prev")
+
+
+def period_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned units per style key over the returns window: total, RTO and other."""
+    act = activity.return_activity(_returns(spark, source_dir), PARAMS)
+    return act.where(F.col("split_rows") > 0).select(
+        "style_key",
+        (F.col("split_rto") + F.col("split_other")).alias("units_returned"),
+        F.col("split_rto").alias("rto_units"),
+        F.col("split_other").alias("other_units"),
+    )
+
+
+def forecast_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast formula's unrounded parts per selling style, with the z used."""
+    base = _base(spark, source_dir)
+    return forecast.forecast_parts_from_base(base, PARAMS)

@@ -89,3 +89,30 @@ def catalog_styles(catalog: DataFrame) -> DataFrame:
 def catalog_live(catalog: DataFrame) -> DataFrame:
     """Earliest live timestamp per style key, over every spelling of the key."""
     return catalog.groupBy("style_key").agg(F.min("live_ts").alias("live_first_ts"))
+
+
+def style_universe(catalog: DataFrame, sales: DataFrame) -> DataFrame:
+    """The styles reports are built for: the catalog's spellings, or, only when
+    the catalog has no rows, the distinct sales keys (id = key)."""
+    if catalog.isEmpty():
+        return sales.select(F.col("style_key").alias("style_id"), "style_key").distinct()
+    return catalog_styles(catalog)
+
+
+def style_return_rate(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Lifetime units returned per style key and units per order (0 without orders).
+
+    Keys with returns but no sales appear too, with rate 0; the rate may
+    exceed 1 when a unit comes back more than once.
+    """
+    orders = sales.groupBy("style_key").agg(F.count(F.lit(1)).alias("orders"))
+    units = returns.groupBy("style_key").agg(F.sum("units_returned").alias("units_returned"))
+    both = orders.join(units, "style_key", "full")
+    n = F.coalesce(F.col("orders"), F.lit(0).cast("bigint"))
+    u = F.coalesce(F.col("units_returned"), F.lit(0.0))
+    return both.select(
+        "style_key",
+        n.alias("orders"),
+        u.alias("units_returned"),
+        F.when(n > 0, u / n).otherwise(F.lit(0.0)).alias("return_pct"),
+    )

@@ -187,3 +187,30 @@ def table_preview(sales: DataFrame, n: int = 10) -> DataFrame:
 
 def gmv_labels(master: DataFrame) -> DataFrame:
     return master.select("style_id", "gmv", rules.gmv_label(F.col("gmv")).alias("gmv_label"))
+
+
+def dashboard_kpis(sales: DataFrame, returns_df: DataFrame, master: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
+    """The dashboard's headline figures over [T-N, T], both ends included.
+
+    Orders and GMV of the window, returned units of the window per order, the
+    number of master styles whose status is Active, and the period label.
+    """
+    since = as_of - _dt.timedelta(days=days)
+    window = (since, as_of)
+    s = sales.where(F.col("order_date").between(F.lit(since), F.lit(as_of))).agg(
+        F.count(F.lit(1)).alias("total_orders_30d"),
+        F.coalesce(F.sum("net_gmv").cast("double"), F.lit(0.0)).alias("total_gmv_30d"),
+    )
+    returned = (
+        returns_df.where(F.col("return_date").between(F.lit(window[0]), F.lit(window[1])))
+        .agg(F.coalesce(F.sum("units_returned"), F.lit(0.0)))
+        .scalar()
+    )
+    active = master.where(F.col("status") == rules.STATUS_ACTIVE).agg(F.count(F.lit(1))).scalar()
+    return s.select(
+        "total_orders_30d",
+        "total_gmv_30d",
+        rules.safe_ratio(returned, F.col("total_orders_30d")).alias("return_pct_30d"),
+        active.cast("bigint").alias("active_styles"),
+        F.lit(f"{since.isoformat()} to {as_of.isoformat()}").alias("date_range"),
+    )

@@ -60,3 +60,22 @@ def forecast_from_base(base: DataFrame, params: Params) -> DataFrame:
         F.lit(params.leadtime_days).cast("bigint").alias("lead_time_days"),
         F.lit(service_level_label(params.service_level)).alias("service_level"),
     )
+
+
+def forecast_parts_from_base(base: DataFrame, params: Params) -> DataFrame:
+    """The unrounded daily rate, gross, net, safety stock and total per selling style."""
+    selling = base.where(F.col("orders_lookback") > 0)
+    avg = F.col("orders_lookback").cast("double") / F.lit(float(params.forecast_lookback_days))
+    mom = rules.momentum(F.col("orders_recent"), F.col("orders_prev"))
+    parts = forecast_components(avg, mom, params)
+    return selling.select(
+        "style_id",
+        "style_key",
+        avg.alias("avg_daily_sales"),
+        mom.alias("momentum"),
+        parts["gross"].alias("gross"),
+        parts["net"].alias("net"),
+        parts["safety"].alias("safety_stock"),
+        parts["total"].alias("total_required"),
+        F.lit(SAFETY_Z).alias("z"),
+    )
