@@ -82,8 +82,10 @@ def catalog_styles(catalog: DataFrame) -> DataFrame:
 
     Spellings that share a key each stay, so every catalog id gets its own
     report row. ``catalog`` is the conformed catalog (null ids already gone).
+    Rows are shuffled by ``style_key`` alone, so the distinct and the joins to
+    the per-key aggregates share one distribution instead of two shuffles.
     """
-    return catalog.select("style_id", "style_key").distinct()
+    return catalog.select("style_id", "style_key").repartition("style_key").distinct()
 
 
 def catalog_live(catalog: DataFrame) -> DataFrame:

@@ -7,23 +7,30 @@ application reads it back: typed columns, no parsing, and real columns for
 Parquet to filter on. Rows are sorted by date within each file, so the
 row-group statistics of a date window let the scan skip the rest.
 
-A table counts as present only when its write committed (``_SUCCESS``); a
-write that stopped part-way is simply redone.
+A table is written to a staging folder of its own and then renamed into
+place, so a reader sees either no table or a complete one, and two jobs
+materializing the same table at once both end up reading the same copy (the
+slower one discards its own staging folder).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stylepulse.sources.snapshots import is_committed
+from stylepulse.sources.snapshots import discard, is_committed, publish
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], sort_by: str | None = None) -> DataFrame:
     """The table at ``path``, written from ``build()`` first if it is not there yet."""
     plan = build()
     if not is_committed(spark, path):
+        staged = f"{path}.staging-{uuid.uuid4().hex}"
         out = plan.sortWithinPartitions(sort_by) if sort_by else plan
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(staged)
+        if not publish(spark, staged, path):
+            discard(spark, staged)
     return spark.read.schema(plan.schema).parquet(path)

@@ -32,6 +32,26 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS))
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> bool:
+    """Move the folder ``staged`` to ``target`` unless ``target`` already exists.
+
+    Returns whether it moved. A directory rename is atomic on HDFS and local
+    file systems, so readers see either no table or a complete one.
+    """
+    fs, hstaged, jvm = _fs_and_path(spark, staged)
+    htarget = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(htarget):
+        return False
+    fs.mkdirs(htarget.getParent())
+    return bool(fs.rename(hstaged, htarget))
+
+
+def discard(spark: SparkSession, staged: str) -> None:
+    """Delete a staging folder this run created and did not publish."""
+    fs, hstaged, _ = _fs_and_path(spark, staged)
+    fs.delete(hstaged, True)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write completed, ascending."""
     fs, hroot, jvm = _fs_and_path(spark, root)
