@@ -151,7 +151,7 @@ def with_parsed_date(df: DataFrame, source: str, target: str, day_first: bool =
 
 # 0001-01-01 is day 1 and 1970-01-01 is day 719163 of the proleptic calendar.
 _ORDINAL_OF_EPOCH = 719_163
-# Offset the seller tool adds to the day ordinal for its date number.
+# Offset added to the day ordinal to form the date number of the sales tables.
 DATE_NUMBER_OFFSET = 693_594
 
 

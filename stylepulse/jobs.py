@@ -6,7 +6,7 @@ business runs on a schedule also write their output below the session's
 shared folder (see ``stylepulse.runtime``) and return what they wrote.
 
 The as-of day and thresholds come from ``Params``; the module-level
-``PARAMS`` is the seller tool's default set for the 2024-12-31 snapshot.
+``PARAMS`` is the default set for the 2024-12-31 snapshot.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ from stylepulse.sources.exports import (
     read_exports,
     table_path,
 )
-from stylepulse.sources.tables import write_day_partition, write_partitions, write_table
+from stylepulse.sources.tables import write_day_partition, write_partitions
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 

@@ -13,7 +13,7 @@ import datetime as _dt
 
 @dataclasses.dataclass(frozen=True)
 class Params:
-    """Thresholds, windows and forecast knobs; defaults match the seller tool."""
+    """Thresholds, windows and forecast knobs, with the defaults sellers start from."""
 
     as_of: _dt.date = _dt.date(2024, 12, 31)
     # Status and risk.

@@ -76,10 +76,6 @@ def watchlist_backfill(sales: DataFrame, catalog: DataFrame, start: _dt.date, en
     return out.select("as_of", "style_id", tag.alias("tag"), "orders_recent", "orders_prev", "momentum")
 
 
-def run_days(first: _dt.date, runs: int, step_days: int = 7) -> list[_dt.date]:
-    return [first + _dt.timedelta(days=step_days * k) for k in range(runs)]
-
-
 def windowed_counts(
     sales: DataFrame, first: _dt.date, runs: int, step_days: int, windows: dict[str, tuple[int, int]]
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 UTF16, UTF8_BOM, UTF8, LATIN1 = "utf-16", "utf-8-bom", "utf-8", "latin-1"
 
-# Cell texts read as missing values: the NA tokens of the spreadsheet tool.
+# Cell texts read as missing values (the usual spreadsheet and dataframe NA tokens).
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "#N/A N/A", "#NA", "<NA>", "-NaN", "-nan"]
 
 # One record and its terminator. Possessive quantifiers consume runs of plain
