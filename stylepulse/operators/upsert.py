@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stylepulse.sources import snapshots
+from stylepulse.sources import blocks
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "ingested_at") -> DataFrame:
@@ -24,13 +24,24 @@ def latest_per_key(df: DataFrame, key: str, order_by: str = "ingested_at") -> Da
     return merged.select(*[F.col(key) if c == key else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
 
 
-def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, key: str) -> DataFrame:
-    """Upsert ``batch`` (already conformed) into the versioned table at ``table_root``.
+# Keys per block of the current tables: a daily batch of new lines lands in
+# the newest blocks and rewrites only those.
+DEFAULT_BLOCK_SIZE = 1_000_000
 
-    The new version holds, per key, the latest row of the current version and
-    the batch together; it is committed whole, so a stopped merge leaves the
-    previous version current and can simply be rerun.
+
+def merge_batch(
+    spark: SparkSession, table_root: str, batch: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Upsert ``batch`` (already conformed) into the block table at ``table_root``.
+
+    Only the key-range blocks the batch touches are read and rewritten (see
+    ``stylepulse.sources.blocks``); the whole current table is returned.
     """
-    current = snapshots.read_current(spark, table_root, batch.schema)
-    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return snapshots.commit(latest_per_key(combined, key), table_root)
+    blocks.merge_blocks(spark, table_root, batch, key, block_size, lambda rows: latest_per_key(rows, key))
+    return current_table(spark, table_root, batch.schema)
+
+
+def current_table(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """Every block's current rows (an empty table when nothing was merged yet)."""
+    rows = blocks.read_blocks(spark, table_root, schema)
+    return rows if rows is not None else spark.createDataFrame([], schema)

@@ -19,7 +19,8 @@ VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The session's Hadoop file system for ``path``, the path object and the JVM view."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    fs, hpath, jvm = _fs_and_path(spark, path)
+    fs, hpath, jvm = file_system(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS))
 
 
@@ -38,7 +39,7 @@ def publish(spark: SparkSession, staged: str, target: str) -> bool:
     Returns whether it moved. A directory rename is atomic on HDFS and local
     file systems, so readers see either no table or a complete one.
     """
-    fs, hstaged, jvm = _fs_and_path(spark, staged)
+    fs, hstaged, jvm = file_system(spark, staged)
     htarget = jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(htarget):
         return False
@@ -48,13 +49,13 @@ def publish(spark: SparkSession, staged: str, target: str) -> bool:
 
 def discard(spark: SparkSession, staged: str) -> None:
     """Delete a staging folder this run created and did not publish."""
-    fs, hstaged, _ = _fs_and_path(spark, staged)
+    fs, hstaged, _ = file_system(spark, staged)
     fs.delete(hstaged, True)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write completed, ascending."""
-    fs, hroot, jvm = _fs_and_path(spark, root)
+    fs, hroot, jvm = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     out = []

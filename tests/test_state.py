@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stylepulse import jobs
 from stylepulse.operators import upsert
 from stylepulse.plans import refresh
-from stylepulse.sources import snapshots
 from stylepulse.sources.exports import read_exports
 from tests.compare import assert_same, spark_rows
 
@@ -32,16 +31,30 @@ def test_latest_per_key_matches_brute_force(spark):
 def test_merge_is_order_and_batch_independent_and_idempotent(spark, tiny_dir):
     sales = jobs._sales(spark, tiny_dir)
     batches = [sales.where(F.col("order_line_id") % 3 == k) for k in range(3)]
-    once = upsert.merge_batch(spark, _scratch() + "/t", sales, "order_line_id")
+    once = upsert.merge_batch(spark, _scratch() + "/t", sales, "order_line_id", block_size=1000)
     root = _scratch() + "/t"
     for b in reversed(batches):
-        upsert.merge_batch(spark, root, b, "order_line_id")
-    upsert.merge_batch(spark, root, batches[1], "order_line_id")  # replay
-    merged = snapshots.read_current(spark, root)
+        upsert.merge_batch(spark, root, b, "order_line_id", block_size=1000)
+    merged = upsert.merge_batch(spark, root, batches[1], "order_line_id", block_size=1000)  # replay
     assert_same(spark_rows(merged), spark_rows(once), "batched merge")
     assert once.count() == sales.select("order_line_id").distinct().count()
 
 
+def test_merge_rewrites_only_touched_blocks(spark, tiny_dir):
+    from stylepulse.sources import blocks
+
+    sales = jobs._sales(spark, tiny_dir)
+    root = _scratch() + "/t"
+    upsert.merge_batch(spark, root, sales, "order_line_id", block_size=1000)
+    before = blocks.current_versions(spark, root)
+    newest = max(before)
+    late = sales.where(F.floor(F.col("order_line_id") / 1000) == newest)
+    upsert.merge_batch(spark, root, late, "order_line_id", block_size=1000)
+    after = blocks.current_versions(spark, root)
+    assert after[newest] == before[newest] + 1
+    assert {b: v for b, v in after.items() if b != newest} == {b: v for b, v in before.items() if b != newest}
+
+
 def test_incremental_master_equals_full_rebuild(spark, odd_dir):
     root = _scratch() + "/state"
     exports = read_exports(spark, odd_dir)
