@@ -17,7 +17,22 @@ REPORT_FILES = {
     "watchlist": ("stylepulse.plans", "watchlist.sql"),
     "returns_type_split": ("stylepulse.plans", "returns_type_split.sql"),
     "inventory_forecast": ("stylepulse.plans", "inventory_forecast.sql"),
+    "daily_orders": ("stylepulse.plans", "daily_orders.sql"),
+    "window_kpis": ("stylepulse.plans", "window_kpis.sql"),
+    "returns_summary": ("stylepulse.plans", "returns_summary.sql"),
+    "return_reason_heatmap": ("stylepulse.plans", "return_reason_heatmap.sql"),
+    "top_return_reasons": ("stylepulse.plans", "top_return_reasons.sql"),
+    "trailing_window": ("stylepulse.plans", "trailing_window.sql"),
+    "size_shares": ("stylepulse.plans", "size_shares.sql"),
+    "status_distribution": ("stylepulse.plans", "status_distribution.sql"),
+    "top_styles": ("stylepulse.plans", "top_styles.sql"),
+    "high_return_styles": ("stylepulse.plans", "high_return_styles.sql"),
+    "gmv_labels": ("stylepulse.plans", "gmv_labels.sql"),
+    "duplicate_order_lines": ("stylepulse.operators", "duplicate_order_lines.sql"),
+    "uncatalogued_styles": ("stylepulse.operators", "uncatalogued_styles.sql"),
 }
+# Reports whose SQL reads another report, included as a common table expression.
+USES_REPORT = {name: "master_table" for name in ("status_distribution", "top_styles", "high_return_styles", "gmv_labels")}
 # Reports that are a plain projection of the conformed expressions.
 PROJECTIONS = {
     "parse_date_text": "SELECT raw_text, parsed_ts, CAST(parsed_ts AS DATE) AS parsed_date FROM date_vocab",
@@ -43,6 +58,9 @@ def _body(sql: str) -> str:
 def statement(report: str) -> str:
     """A runnable DuckDB query for ``report`` over the raw export tables."""
     ctes = _body(_read(*_CONFORMED))
+    if report in USES_REPORT:
+        inner = USES_REPORT[report]
+        ctes = f"{ctes},\n{inner} AS (\n{_body(_read(*REPORT_FILES[inner]))}\n)"
     query = PROJECTIONS.get(report) or _body(_read(*REPORT_FILES[report]))
     if query[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{query[5:]}"
