@@ -30,9 +30,31 @@ REPORT_FILES = {
     "gmv_labels": ("stylepulse.plans", "gmv_labels.sql"),
     "duplicate_order_lines": ("stylepulse.operators", "duplicate_order_lines.sql"),
     "uncatalogued_styles": ("stylepulse.operators", "uncatalogued_styles.sql"),
+    "master_table_live_date": ("stylepulse.plans", "master_table_live_date.sql"),
+    "ad_recommendations": ("stylepulse.plans", "ad_recommendations.sql"),
+    "zero_sale_styles": ("stylepulse.plans", "zero_sale_styles.sql"),
+    "filter_master": ("stylepulse.plans", "filter_master.sql"),
+    "filter_watchlist": ("stylepulse.plans", "filter_watchlist.sql"),
+    "top_rto_share": ("stylepulse.plans", "top_rto_share.sql"),
+    "top_return_share": ("stylepulse.plans", "top_return_share.sql"),
+    "top_forecast": ("stylepulse.plans", "top_forecast.sql"),
+    "size_allocation": ("stylepulse.plans", "size_allocation.sql"),
+    "report_window": ("stylepulse.plans", "report_window.sql"),
+    "table_row_counts": ("stylepulse.plans", "table_row_counts.sql"),
+    "filter_facets": ("stylepulse.plans", "filter_facets.sql"),
+}
+# Reports whose SQL reads other reports, included as common table expressions.
+USES_REPORTS = {
+    **{name: ["master_table"] for name in ("status_distribution", "top_styles", "high_return_styles", "gmv_labels",
+                                             "filter_master", "table_row_counts")},
+    **{name: ["master_table_live_date"] for name in ("ad_recommendations", "zero_sale_styles")},
+    "filter_watchlist": ["watchlist"],
+    "filter_facets": ["master_table", "watchlist"],
+    "top_rto_share": ["returns_type_split"],
+    "top_return_share": ["returns_type_split"],
+    "top_forecast": ["inventory_forecast"],
+    "size_allocation": ["inventory_forecast", "size_shares"],
 }
-# Reports whose SQL reads another report, included as a common table expression.
-USES_REPORT = {name: "master_table" for name in ("status_distribution", "top_styles", "high_return_styles", "gmv_labels")}
 # Reports that are a plain projection of the conformed expressions.
 PROJECTIONS = {
     "parse_date_text": "SELECT raw_text, parsed_ts, CAST(parsed_ts AS DATE) AS parsed_date FROM date_vocab",
@@ -58,8 +80,7 @@ def _body(sql: str) -> str:
 def statement(report: str) -> str:
     """A runnable DuckDB query for ``report`` over the raw export tables."""
     ctes = _body(_read(*_CONFORMED))
-    if report in USES_REPORT:
-        inner = USES_REPORT[report]
+    for inner in USES_REPORTS.get(report, []):
         ctes = f"{ctes},\n{inner} AS (\n{_body(_read(*REPORT_FILES[inner]))}\n)"
     query = PROJECTIONS.get(report) or _body(_read(*REPORT_FILES[report]))
     if query[:5].upper() == "WITH ":
