@@ -155,6 +155,16 @@ _ORDINAL_OF_EPOCH = 719_163
 DATE_NUMBER_OFFSET = 693_594
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone.
+
+    ``F.lit`` of a Python datetime makes a session-zone timestamp, whose
+    comparison with ``timestamp_ntz`` columns would depend on the zones of the
+    Python process and the session.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_number(d: Column) -> Column:
     """Day ordinal of a date plus 693594; 0 when the date is null."""
     return F.coalesce(F.unix_date(d).cast("bigint") + (_ORDINAL_OF_EPOCH + DATE_NUMBER_OFFSET), F.lit(0).cast("bigint"))

@@ -398,9 +398,12 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled run for the as-of day: conformed tables, four reports, CSV exports."""
+    """The scheduled run for the as-of day: conformed tables (written once per
+    snapshot), the four reports of the day and their CSV exports."""
     out_root = dataset_dir(spark, source_dir, "daily")
-    return refresh.daily_report_refresh(spark, read_exports(spark, source_dir), out_root, PARAMS)
+    return refresh.daily_report_refresh(
+        spark, _sales(spark, source_dir), _returns(spark, source_dir), _catalog(spark, source_dir), out_root, PARAMS
+    )
 
 
 # Cutoff of the master table's previous refresh, on ingestion time.
@@ -411,7 +414,13 @@ def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFram
     """Refresh the stored master from the rows that arrived since its last cutoff."""
     state_root = dataset_dir(spark, source_dir, "tables", "master_incremental")
     return refresh.incremental_master_refresh(
-        spark, state_root, read_exports(spark, source_dir), PARAMS, PREVIOUS_REFRESH_CUTOFF
+        spark,
+        state_root,
+        read_exports(spark, source_dir),
+        _catalog(spark, source_dir),
+        PARAMS,
+        PREVIOUS_REFRESH_CUTOFF,
+        history=(_sales(spark, source_dir), _returns(spark, source_dir)),
     )
 
 

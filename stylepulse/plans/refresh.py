@@ -1,7 +1,7 @@
 """Scheduled refreshes: the daily report run and the incremental master table.
 
-The daily run conforms the three exports into tables, then builds the
-per-style base once and derives the four reports from it. Each report is
+The daily run takes the day's conformed tables, builds the per-style base
+once and derives the four reports from it. Each report is
 written as the as-of day's partition of its table (dynamic partition
 overwrite) plus a CSV export folder for that day, so a rerun or a restart
 after a stop leaves exactly one complete copy per report and day.
@@ -22,28 +22,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from stylepulse.functions.dates import ntz_literal
 from stylepulse.operators import conform
 from stylepulse.params import Params
 from stylepulse.plans import forecast, master, returns, watchlist
 from stylepulse.sources import csv_export, snapshots
 from stylepulse.sources.exports import Exports
-from stylepulse.sources.tables import AS_OF, write_day_partition, write_table
+from stylepulse.sources.tables import AS_OF, write_day_partition
 
 REFRESH_SCHEMA = StructType(
     [StructField("report", StringType()), StructField("as_of", DateType()), StructField("rows", LongType())]
 )
 
 
-def daily_report_refresh(spark: SparkSession, exports: Exports, out_root: str, params: Params) -> DataFrame:
-    """Conform, build and write master, watchlist, returns split and forecast for ``params.as_of``.
+def daily_report_refresh(
+    spark: SparkSession, sales: DataFrame, rets: DataFrame, catalog: DataFrame, out_root: str, params: Params
+) -> DataFrame:
+    """Build and write master, watchlist, returns split and forecast for ``params.as_of``.
 
-    Returns one row per report with its row count. Layout below ``out_root``:
-    ``conformed/<table>``, ``reports/<report>/as_of=<day>`` and
-    ``exports/<report>/as_of=<day>`` (CSV).
+    ``sales``, ``rets`` and ``catalog`` are the conformed tables of the day's
+    exports, already written (see ``stylepulse.sources.conformed``). Returns
+    one row per report with its row count. Layout below ``out_root``:
+    ``reports/<report>/as_of=<day>`` and ``exports/<report>/as_of=<day>`` (CSV).
     """
-    sales = write_table(conform.conform_orders(exports.orders), f"{out_root}/conformed/sales")
-    rets = write_table(conform.conform_returns(exports.returns), f"{out_root}/conformed/returns")
-    catalog = write_table(conform.conform_catalog(exports.catalog), f"{out_root}/conformed/catalog")
     # The base is one row per catalog style; keeping it lets the four reports
     # share one aggregation. Lost blocks are rebuilt from the conformed tables.
     base = master.style_base(sales, rets, catalog, params).persist(StorageLevel.MEMORY_AND_DISK)
@@ -85,7 +86,7 @@ def _return_totals(returns_df: DataFrame) -> DataFrame:
 
 def _state_from(master_df: DataFrame, cutoff: _dt.datetime, inclusive: bool) -> DataFrame:
     return master_df.withColumns(
-        {CUTOFF_COL: F.lit(cutoff).cast("timestamp_ntz"), CUTOFF_INCLUSIVE_COL: F.lit(inclusive)}
+        {CUTOFF_COL: ntz_literal(cutoff), CUTOFF_INCLUSIVE_COL: F.lit(inclusive)}
     )
 
 
@@ -94,22 +95,29 @@ def _master_from_totals(catalog: DataFrame, sales_totals: DataFrame, return_tota
     return master.master_from_base(base)
 
 
-def initial_master_state(exports: Exports, cutoff: _dt.datetime, params: Params) -> DataFrame:
-    """Master built from the rows ingested before ``cutoff``, tagged with it."""
-    sales = conform.conform_orders(exports.orders.where(F.col("ingested_at") < F.lit(cutoff)))
-    rets = conform.conform_returns(exports.returns.where(F.col("ingested_at") < F.lit(cutoff)))
-    catalog = conform.conform_catalog(exports.catalog)
-    built = _master_from_totals(catalog, _sales_totals(sales), _return_totals(rets), params)
+def initial_master_state(sales: DataFrame, rets: DataFrame, catalog: DataFrame, cutoff: _dt.datetime, params: Params) -> DataFrame:
+    """Master built from the conformed rows ingested before ``cutoff``, tagged with it."""
+    before = F.col("ingested_at") < ntz_literal(cutoff)
+    built = _master_from_totals(catalog, _sales_totals(sales.where(before)), _return_totals(rets.where(before)), params)
     return _state_from(built, cutoff, inclusive=True)
 
 
 def incremental_master_refresh(
-    spark: SparkSession, state_root: str, exports: Exports, params: Params, initial_cutoff: _dt.datetime
+    spark: SparkSession,
+    state_root: str,
+    exports: Exports,
+    catalog: DataFrame,
+    params: Params,
+    initial_cutoff: _dt.datetime,
+    history: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Bring the stored master up to date with only the rows ingested since its cutoff.
 
-    When no state is stored yet, the first run stores the master of the rows
-    ingested before ``initial_cutoff``. Each run then reads just the newer
+    ``exports`` are the raw exports (new rows are read from them) and
+    ``catalog`` the conformed catalog. When no state is stored yet, the first
+    run stores the master of the rows ingested before ``initial_cutoff``,
+    taken from ``history`` (conformed sales and returns) when given, else
+    conformed from the exports. Each run then reads just the newer
     rows (a filter on the raw ``ingested_at`` column, pushed to the scan),
     merges their per-key totals into the stored ones, rebuilds the derived
     columns, and commits the table with the new cutoff (the latest
@@ -117,7 +125,9 @@ def incremental_master_refresh(
     """
     state = snapshots.read_current(spark, state_root)
     if state is None:
-        state = snapshots.commit(initial_master_state(exports, initial_cutoff, params), state_root)
+        if history is None:
+            history = (conform.conform_orders(exports.orders), conform.conform_returns(exports.returns))
+        state = snapshots.commit(initial_master_state(*history, catalog, initial_cutoff, params), state_root)
     marker = state.select(CUTOFF_COL, CUTOFF_INCLUSIVE_COL).limit(1).collect()
     if marker:
         cutoff, inclusive = marker[0][CUTOFF_COL], marker[0][CUTOFF_INCLUSIVE_COL]
@@ -125,7 +135,7 @@ def incremental_master_refresh(
         cutoff, inclusive = initial_cutoff, True
 
     def since(df: DataFrame) -> DataFrame:
-        after = F.col("ingested_at") >= F.lit(cutoff) if inclusive else F.col("ingested_at") > F.lit(cutoff)
+        after = F.col("ingested_at") >= ntz_literal(cutoff) if inclusive else F.col("ingested_at") > ntz_literal(cutoff)
         return df.where(after)
 
     new_orders, new_returns = since(exports.orders), since(exports.returns)
@@ -155,7 +165,7 @@ def incremental_master_refresh(
         F.greatest("last_order_ts", "new_last_order_ts").alias("last_order_ts"),
     )
     return_totals = merged.select("style_key", add("units_returned", "new_units_returned", F.lit(0.0)).alias("units_returned"))
-    refreshed = _master_from_totals(conform.conform_catalog(exports.catalog), sales_totals, return_totals, params)
+    refreshed = _master_from_totals(catalog, sales_totals, return_totals, params)
     seen = new_orders.select("ingested_at").unionByName(new_returns.select("ingested_at")).agg(F.max("ingested_at")).collect()[0][0]
     next_cutoff, next_inclusive = (seen, False) if seen is not None else (cutoff, inclusive)
     committed = snapshots.commit(_state_from(refreshed, next_cutoff, next_inclusive), state_root)

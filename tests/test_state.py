@@ -58,19 +58,20 @@ def test_merge_rewrites_only_touched_blocks(spark, tiny_dir):
 def test_incremental_master_equals_full_rebuild(spark, odd_dir):
     root = _scratch() + "/state"
     exports = read_exports(spark, odd_dir)
+    catalog = jobs._catalog(spark, odd_dir)
     cutoff = _dt.datetime(2024, 12, 24)
-    first = refresh.incremental_master_refresh(spark, root, exports, jobs.PARAMS, cutoff)
+    first = refresh.incremental_master_refresh(spark, root, exports, catalog, jobs.PARAMS, cutoff)
     full = jobs.master_table(spark, odd_dir)
     assert_same(spark_rows(first), spark_rows(full), "incremental")
-    second = refresh.incremental_master_refresh(spark, root, exports, jobs.PARAMS, cutoff)
+    second = refresh.incremental_master_refresh(spark, root, exports, catalog, jobs.PARAMS, cutoff)
     assert_same(spark_rows(second), spark_rows(full), "rerun")
 
 
 def test_daily_refresh_rerun_keeps_one_copy(spark, tiny_dir):
     out = _scratch()
-    exports = read_exports(spark, tiny_dir)
-    first = {r["report"]: r["rows"] for r in refresh.daily_report_refresh(spark, exports, out, jobs.PARAMS).collect()}
-    second = {r["report"]: r["rows"] for r in refresh.daily_report_refresh(spark, exports, out, jobs.PARAMS).collect()}
+    tables = (jobs._sales(spark, tiny_dir), jobs._returns(spark, tiny_dir), jobs._catalog(spark, tiny_dir))
+    first = {r["report"]: r["rows"] for r in refresh.daily_report_refresh(spark, *tables, out, jobs.PARAMS).collect()}
+    second = {r["report"]: r["rows"] for r in refresh.daily_report_refresh(spark, *tables, out, jobs.PARAMS).collect()}
     assert first == second and set(first) == {"master", "watchlist", "returns_split", "forecast"}
     stored = spark.read.parquet(f"{out}/reports/master").count()
     assert stored == first["master"]
