@@ -166,7 +166,14 @@ def incremental_master_refresh(
     )
     return_totals = merged.select("style_key", add("units_returned", "new_units_returned", F.lit(0.0)).alias("units_returned"))
     refreshed = _master_from_totals(catalog, sales_totals, return_totals, params)
-    seen = new_orders.select("ingested_at").unionByName(new_returns.select("ingested_at")).agg(F.max("ingested_at")).collect()[0][0]
-    next_cutoff, next_inclusive = (seen, False) if seen is not None else (cutoff, inclusive)
-    committed = snapshots.commit(_state_from(refreshed, next_cutoff, next_inclusive), state_root)
+    # The new cutoff is the latest arrival among the rows read; it is computed
+    # as a scalar subquery inside the commit, so no separate scan is needed.
+    seen = new_orders.select("ingested_at").unionByName(new_returns.select("ingested_at")).agg(F.max("ingested_at")).scalar()
+    stamped = refreshed.withColumns(
+        {
+            CUTOFF_COL: F.coalesce(seen, ntz_literal(cutoff)),
+            CUTOFF_INCLUSIVE_COL: F.when(seen.isNull(), F.lit(inclusive)).otherwise(F.lit(False)),
+        }
+    )
+    committed = snapshots.commit(stamped, state_root)
     return committed.drop(CUTOFF_COL, CUTOFF_INCLUSIVE_COL)
