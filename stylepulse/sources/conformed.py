@@ -25,12 +25,17 @@ from stylepulse.sources.snapshots import discard, is_committed, publish
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], sort_by: str | None = None) -> DataFrame:
-    """The table at ``path``, written from ``build()`` first if it is not there yet."""
-    plan = build()
+    """The table at ``path``, written from ``build()`` first if it is not there yet.
+
+    ``build`` is only called when the table is missing, so reading an existing
+    table costs no planning of the conforming expressions; its schema comes
+    from the Parquet footers.
+    """
     if not is_committed(spark, path):
+        plan = build()
         staged = f"{path}.staging-{uuid.uuid4().hex}"
         out = plan.sortWithinPartitions(sort_by) if sort_by else plan
         out.write.mode("errorifexists").parquet(staged)
         if not publish(spark, staged, path):
             discard(spark, staged)
-    return spark.read.schema(plan.schema).parquet(path)
+    return spark.read.parquet(path)
