@@ -42,6 +42,8 @@ REPORT_FILES = {
     "report_window": ("stylepulse.plans", "report_window.sql"),
     "table_row_counts": ("stylepulse.plans", "table_row_counts.sql"),
     "filter_facets": ("stylepulse.plans", "filter_facets.sql"),
+    "watchlist_backfill": ("stylepulse.plans", "watchlist_backfill.sql"),
+    "forecast_backtest": ("stylepulse.plans", "forecast_backtest.sql"),
 }
 # Reports whose SQL reads other reports, included as common table expressions.
 USES_REPORTS = {
