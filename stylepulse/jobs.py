@@ -279,15 +279,18 @@ def validate_upload_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame) -> DataFrame:
-    """Write the quarantine list and the slot's imported rows, one partition per file.
+    """Write the quarantine list and the slot's imported rows, partitioned by upload day.
 
-    Re-importing a file replaces that file's partition, so an import rerun
-    leaves exactly one copy of each file's rows.
+    Re-importing a day's files replaces that day's partition, so a rerun
+    leaves exactly one copy of each file's rows, and the table holds one
+    folder per day rather than one per file.
     """
     files = _uploads(spark, source_dir)
-    rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot)
-    write_partitions(rejected, dataset_dir(spark, source_dir, "uploads", "quarantine", slot), "file_id")
-    return write_partitions(rows, dataset_dir(spark, source_dir, "uploads", slot), "file_id")
+    days = files.select("file_id", F.to_date("uploaded_at").alias("upload_day"))
+    rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot).join(days, "file_id")
+    write_partitions(rejected, dataset_dir(spark, source_dir, "uploads", "quarantine", slot), "upload_day")
+    written = write_partitions(rows.join(days, "file_id"), dataset_dir(spark, source_dir, "uploads", slot), "upload_day")
+    return written.select(*rows.columns)
 
 
 def import_order_files(spark: SparkSession, source_dir: str) -> DataFrame:

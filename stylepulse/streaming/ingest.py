@@ -63,7 +63,14 @@ UPLOAD_FILES_SCHEMA = StructType(
 )
 
 
-def export_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch: large enough for throughput, small enough that a
+# backlog is worked off in bounded batches.
+FILES_PER_BATCH = 64
+
+
+def export_stream(
+    spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schema)
