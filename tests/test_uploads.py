@@ -114,3 +114,34 @@ def test_validation_messages(spark):
     assert got[3] == (False, ["No date column found", "No style column found",
                               "No quantity column found. Returns data should have quantity column"])
     assert 4 not in got
+
+
+def test_csv_file_reader_groups_encodings_and_layouts(spark):
+    import os
+    import tempfile
+
+    from stylepulse.sources.csv_files import FILE_COL, read_csv_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    text_a = "Style ID,Brand\r\nSTY1,Café\r\nSTY2,NA\r\n"
+    text_b = 'Created On,Style ID,Final Price\n2024-01-02,"a, b",100\n'
+    blobs = {
+        "a_utf8.csv": text_a.encode("utf-8"),
+        "a_bom.csv": b"\xef\xbb\xbf" + text_a.encode("utf-8"),
+        "a_latin1.csv": text_a.encode("latin-1"),
+        "a_utf16.csv": b"\xff\xfe" + text_a.encode("utf-16-le"),
+        "b.csv": text_b.encode("utf-8"),
+        "empty.csv": b"",
+    }
+    for name, blob in blobs.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(blob)
+    rows = read_csv_files(spark, folder).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r[FILE_COL]), []).append(r.asDict())
+    for name in ("a_utf8.csv", "a_bom.csv", "a_latin1.csv", "a_utf16.csv"):
+        got = sorted((r["Style ID"], r["Brand"]) for r in by_file[name])
+        assert got == [("STY1", "Café"), ("STY2", None)], name
+    assert [(r["Style ID"], r["Final Price"], r["Brand"]) for r in by_file["b.csv"]] == [("a, b", "100", None)]
+    assert "empty.csv" not in by_file
