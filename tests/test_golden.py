@@ -161,3 +161,24 @@ def test_uncatalogued_counts_in_totals_only(tables):
     got = {r["style_key"]: (r["orders"], r["gmv"]) for r in uncatalogued_styles(sales, catalog).collect()}
     assert got == {"sty9": (2, 20.0)}
     assert sales.where(F.col("style_key") == "sty9").count() == 2
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, tiny_dir):
+    from stylepulse.sources.exports import read_exports
+    from tests.compare import assert_same, spark_rows
+
+    def build():
+        ex = read_exports(spark, tiny_dir)
+        sales, rets, catalog = conform_orders(ex.orders), conform_returns(ex.returns), conform_catalog(ex.catalog)
+        base = master.style_base(sales, rets, catalog, P)
+        return spark_rows(master.master_from_base(base)), spark_rows(watchlist.watchlist_from_base(base, P))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = build()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = build()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(shifted[0], utc[0], "master")
+    assert_same(shifted[1], utc[1], "watchlist")
