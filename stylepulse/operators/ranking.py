@@ -6,7 +6,7 @@ column is numbered over those k rows alone.
 
 ``rank_all`` numbers every row of an ordering of unbounded size without
 moving all rows into one task: it range-partitions by the ordering, numbers
-rows within each partition, and adds the row count of all earlier
+rows within each sorted partition, and adds the row count of all earlier
 partitions. The offsets table has one row per partition, a size bounded by
 the partition count, so broadcasting it is safe.
 """
@@ -29,12 +29,22 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 
 
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Every row of ``df`` with its 1-based position in ``order`` (a total order)."""
+    """Every row of ``df`` with its 1-based position in ``order`` (a total order).
+
+    Rows are range-partitioned and sorted within each partition, so a row's
+    position inside its partition is the low part of
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    index in the low 33 bits); no second shuffle is needed. The per-partition
+    row counts, one row per partition, give each partition's offset. Both
+    branches read the same range exchange, which Spark computes once and
+    reuses, so they see the same partitioning.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part, pos = "__rank_part", "__rank_pos"
-    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn(pos, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ranged.withColumns({part: F.spark_partition_id(), "__rank_id": F.monotonically_increasing_id()})
+    numbered = numbered.withColumn(pos, F.col("__rank_id") - F.shiftleft(F.col(part).cast("bigint"), 33) + 1)
     counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__rank_n"))
     offsets = counts.select(
         part,
@@ -46,5 +56,5 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
     return (
         numbered.join(F.broadcast(offsets), part)
         .withColumn(rank_col, (F.col(pos) + F.col("__rank_offset")).cast("bigint"))
-        .drop(part, pos, "__rank_offset")
+        .drop(part, pos, "__rank_id", "__rank_offset")
     )
