@@ -48,8 +48,10 @@ def size_allocation(forecast: DataFrame, shares: DataFrame, params: Params) -> D
         )
     ).cast("bigint")
     with_base = paired.withColumn("__base", base)
-    per_style = Window.partitionBy("style_id")
-    ranking = Window.partitionBy("style_id").orderBy(
+    # A style id has one key, so partitioning by (key, id) groups exactly by id
+    # while reusing the join's distribution on the key (no extra shuffle).
+    per_style = Window.partitionBy("style_key", "style_id")
+    ranking = Window.partitionBy("style_key", "style_id").orderBy(
         F.when(F.col("share") > 0, 0).otherwise(1),
         (total * F.col("share") / (F.col("__base") + 1)).desc(),
         F.col("sku").desc(),
