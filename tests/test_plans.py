@@ -44,3 +44,22 @@ def test_date_windows_push_down_to_the_conformed_scan(spark, tiny_dir):
     plan = _plan(jobs.trailing_window(spark, tiny_dir))
     pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
     assert "order_date" in pushed
+
+
+def test_master_plan_shuffles_each_input_once_at_scale(spark, tiny_dir):
+    """With broadcasts off (sides too big to broadcast), the catalog, the sales
+    aggregate and the returns aggregate are each shuffled once by style key,
+    and both sort-merge joins reuse those distributions."""
+    from stylepulse.plans import master
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        df = master.master_from_base(jobs._base(spark, tiny_dir))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        df.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3 and all("style_key" in line for line in exchanges)
+    assert plan.count("SortMergeJoin") == 2
