@@ -44,6 +44,25 @@ REPORT_FILES = {
     "filter_facets": ("stylepulse.plans", "filter_facets.sql"),
     "watchlist_backfill": ("stylepulse.plans", "watchlist_backfill.sql"),
     "forecast_backtest": ("stylepulse.plans", "forecast_backtest.sql"),
+    "streaming_daily_totals": ("stylepulse.streaming", "streaming_daily_totals.sql"),
+    "daily_report_refresh": ("stylepulse.plans", "daily_report_refresh.sql"),
+    "export_master_csv": ("stylepulse.sources", "export_master_csv.sql"),
+    "export_watchlist_csv_bom": ("stylepulse.sources", "export_watchlist_csv_bom.sql"),
+    "table_preview": ("stylepulse.plans", "table_preview.sql"),
+    "dashboard_kpis": ("stylepulse.plans", "dashboard_kpis.sql"),
+    "forecast_components": ("stylepulse.plans", "forecast_components.sql"),
+    "style_universe": ("stylepulse.operators", "style_universe.sql"),
+    "style_sales_totals": ("stylepulse.operators", "style_sales_totals.sql"),
+    "style_return_rate": ("stylepulse.operators", "style_return_rate.sql"),
+    "period_orders": ("stylepulse.operators", "period_orders.sql"),
+    "period_returns": ("stylepulse.operators", "period_returns.sql"),
+}
+# Reports whose result is, by definition, that of another statement: the
+# streams end as the conformed tables, the incremental master as the master.
+ALIASES = {
+    "streaming_order_ingest": "conform_orders",
+    "streaming_return_ingest": "conform_returns",
+    "incremental_master_refresh": "master_table",
 }
 # Reports whose SQL reads other reports, included as common table expressions.
 USES_REPORTS = {
@@ -56,6 +75,10 @@ USES_REPORTS = {
     "top_return_share": ["returns_type_split"],
     "top_forecast": ["inventory_forecast"],
     "size_allocation": ["inventory_forecast", "size_shares"],
+    "daily_report_refresh": ["master_table", "watchlist", "returns_type_split", "inventory_forecast"],
+    "export_master_csv": ["master_table"],
+    "export_watchlist_csv_bom": ["watchlist"],
+    "dashboard_kpis": ["master_table"],
 }
 # Reports that are a plain projection of the conformed expressions.
 PROJECTIONS = {
@@ -81,6 +104,7 @@ def _body(sql: str) -> str:
 
 def statement(report: str) -> str:
     """A runnable DuckDB query for ``report`` over the raw export tables."""
+    report = ALIASES.get(report, report)
     ctes = _body(_read(*_CONFORMED))
     for inner in USES_REPORTS.get(report, []):
         ctes = f"{ctes},\n{inner} AS (\n{_body(_read(*REPORT_FILES[inner]))}\n)"
@@ -91,4 +115,4 @@ def statement(report: str) -> str:
 
 
 def reports() -> list[str]:
-    return [*PROJECTIONS, *REPORT_FILES]
+    return [*PROJECTIONS, *REPORT_FILES, *ALIASES]

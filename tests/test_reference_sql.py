@@ -45,7 +45,22 @@ JOBS = {
     "filter_facets": jobs.filter_facets,
     "watchlist_backfill": jobs.watchlist_backfill,
     "forecast_backtest": jobs.forecast_backtest,
+    "daily_report_refresh": jobs.daily_report_refresh,
+    "export_master_csv": jobs.export_master_csv,
+    "export_watchlist_csv_bom": jobs.export_watchlist_csv_bom,
+    "table_preview": jobs.table_preview,
+    "dashboard_kpis": jobs.dashboard_kpis,
+    "forecast_components": jobs.forecast_components,
+    "style_universe": jobs.style_universe,
+    "style_sales_totals": jobs.style_sales_totals,
+    "style_return_rate": jobs.style_return_rate,
+    "period_orders": jobs.period_orders,
+    "period_returns": jobs.period_returns,
+    "incremental_master_refresh": jobs.incremental_master_refresh,
 }
+# Queries whose SQL exists but whose job lives outside the library (streams
+# are replayed by the checks); they are compared there.
+OUTSIDE_LIBRARY = {"streaming_order_ingest", "streaming_return_ingest", "streaming_daily_totals"}
 
 
 def _duck(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -56,7 +71,7 @@ def _duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def test_every_reference_has_a_job():
-    assert set(reference_sql.reports()) == set(JOBS)
+    assert set(reference_sql.reports()) == set(JOBS) | OUTSIDE_LIBRARY
 
 
 @pytest.mark.parametrize("source", ["tiny_dir", "odd_dir"])
