@@ -57,6 +57,7 @@ REPORT_FILES = {
     "period_orders": ("stylepulse.operators", "period_orders.sql"),
     "period_returns": ("stylepulse.operators", "period_returns.sql"),
     "table_profile": ("stylepulse.plans", "table_profile.sql"),
+    "approx_top_styles": ("stylepulse.operators", "approx_top_styles.sql"),
 }
 # Reports whose result is, by definition, that of another statement: the
 # streams end as the conformed tables, the incremental master as the master.
