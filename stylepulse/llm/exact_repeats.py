@@ -120,19 +120,18 @@ def _extended(frames: Iterator[pd.DataFrame], block: int, window: int, parts: in
         places, combined = _windows(hashes, lengths, window)
         reach = np.zeros(len(hashes) + 1, dtype=np.int64)
         for start, found in zip(np.cumsum(lengths) - lengths, hits):
-            at = start + _numbers(found)
+            at = start + np.frombuffer(found, dtype="<i4")
             reach[at + 1] = 1
         reach = np.cumsum(reach)
         near = reach[places + window - block + 1] > reach[places]
         yield _pack(keys, lengths, places[near], combined[near], parts, 1, "<u8")
 
 
-def _numbers(packed: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), dtype="<i4")
+def _repeated(records: pd.DataFrame, every: int, parts: int) -> pd.DataFrame:
+    """Places in each text whose window equals a block (every ``every``-th word) found elsewhere.
 
-
-def _repeated(records: pd.DataFrame, every: int) -> pd.DataFrame:
-    """Places in each text whose window equals a block (every ``every``-th word) found elsewhere."""
+    They are packed by ``home``, the part in which all places of a text meet.
+    """
     kind = "<u4" if every > 1 else "<u8"
     keys, texts, offsets, hashes, known = [], [], [], [], []
     for record in records.itertuples(index=False):
@@ -149,10 +148,21 @@ def _repeated(records: pd.DataFrame, every: int) -> pd.DataFrame:
     if len(index):
         at = np.minimum(np.searchsorted(index, value), len(index) - 1)
         sure |= (index[at] == value) & (counts[at] > block)
-    text, offset = text[sure], offset[sure]
-    cuts = np.flatnonzero(np.diff(text)) + 1
-    firsts = np.append(0, cuts)[: len(text)]
-    return pd.DataFrame({"row": key[text[firsts]], "places": [part.tobytes() for part in np.split(offset, cuts)][: len(firsts)]})
+    row, offset = key[text[sure]], offset[sure]
+    home = row % parts
+    order = np.argsort(home, kind="stable")
+    homes, firsts = np.unique(home[order], return_index=True)
+    packed = [(part.tobytes(), place.tobytes()) for part, place in zip(np.split(row[order], firsts[1:]), np.split(offset[order], firsts[1:]))]
+    return pd.DataFrame([(home, *pair) for home, pair in zip(homes, packed)], columns=["home", "rows", "places"])
+
+
+def _by_text(packed: pd.DataFrame) -> pd.DataFrame:
+    """All places of each text, in order."""
+    row = np.frombuffer(b"".join(packed["rows"]), dtype=np.int64)
+    place = np.frombuffer(b"".join(packed["places"]), dtype="<i4")
+    order = np.lexsort((place, row))
+    rows, firsts = np.unique(row[order], return_index=True)
+    return pd.DataFrame({"row": rows, "places": [np.unique(part).tobytes() for part in np.split(place[order], firsts[1:])]})
 
 
 def _kept(frames: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
@@ -160,9 +170,9 @@ def _kept(frames: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]
         n_words, n_removed, kept = [], [], []
         for text, places in zip(frame["text"], frame["places"]):
             found = text.split()
-            if places is not None and len(places):
+            if places is not None:
                 change = np.zeros(len(found) + 1, dtype=np.int64)
-                starts = np.unique(_numbers(places))
+                starts = np.frombuffer(places, dtype="<i4")
                 change[starts] += 1
                 change[starts + window] -= 1
                 stay = np.flatnonzero(np.cumsum(change[:-1]) == 0)
@@ -190,8 +200,8 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id
     parts = max(12, size // _PART_BYTES)
 
     def places(packed: DataFrame, every: int) -> DataFrame:
-        found = packed.groupBy("part").applyInPandas(partial(_repeated, every=every), "row long, places binary")
-        return found.groupBy("row").agg(F.collect_list("places").alias("places"))
+        repeated = packed.groupBy("part").applyInPandas(partial(_repeated, every=every, parts=parts), "home long, rows binary, places binary")
+        return repeated.groupBy("home").applyInPandas(_by_text, "row long, places binary")
 
     hits = places(keyed.select("row", "text").mapInPandas(partial(_probes, block=block, parts=parts), _PACKED), block)
     extended = keyed.join(hits, "row").mapInPandas(partial(_extended, block=block, window=window, parts=parts), _PACKED)
