@@ -26,8 +26,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without text or letters go."""
-    judged = language_id.predict(docs, language_id.train_on_documents(docs))
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    judged = language_id.predict(docs.select(F.struct("*").alias("data"), "text"), language_id.train_on_documents(docs))
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("data.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
