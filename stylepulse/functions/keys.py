@@ -7,7 +7,9 @@ leading zeros or scientific notation. ``style_key`` folds them together.
 Rules: null becomes ``""``. Edge white space of any kind is removed. Text that
 is a plain decimal number whose value is whole becomes that integer in plain
 digits, exactly and without going through a float, so ``020000123``,
-``20000123.0`` and ``2.0000123E+07`` all give ``20000123``. Anything else,
+``20000123.0`` and ``2.0000123E+07`` all give ``20000123``. A number of more than a
+million digits, which only an exponent can write, becomes its significant digits, an
+``e`` and the number of zeros, so that all its spellings still agree. Anything else,
 fractional numbers included, keeps its characters. The result is lower-cased.
 The rule is idempotent: the key of a key is itself.
 """
@@ -22,9 +24,8 @@ from stylepulse.functions.text import utrim
 # sign, integer digits, fraction digits, exponent
 _NUMBER_PARTS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
-# Exponents beyond this magnitude are not treated as numbers: expanding them
-# would build keys of that many digits, which no product id has.
-MAX_KEY_EXPONENT = 10000
+# Zeros beyond this number are written as an exponent, since a key must fit in memory.
+MAX_WRITTEN_ZEROS = 1_000_000
 
 
 def _number_key(t: Column) -> Column:
@@ -33,22 +34,31 @@ def _number_key(t: Column) -> Column:
     int_part = F.regexp_extract(t, _NUMBER_PARTS, 2)
     frac_part = F.regexp_extract(t, _NUMBER_PARTS, 3)
     exp_text = F.regexp_extract(t, _NUMBER_PARTS, 4)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("decimal(38,0)"))
 
     digits = F.concat(int_part, frac_part)
     n_digits = F.length(digits)
     # Position of the decimal point within ``digits`` after applying the exponent.
-    point = F.length(int_part) + exponent
-    usable = (n_digits > 0) & exponent.isNotNull() & (F.abs(exponent) <= MAX_KEY_EXPONENT)
+    exact_point = F.length(int_part) + exponent
+    # Within the digits, or just beyond them, the point is an ordinary number.
+    point = F.greatest(F.least(exact_point, n_digits + MAX_WRITTEN_ZEROS), F.lit(0)).cast("int")
+    is_zero = F.regexp_replace(digits, "0", "") == ""
+    usable = (n_digits > 0) & (is_zero | exponent.isNotNull())
     # Whole when every digit right of the point is zero.
     tail = F.when(point <= 0, digits).otherwise(digits.substr(point + 1, n_digits + 1))
-    is_whole = F.regexp_replace(tail, "0", "") == ""
+    is_whole = is_zero | (F.regexp_replace(tail, "0", "") == "")
     head = (
         F.when(point <= 0, F.lit(""))
         .when(point >= n_digits, F.concat(digits, F.repeat(F.lit("0"), point - n_digits)))
         .otherwise(digits.substr(F.lit(1), point))
     )
-    magnitude = F.regexp_replace(head, "^0+", "")
+    significant = F.regexp_replace(digits, "^0+|0+$", "")
+    zeros = exact_point - F.length(F.regexp_replace(digits, "0+$", ""))
+    magnitude = (
+        F.when(is_zero, F.lit(""))
+        .when(exact_point > n_digits + MAX_WRITTEN_ZEROS, F.concat(significant, F.lit("e"), zeros.cast("string")))
+        .otherwise(F.regexp_replace(head, "^0+", ""))
+    )
     integer_text = (
         F.when(magnitude == "", F.lit("0"))
         .when(sign == "-", F.concat(F.lit("-"), magnitude))

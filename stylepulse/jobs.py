@@ -21,11 +21,11 @@ from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
 from stylepulse.plans import (
-    dashboard,
     forecast,
     history,
     master,
     models,
+    overview,
     profile,
     refresh,
     returns,
@@ -46,6 +46,7 @@ from stylepulse.sources.exports import (
     read_exports,
     table_path,
 )
+from stylepulse.sources.snapshots import fingerprint
 from stylepulse.sources.tables import write_day_partition, write_partitions
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
@@ -53,14 +54,18 @@ PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
 # Conformed inputs -----------------------------------------------------------------
 #
-# Each export is conformed once per application and source folder into a typed
-# table below the shared folder; every job reads that table.
+# Each state of an export is conformed once into a typed table below the shared
+# folder; every job reads that table until the export changes.
+
+
+def _conformed_dir(spark: SparkSession, source_dir: str, export: str) -> str:
+    return dataset_dir(spark, source_dir, "conformed", export, fingerprint(spark, table_path(source_dir, export)))
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed.materialize(
         spark,
-        dataset_dir(spark, source_dir, "sales"),
+        _conformed_dir(spark, source_dir, ORDER_EXPORT),
         lambda: conform_ops.conform_orders(read_export(spark, source_dir, ORDER_EXPORT)),
         sort_by="order_date",
     )
@@ -69,7 +74,7 @@ def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def _returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed.materialize(
         spark,
-        dataset_dir(spark, source_dir, "returns"),
+        _conformed_dir(spark, source_dir, RETURN_EXPORT),
         lambda: conform_ops.conform_returns(read_export(spark, source_dir, RETURN_EXPORT)),
         sort_by="return_date",
     )
@@ -78,7 +83,7 @@ def _returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed.materialize(
         spark,
-        dataset_dir(spark, source_dir, "catalog"),
+        _conformed_dir(spark, source_dir, CATALOG_EXPORT),
         lambda: conform_ops.conform_catalog(read_export(spark, source_dir, CATALOG_EXPORT)),
     )
 
@@ -89,6 +94,18 @@ def _base(spark: SparkSession, source_dir: str, params: Params = PARAMS, use_liv
     )
 
 
+def _recent_base(spark: SparkSession, source_dir: str, params: Params = PARAMS) -> DataFrame:
+    """``_base`` for reports that need no lifetime figures: only the days of their windows are read."""
+    days = max(params.forecast_lookback_days, 2 * params.report_window_days)
+    sales = _sales(spark, source_dir).where(activity.in_days(F.col("order_date"), params.as_of - _dt.timedelta(days=days), params.as_of))
+    return master.style_base(sales, _recent_returns(spark, source_dir, params), _catalog(spark, source_dir), params)
+
+
+def _recent_returns(spark: SparkSession, source_dir: str, params: Params) -> DataFrame:
+    since = params.as_of - _dt.timedelta(days=params.return_window_days)
+    return _returns(spark, source_dir).where(activity.in_days(F.col("return_date"), since, params.as_of))
+
+
 # Conforming jobs ------------------------------------------------------------------
 
 
@@ -128,13 +145,13 @@ def watchlist_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def returns_type_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """RTO against customer returns per style over the returns window, written for the as-of day."""
-    report = returns.returns_split_from_base(_base(spark, source_dir))
+    report = returns.returns_split_from_base(_recent_base(spark, source_dir))
     return write_day_partition(report, dataset_dir(spark, source_dir, "reports", "returns_split"), PARAMS.as_of)
 
 
 def inventory_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units each recently selling style needs for the sales event, written for the as-of day."""
-    report = forecast.forecast_from_base(_base(spark, source_dir), PARAMS)
+    report = forecast.forecast_from_base(_recent_base(spark, source_dir), PARAMS)
     return write_day_partition(report, dataset_dir(spark, source_dir, "reports", "forecast"), PARAMS.as_of)
 
 
@@ -147,79 +164,74 @@ def zero_sale_styles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_return_styles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.high_return_styles(master.master_from_base(_base(spark, source_dir)), PARAMS.high_return_pct)
+    return overview.high_return_styles(master.master_from_base(_base(spark, source_dir)), PARAMS.high_return_pct)
 
 
 def filter_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Example dashboard filter: active or new high-return styles whose id starts with sty2000."""
+    """Example overview filter: active or new high-return styles whose id starts with sty2000."""
     report = master.master_from_base(_base(spark, source_dir))
     return master.filter_master(report, statuses=["Active", "New"], buckets=[], risks=["High Returns"], search="^sty2000")
 
 
 def filter_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Example dashboard filter: rising or starting styles whose id ends in 0."""
+    """Example overview filter: rising or starting styles whose id ends in 0."""
     report = watchlist.watchlist_from_base(_base(spark, source_dir), PARAMS)
     return watchlist.filter_watchlist(report, tags=["RISING", "STARTED"], search="0$")
 
 
-# Dashboard ------------------------------------------------------------------------
+# Overview ------------------------------------------------------------------------
 
 
 def trailing_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.trailing_window(_sales(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
+    return overview.trailing_window(_sales(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
 
 
 def report_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and GMV for a rolling week, the last calendar month and October 2024."""
     t = PARAMS.as_of
     periods = [
-        ("rolling_days", *dashboard.report_window_bounds("rolling_days", t, days=7)),
-        ("calendar_months", *dashboard.report_window_bounds("calendar_months", t, months=1)),
-        (
-            "between_dates",
-            *dashboard.report_window_bounds(
-                "between_dates", t, start=_dt.date(2024, 10, 1), end=_dt.date(2024, 10, 31)
-            ),
-        ),
+        ("rolling_days", *overview.last_days(t, 7)),
+        ("calendar_months", *overview.full_months(t)),
+        ("between_dates", *overview.between(_dt.date(2024, 10, 1), _dt.date(2024, 10, 31))),
     ]
-    return dashboard.report_window(_sales(spark, source_dir), periods)
+    return overview.report_window(_sales(spark, source_dir), periods)
 
 
 def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.daily_orders(_sales(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
+    return overview.daily_orders(_sales(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
 
 
 def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.status_distribution(master.master_from_base(_base(spark, source_dir)))
+    return overview.status_distribution(master.master_from_base(_base(spark, source_dir)))
 
 
 def window_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.window_kpis(_sales(spark, source_dir), _returns(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
+    return overview.window_kpis(_sales(spark, source_dir), _returns(spark, source_dir), PARAMS.as_of, PARAMS.kpi_window_days)
 
 
 def filter_facets(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _base(spark, source_dir)
-    return dashboard.filter_facets(master.master_from_base(base), watchlist.watchlist_from_base(base, PARAMS))
+    return overview.filter_facets(master.master_from_base(base), watchlist.watchlist_from_base(base, PARAMS))
 
 
 def top_styles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_styles(master.master_from_base(_base(spark, source_dir)))
+    return overview.top_styles(master.master_from_base(_base(spark, source_dir)))
 
 
 def _split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return returns.returns_split_from_base(_base(spark, source_dir))
+    return returns.returns_split_from_base(_recent_base(spark, source_dir))
 
 
 def top_rto_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_rto_share(_split(spark, source_dir))
+    return overview.top_rto_share(_split(spark, source_dir))
 
 
 def top_return_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_return_share(_split(spark, source_dir))
+    return overview.top_return_share(_split(spark, source_dir))
 
 
 def top_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_forecast(forecast.forecast_from_base(_base(spark, source_dir), PARAMS))
+    return overview.top_forecast(forecast.forecast_from_base(_recent_base(spark, source_dir), PARAMS))
 
 
 def top_return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,15 +248,15 @@ def return_reason_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     report = master.master_from_base(_base(spark, source_dir))
-    return dashboard.table_row_counts(_sales(spark, source_dir), _returns(spark, source_dir), report)
+    return overview.table_row_counts(_sales(spark, source_dir), _returns(spark, source_dir), report)
 
 
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.table_preview(_sales(spark, source_dir))
+    return overview.table_preview(_sales(spark, source_dir))
 
 
 def gmv_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.gmv_labels(master.master_from_base(_base(spark, source_dir)))
+    return overview.gmv_labels(master.master_from_base(_base(spark, source_dir)))
 
 
 # Uploaded files -------------------------------------------------------------------
@@ -279,17 +291,14 @@ def validate_upload_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame) -> DataFrame:
-    """Write the quarantine list and the slot's imported rows, partitioned by upload day.
+    """Write the quarantine list, and add the imported rows to the slot's table.
 
-    Re-importing a day's files replaces that day's partition, so a rerun
-    leaves exactly one copy of each file's rows, and the table holds one
-    folder per day rather than one per file.
+    The table is partitioned by file: importing a file again replaces its rows,
+    and the rows of other files stay.
     """
-    files = _uploads(spark, source_dir)
-    days = files.select("file_id", F.to_date("uploaded_at").alias("upload_day"))
-    rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot).join(days, "file_id")
-    write_partitions(rejected, dataset_dir(spark, source_dir, "uploads", "quarantine", slot), "upload_day")
-    written = write_partitions(rows.join(days, "file_id"), dataset_dir(spark, source_dir, "uploads", slot), "upload_day")
+    rejected = uploads_plan.quarantined_files(_uploads(spark, source_dir)).where(F.col("slot") == slot)
+    rejected.write.mode("overwrite").parquet(dataset_dir(spark, source_dir, "uploads", "quarantine", slot))
+    written = write_partitions(rows, dataset_dir(spark, source_dir, "uploads", slot), "file_id")
     return written.select(*rows.columns)
 
 
@@ -330,8 +339,7 @@ def size_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def size_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = _sales(spark, source_dir)
-    base = master.style_base(sales, _returns(spark, source_dir), _catalog(spark, source_dir), PARAMS)
-    return sizes.size_allocation(forecast.forecast_from_base(base, PARAMS), sizes.size_shares(sales, PARAMS), PARAMS)
+    return sizes.size_allocation(forecast.forecast_from_base(_recent_base(spark, source_dir), PARAMS), sizes.size_shares(sales, PARAMS), PARAMS)
 
 
 def approx_distinct_styles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,7 +431,6 @@ def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFram
         _catalog(spark, source_dir),
         PARAMS,
         PREVIOUS_REFRESH_CUTOFF,
-        history=(_sales(spark, source_dir), _returns(spark, source_dir)),
     )
 
 
@@ -450,8 +457,8 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learned next-event units per style beside the rule-based forecast."""
     sales = _sales(spark, source_dir)
-    base = master.style_base(sales, _returns(spark, source_dir), _catalog(spark, source_dir), PARAMS)
-    return models.demand_forecast(sales, _catalog(spark, source_dir), forecast.forecast_from_base(base, PARAMS), PARAMS)
+    rule_forecast = forecast.forecast_from_base(_recent_base(spark, source_dir), PARAMS)
+    return models.demand_forecast(sales, _catalog(spark, source_dir), rule_forecast, PARAMS)
 
 
 # Shared rules as reports ----------------------------------------------------------
@@ -475,13 +482,13 @@ def style_key_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Dashboard headline and building blocks ---------------------------------------------
+# Overview headline and building blocks ---------------------------------------------
 
 
-def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, GMV and return rate of the last 30 days (closed window), and active styles."""
     report = master.master_from_base(_base(spark, source_dir))
-    return dashboard.dashboard_kpis(_sales(spark, source_dir), _returns(spark, source_dir), report, PARAMS.as_of, PARAMS.kpi_window_days)
+    return overview.headline_kpis(_sales(spark, source_dir), _returns(spark, source_dir), report, PARAMS.as_of, PARAMS.kpi_window_days)
 
 
 def style_universe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,7 +514,7 @@ def period_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def period_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned units per style key over the returns window: total, RTO and other."""
-    act = activity.return_activity(_returns(spark, source_dir), PARAMS)
+    act = activity.return_activity(_recent_returns(spark, source_dir, PARAMS), PARAMS)
     return act.where(F.col("split_rows") > 0).select(
         "style_key",
         (F.col("split_rto") + F.col("split_other")).alias("units_returned"),
@@ -518,5 +525,4 @@ def period_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast formula's unrounded parts per selling style, with the z used."""
-    base = _base(spark, source_dir)
-    return forecast.forecast_parts_from_base(base, PARAMS)
+    return forecast.forecast_parts_from_base(_recent_base(spark, source_dir), PARAMS)

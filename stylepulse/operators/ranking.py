@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stylepulse.runtime import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with their 1-based position in ``rank_col``.
@@ -35,9 +37,9 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
     position inside its partition is the low part of
     ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low 33 bits); no second shuffle is needed. The per-partition
-    row counts, one row per partition, give each partition's offset. Both
-    branches read the same range exchange, which Spark computes once and
-    reuses, so they see the same partitioning.
+    row counts, one row per partition, give each partition's offset. The
+    numbered rows are checkpointed, so that both come from the same partitioning:
+    range boundaries are sampled anew whenever they are computed.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,6 +47,8 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = ranged.withColumns({part: F.spark_partition_id(), "__rank_id": F.monotonically_increasing_id()})
     numbered = numbered.withColumn(pos, F.col("__rank_id") - F.shiftleft(F.col(part).cast("bigint"), 33) + 1)
+    ensure_checkpoint_dir(spark)
+    numbered = numbered.checkpoint()
     counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__rank_n"))
     offsets = counts.select(
         part,

@@ -1,4 +1,4 @@
-"""Approximate and heavy-hitter aggregates for dashboards at scale."""
+"""Approximate and heavy-hitter aggregates for overviews at scale."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ class Params:
     size_split_min_units: int = 1
     # Advertising rules.
     ad_min_orders: int = 2
-    # Dashboard KPI window.
+    # Overview KPI window.
     kpi_window_days: int = 30
     # Options: age from the catalog live date; day-first numeric dates.
     use_live_date: bool = False

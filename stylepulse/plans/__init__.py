@@ -1 +1 @@
-"""Report plans composed from the operators: master, watchlist, returns, forecast, dashboard."""
+"""Report plans composed from the operators: master, watchlist, returns, forecast, overview."""

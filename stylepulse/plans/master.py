@@ -4,7 +4,7 @@ Plan: the catalog's distinct spellings, left-joined on ``style_key`` to one
 sales aggregate and one returns aggregate. All three inputs are shuffled by
 ``style_key`` once; the aggregates are already partitioned that way, so both
 joins reuse the distribution. Facts whose key is not in the catalog drop out
-of the per-style reports (they still count in the dashboard totals).
+of the per-style reports (they still count in the overview totals).
 """
 
 from __future__ import annotations

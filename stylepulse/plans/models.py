@@ -115,21 +115,24 @@ def demand_examples(sales: DataFrame, first: _dt.date, runs: int, step_days: int
     windows = dict(DEMAND_WINDOWS, next_event=(-event_days, -1))
     counts = windowed_counts(sales, first, runs, step_days, windows)
     return counts.where(F.col("last_90") > 0).select(
-        "style_key", "as_of", *[F.col(c).cast("double").alias(c) for c in DEMAND_FEATURES],
+        "style_key", "as_of", *[F.log1p(c).alias(c) for c in DEMAND_FEATURES],
         F.col("next_event").cast("double").alias("label"),
     )
 
 
 def demand_forecast(
-    sales: DataFrame, catalog: DataFrame, rule_forecast: DataFrame, params: Params, history_days: int = 364, step_days: int = 7
+    sales: DataFrame, catalog: DataFrame, rule_forecast: DataFrame, params: Params, step_days: int = 7
 ) -> DataFrame:
     """Per catalog style selling in the last 90 days: the model's expected orders
     over the next event days at normal traffic (``model_units``) and scaled by
     the event's traffic multiplier (``model_event_units``), beside the
-    rule-based forecast's net units and total required."""
+    rule-based forecast's net units and total required. It learns from every week
+    of the history; counts enter as logarithms, so that twice the orders mean about
+    twice the forecast."""
     event = params.event_days
     last_train = params.as_of - _dt.timedelta(days=event)
-    runs = history_days // step_days
+    earliest = sales.agg(F.min("order_date")).first()[0] or last_train
+    runs = max(1, (last_train - earliest).days // step_days)
     first = last_train - _dt.timedelta(days=step_days * (runs - 1))
     ensure_checkpoint_dir(sales.sparkSession)
     examples = demand_examples(sales, first, runs, step_days, event).checkpoint()
@@ -137,7 +140,7 @@ def demand_forecast(
     glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, glm]).fit(examples)
     current = windowed_counts(sales, params.as_of, 1, step_days, DEMAND_WINDOWS).where(F.col("last_90") > 0)
-    current = current.select("style_key", *[F.col(c).cast("double").alias(c) for c in DEMAND_FEATURES])
+    current = current.select("style_key", *[F.log1p(c).alias(c) for c in DEMAND_FEATURES])
     predicted = model.transform(current).select(
         "style_key",
         F.col("prediction").alias("model_units"),

@@ -1,4 +1,4 @@
-"""Dashboard figures: trailing windows, reporting periods, KPIs, facets, labels.
+"""Overview figures: trailing windows, reporting periods, KPIs, facets, labels.
 
 Every figure is an aggregate over the conformed facts or a projection of a
 style report. Global totals are one-row aggregates (partial per task, merged
@@ -8,7 +8,6 @@ subquery rather than a join.
 
 from __future__ import annotations
 
-import calendar
 import datetime as _dt
 
 from pyspark.sql import DataFrame
@@ -26,37 +25,24 @@ def trailing_window(sales: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
     )
 
 
-def _month_end(d: _dt.date) -> _dt.date:
-    return d.replace(day=calendar.monthrange(d.year, d.month)[1])
+def last_days(as_of: _dt.date, days: int) -> tuple[_dt.date, _dt.date]:
+    """The period of ``days`` dates that ends on ``as_of``."""
+    return as_of - _dt.timedelta(days=days - 1), as_of
 
 
-def report_window_bounds(
-    mode: str,
-    as_of: _dt.date,
-    days: int = 7,
-    months: int = 1,
-    start: _dt.date | None = None,
-    end: _dt.date | None = None,
-) -> tuple[_dt.date, _dt.date]:
-    """Inclusive [start, end] of a reporting period.
+def full_months(as_of: _dt.date, months: int = 1) -> tuple[_dt.date, _dt.date]:
+    """Whole calendar months before ``as_of``, from the one that holds the day 30 days per month before their end.
 
-    ``rolling_days``: the last ``days`` dates up to T. ``calendar_months``: ends
-    on the last day of the month before T's month (the month before that when
-    T is a 1st) and starts on the first day of the month holding end minus
-    30 * months days. ``between_dates``: the given bounds, swapped if reversed.
-    Anything else is the last 7 dates.
+    The month just ended isn't reported on the first day of the next, when its orders are still coming in.
     """
-    if mode == "rolling_days":
-        return as_of - _dt.timedelta(days=days - 1), as_of
-    if mode == "calendar_months":
-        last_month_end = as_of.replace(day=1) - _dt.timedelta(days=1)
-        if as_of.day == 1:
-            last_month_end = last_month_end.replace(day=1) - _dt.timedelta(days=1)
-        first = (last_month_end - _dt.timedelta(days=30 * months)).replace(day=1)
-        return first, _month_end(last_month_end)
-    if mode == "between_dates" and start is not None and end is not None:
-        return (start, end) if start <= end else (end, start)
-    return as_of - _dt.timedelta(days=6), as_of
+    yesterday = as_of - _dt.timedelta(days=1)
+    end = yesterday.replace(day=1) - _dt.timedelta(days=1)
+    return (end - _dt.timedelta(days=30 * months)).replace(day=1), end
+
+
+def between(one: _dt.date, other: _dt.date) -> tuple[_dt.date, _dt.date]:
+    """The period bounded by two dates, in either order."""
+    return min(one, other), max(one, other)
 
 
 def report_window(sales: DataFrame, periods: list[tuple[str, _dt.date, _dt.date]]) -> DataFrame:
@@ -189,8 +175,8 @@ def gmv_labels(master: DataFrame) -> DataFrame:
     return master.select("style_id", "gmv", rules.gmv_label(F.col("gmv")).alias("gmv_label"))
 
 
-def dashboard_kpis(sales: DataFrame, returns_df: DataFrame, master: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
-    """The dashboard's headline figures over [T-N, T], both ends included.
+def headline_kpis(sales: DataFrame, returns_df: DataFrame, master: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
+    """The overview's headline figures over [T-N, T], both ends included.
 
     Orders and GMV of the window, returned units of the window per order, the
     number of master styles whose status is Active, and the period label.

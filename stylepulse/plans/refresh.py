@@ -65,115 +65,62 @@ def daily_report_refresh(
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
-# Lifetime totals kept per style key by the incremental master.
-_TOTALS = ["orders", "gmv", "first_order_ts", "last_order_ts", "units_returned"]
 CUTOFF_COL = "refreshed_through"
-CUTOFF_INCLUSIVE_COL = "cutoff_inclusive"
+_GMV = "decimal(28,4)"
 
 
-def _sales_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("style_key").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("net_gmv").cast("decimal(28,4)").alias("gmv"),
-        F.min("order_ts").alias("first_order_ts"),
-        F.max("order_ts").alias("last_order_ts"),
+def _added(totals: DataFrame) -> DataFrame:
+    """One row of lifetime totals per style key from several."""
+    return totals.groupBy("style_key").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("gmv").cast(_GMV).alias("gmv"),
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.sum("units_returned").alias("units_returned"),
     )
 
 
-def _return_totals(returns_df: DataFrame) -> DataFrame:
-    return returns_df.groupBy("style_key").agg(F.sum("units_returned").alias("units_returned"))
-
-
-def _state_from(master_df: DataFrame, cutoff: _dt.datetime, inclusive: bool) -> DataFrame:
-    return master_df.withColumns(
-        {CUTOFF_COL: ntz_literal(cutoff), CUTOFF_INCLUSIVE_COL: F.lit(inclusive)}
+def lifetime_totals(orders: DataFrame, rets: DataFrame) -> DataFrame:
+    """Orders, GMV, first and last order and returned units per style key of raw export rows."""
+    sold = conform.conform_orders(orders).groupBy("style_key").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("net_gmv").cast(_GMV).alias("gmv"),
+        F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"),
     )
-
-
-def _master_from_totals(catalog: DataFrame, sales_totals: DataFrame, return_totals: DataFrame, params: Params) -> DataFrame:
-    base = master.base_from_activity(catalog, sales_totals, return_totals, params, use_live_date=False)
-    return master.master_from_base(base)
-
-
-def initial_master_state(sales: DataFrame, rets: DataFrame, catalog: DataFrame, cutoff: _dt.datetime, params: Params) -> DataFrame:
-    """Master built from the conformed rows ingested before ``cutoff``, tagged with it."""
-    before = F.col("ingested_at") < ntz_literal(cutoff)
-    built = _master_from_totals(catalog, _sales_totals(sales.where(before)), _return_totals(rets.where(before)), params)
-    return _state_from(built, cutoff, inclusive=True)
+    returned = conform.conform_returns(rets).groupBy("style_key").agg(F.sum("units_returned").alias("units_returned"))
+    return _added(sold.unionByName(returned, allowMissingColumns=True))
 
 
 def incremental_master_refresh(
-    spark: SparkSession,
-    state_root: str,
-    exports: Exports,
-    catalog: DataFrame,
-    params: Params,
-    initial_cutoff: _dt.datetime,
-    history: tuple[DataFrame, DataFrame] | None = None,
+    spark: SparkSession, state_root: str, exports: Exports, catalog: DataFrame, params: Params, initial_cutoff: _dt.datetime
 ) -> DataFrame:
-    """Bring the stored master up to date with only the rows ingested since its cutoff.
-
-    ``exports`` are the raw exports (new rows are read from them) and
-    ``catalog`` the conformed catalog. When no state is stored yet, the first
-    run stores the master of the rows ingested before ``initial_cutoff``,
-    taken from ``history`` (conformed sales and returns) when given, else
-    conformed from the exports. Each run then reads just the newer
-    rows (a filter on the raw ``ingested_at`` column, pushed to the scan),
-    merges their per-key totals into the stored ones, rebuilds the derived
-    columns, and commits the table with the new cutoff (the latest
-    ``ingested_at`` seen) in one snapshot.
+    """The master table from stored totals and the rows that arrived since.
+
+    The state holds the totals of every style key, listed or not, over all rows that
+    arrived before its cutoff. A run reads the rows from the cutoff on (a filter on the
+    raw ``ingested_at``, pushed to the scan), adds those before the latest arrival to
+    the state and makes that the new cutoff. Rows of the latest moment are read again
+    next time, since others of the same moment may still come. The first run totals the
+    rows before ``initial_cutoff``.
     """
-    state = snapshots.read_current(spark, state_root)
-    if state is None:
-        if history is None:
-            history = (conform.conform_orders(exports.orders), conform.conform_returns(exports.returns))
-        state = snapshots.commit(initial_master_state(*history, catalog, initial_cutoff, params), state_root)
-    marker = state.select(CUTOFF_COL, CUTOFF_INCLUSIVE_COL).limit(1).collect()
-    if marker:
-        cutoff, inclusive = marker[0][CUTOFF_COL], marker[0][CUTOFF_INCLUSIVE_COL]
-    else:
-        cutoff, inclusive = initial_cutoff, True
-
-    def since(df: DataFrame) -> DataFrame:
-        after = F.col("ingested_at") >= ntz_literal(cutoff) if inclusive else F.col("ingested_at") > ntz_literal(cutoff)
-        return df.where(after)
-
-    new_orders, new_returns = since(exports.orders), since(exports.returns)
-    old = state.select(
-        "style_key",
-        F.col("orders"),
-        F.col("gmv").cast("decimal(28,4)").alias("gmv"),
-        F.col("first_order_date").alias("first_order_ts"),
-        F.col("last_order_date").alias("last_order_ts"),
-        "units_returned",
-    ).dropDuplicates(["style_key"])
-    fresh_sales = _sales_totals(conform.conform_orders(new_orders))
-    fresh_returns = _return_totals(conform.conform_returns(new_returns))
-    merged = (
-        old.join(fresh_sales.withColumnsRenamed({c: f"new_{c}" for c in _TOTALS[:4]}), "style_key", "full")
-        .join(fresh_returns.withColumnRenamed("units_returned", "new_units_returned"), "style_key", "full")
-    )
+    arrived = F.col("ingested_at")
 
-    def add(col: str, new: str, zero: Column) -> Column:
-        return F.coalesce(F.col(col), zero) + F.coalesce(F.col(new), zero)
+    def totals(condition: Column) -> DataFrame:
+        return lifetime_totals(exports.orders.where(condition), exports.returns.where(condition))
 
-    sales_totals = merged.select(
-        "style_key",
-        add("orders", "new_orders", F.lit(0)).alias("orders"),
-        add("gmv", "new_gmv", F.lit(0).cast("decimal(28,4)")).alias("gmv"),
-        F.least("first_order_ts", "new_first_order_ts").alias("first_order_ts"),
-        F.greatest("last_order_ts", "new_last_order_ts").alias("last_order_ts"),
-    )
-    return_totals = merged.select("style_key", add("units_returned", "new_units_returned", F.lit(0.0)).alias("units_returned"))
-    refreshed = _master_from_totals(catalog, sales_totals, return_totals, params)
-    # The new cutoff is the latest arrival among the rows read; it is computed
-    # as a scalar subquery inside the commit, so no separate scan is needed.
-    seen = new_orders.select("ingested_at").unionByName(new_returns.select("ingested_at")).agg(F.max("ingested_at")).scalar()
-    stamped = refreshed.withColumns(
-        {
-            CUTOFF_COL: F.coalesce(seen, ntz_literal(cutoff)),
-            CUTOFF_INCLUSIVE_COL: F.when(seen.isNull(), F.lit(inclusive)).otherwise(F.lit(False)),
-        }
-    )
-    committed = snapshots.commit(stamped, state_root)
-    return committed.drop(CUTOFF_COL, CUTOFF_INCLUSIVE_COL)
+    def stored(rows: DataFrame, cutoff: _dt.datetime) -> DataFrame:
+        return snapshots.commit(rows.withColumn(CUTOFF_COL, ntz_literal(cutoff)), state_root)
+
+    state = snapshots.read_current(spark, state_root)
+    if state is None:
+        state = stored(totals(arrived < ntz_literal(initial_cutoff)), initial_cutoff)
+    marker = state.select(CUTOFF_COL).first()
+    cutoff = marker[0] if marker else initial_cutoff
+    since = arrived >= ntz_literal(cutoff)
+    arrivals = exports.orders.select(arrived).unionByName(exports.returns.select(arrived)).where(since)
+    latest = arrivals.agg(F.max(arrived)).first()[0] or cutoff
+    if latest > cutoff:
+        grown = state.drop(CUTOFF_COL).unionByName(totals(since & (arrived < ntz_literal(latest))))
+        state = stored(_added(grown), latest)
+    all_totals = _added(state.drop(CUTOFF_COL).unionByName(totals(arrived >= ntz_literal(latest))))
+    sold, returned = all_totals.drop("units_returned"), all_totals.select("style_key", "units_returned")
+    return master.master_from_base(master.base_from_activity(catalog, sold, returned, params, use_live_date=False))

@@ -60,21 +60,9 @@ def return_reason_heatmap(returns: DataFrame, params: Params) -> DataFrame:
     )
 
 
-# Most reason columns a pivot may create; beyond it use the long form.
-MAX_PIVOT_REASONS = 10_000
-
-
-def pivot_reasons(heatmap: DataFrame, limit: int = MAX_PIVOT_REASONS) -> list[str]:
-    """The distinct reasons of a heatmap, sorted; fails when there are too many.
-
-    The wide table needs its columns before it runs, so the reason
-    vocabulary comes to the driver. It is fetched with ``limit + 1`` so that
-    an unexpectedly large vocabulary fails fast instead of being collected.
-    """
-    rows = heatmap.select("reason").distinct().orderBy("reason").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"More than {limit} distinct return reasons; use the long heatmap instead")
-    return [r["reason"] for r in rows]
+def pivot_reasons(heatmap: DataFrame) -> list[str]:
+    """The distinct reasons of a heatmap, sorted. They become columns, whose names a plan must know."""
+    return [row["reason"] for row in heatmap.select("reason").distinct().orderBy("reason").toLocalIterator()]
 
 
 def reason_column_names(reasons: list[str]) -> list[str]:

@@ -49,7 +49,7 @@ REPORT_FILES = {
     "export_master_csv": ("stylepulse.sources", "export_master_csv.sql"),
     "export_watchlist_csv_bom": ("stylepulse.sources", "export_watchlist_csv_bom.sql"),
     "table_preview": ("stylepulse.plans", "table_preview.sql"),
-    "dashboard_kpis": ("stylepulse.plans", "dashboard_kpis.sql"),
+    "headline_kpis": ("stylepulse.plans", "headline_kpis.sql"),
     "forecast_components": ("stylepulse.plans", "forecast_components.sql"),
     "style_universe": ("stylepulse.operators", "style_universe.sql"),
     "style_sales_totals": ("stylepulse.operators", "style_sales_totals.sql"),
@@ -80,7 +80,7 @@ USES_REPORTS = {
     "daily_report_refresh": ["master_table", "watchlist", "returns_type_split", "inventory_forecast"],
     "export_master_csv": ["master_table"],
     "export_watchlist_csv_bom": ["watchlist"],
-    "dashboard_kpis": ["master_table"],
+    "headline_kpis": ["master_table"],
 }
 # Reports that are a plain projection of the conformed expressions.
 PROJECTIONS = {

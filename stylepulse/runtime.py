@@ -43,13 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def dataset_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for tables derived from the exports at ``source_dir``.
 
-    It is scoped by the Spark application and by the source, so reruns within
-    one application find their own earlier state (checkpoints, upserted
-    tables, report partitions) while another source or application never does.
+    It is scoped by the source alone, so every later application finds the
+    upserted tables, reports, models and stream checkpoints of earlier ones.
     """
-    app = spark.sparkContext.applicationId
     source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([shared_root(spark), "stylepulse", app, source, *parts])
+    return "/".join([shared_root(spark), "stylepulse", source, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

@@ -93,5 +93,6 @@ def merge_blocks(
             continue
         target = jvm.org.apache.hadoop.fs.Path(_block_path(root, block, versions.get(block, -1) + 1))
         fs.mkdirs(target.getParent())
-        fs.rename(source, target)
+        if not fs.rename(source, target):
+            raise OSError(f"Could not publish {source.toString()} as {target.toString()}")
     discard(spark, staging)

@@ -27,6 +27,13 @@ def file_system(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever files at ``path`` are added, removed or replaced: their number, bytes and newest time."""
+    fs, hpath, _ = file_system(spark, path)
+    summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     fs, hpath, jvm = file_system(spark, path)

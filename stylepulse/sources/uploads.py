@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPLACE_MALFORMED = "spark.sql.legacy.codingErrorAction"
 UTF16, UTF8_BOM, UTF8, LATIN1 = "utf-16", "utf-8-bom", "utf-8", "latin-1"
 
 # Cell texts read as missing values (the usual spreadsheet and dataframe NA tokens).
@@ -33,9 +34,12 @@ NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A
 # One record and its terminator. Possessive quantifiers consume runs of plain
 # characters at once, so long fields neither backtrack nor deepen the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = "(?:" + _QUOTED + r'|[^"\r\n]++|\r(?!\n)|")*+(?:\r?\n|$)'
+# A quote opens a quoted part only at the start of a field; text may follow its end.
+_CELL = "(?:" + _QUOTED + r")?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = _CELL + "(?:," + _CELL + r")*+(?:\r?\n|$)"
 # One field, matched after a leading comma so that no empty match trails.
-_FIELD = ",(" + _QUOTED + '|[^,]*+)'
+_FIELD = ",((?:" + _QUOTED + ")?+[^,]*+)"
+_QUOTED_PART = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def _starts_with(content: Column, hex_prefix: str) -> Column:
@@ -77,9 +81,19 @@ def line_count(text: Column) -> Column:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """``files`` with ``encoding`` and ``text`` columns added (content dropped)."""
-    enc = files.withColumn("encoding", encoding_of(F.col("content")))
-    return enc.withColumn("text", decoded_text(F.col("content"), F.col("encoding"))).drop("content")
+    """``files`` with ``encoding`` and ``text`` columns added (content dropped).
+
+    Bytes that the encoding can't hold, as at the end of a cut UTF-16 file, become
+    replacement characters. Spark fixes this when it resolves the expression.
+    """
+    conf = files.sparkSession.conf
+    before = conf.get(_REPLACE_MALFORMED, "false")
+    conf.set(_REPLACE_MALFORMED, "true")
+    try:
+        enc = files.withColumn("encoding", encoding_of(F.col("content")))
+        return enc.withColumn("text", decoded_text(F.col("content"), F.col("encoding"))).drop("content")
+    finally:
+        conf.set(_REPLACE_MALFORMED, before)
 
 
 def records_of(text: Column) -> Column:
@@ -99,10 +113,9 @@ def fields_of(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text without its enclosing quotes, doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """Field text without the quotes around its quoted part, whose doubled quotes become single."""
+    inner = F.regexp_replace(F.regexp_extract(field, _QUOTED_PART, 1), '""', '"')
+    return F.when(field.rlike(_QUOTED_PART), F.concat(inner, F.regexp_extract(field, _QUOTED_PART, 2))).otherwise(field)
 
 
 def cell_value(field: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stylepulse.operators.conform import conform_catalog, conform_orders, conform_returns
 from stylepulse.params import Params
-from stylepulse.plans import dashboard, forecast, master, returns, watchlist
+from stylepulse.plans import overview, forecast, master, returns, watchlist
 from stylepulse.streaming.ingest import ORDER_EXPORT_SCHEMA, RETURN_EXPORT_SCHEMA
 
 P = Params(as_of=_dt.date(2024, 6, 30))
@@ -123,9 +123,9 @@ def test_inventory_forecast_rounds_half_even(tables):
     }
 
 
-def test_dashboard_figures(tables):
+def test_overview_figures(tables):
     sales, rets, catalog = tables
-    kpis = dashboard.window_kpis(sales, rets, P.as_of, 30).collect()[0].asDict()
+    kpis = overview.window_kpis(sales, rets, P.as_of, 30).collect()[0].asDict()
     assert kpis == {
         "total_orders": 14, "total_gmv": 1270.0, "total_returns": 5.0, "return_pct": 5 / 14,
         "rto_qty": 1.0, "return_qty": 4.0, "rto_pct": 0.2, "window_days": 30,
@@ -134,9 +134,9 @@ def test_dashboard_figures(tables):
     assert returns.returns_summary(rets).collect()[0].asDict() == {"total_units": 7.0, "rto_units": 2.0, "other_units": 5.0}
     heat = {(r["style_key"], r["reason"]): r["units"] for r in returns.return_reason_heatmap(rets, P).collect()}
     assert heat == {("sty1", "Quality"): 3.0, ("sty1", "Size Issue"): 1.0, ("1002", "Size Issue"): 1.0}
-    daily = {r["order_date"]: r["orders"] for r in dashboard.daily_orders(sales, P.as_of, 30).collect()}
+    daily = {r["order_date"]: r["orders"] for r in overview.daily_orders(sales, P.as_of, 30).collect()}
     assert daily[_dt.date(2024, 6, 30)] == 2 and daily[_dt.date(2024, 7, 2)] == 1 and sum(daily.values()) == 14
-    top = [(r["rank"], r["style_id"]) for r in dashboard.top_styles(master.master_table(sales, rets, catalog, P)).collect()]
+    top = [(r["rank"], r["style_id"]) for r in overview.top_styles(master.master_table(sales, rets, catalog, P)).collect()]
     assert top[:4] == [(1, "STY1"), (2, "1002"), (3, "STY3"), (4, "STY4")]
     assert len(top) == 7
 
@@ -144,13 +144,13 @@ def test_dashboard_figures(tables):
 def test_report_windows(spark, tables):
     sales, _, _ = tables
     t = P.as_of
-    assert dashboard.report_window_bounds("rolling_days", t, days=7) == (_dt.date(2024, 6, 24), t)
-    assert dashboard.report_window_bounds("calendar_months", t) == (_dt.date(2024, 5, 1), _dt.date(2024, 5, 31))
-    assert dashboard.report_window_bounds("calendar_months", _dt.date(2024, 7, 1)) == (_dt.date(2024, 5, 1), _dt.date(2024, 5, 31))
-    assert dashboard.report_window_bounds("calendar_months", _dt.date(2024, 5, 15)) == (_dt.date(2024, 3, 1), _dt.date(2024, 4, 30))
-    assert dashboard.report_window_bounds("between_dates", t, start=_dt.date(2024, 6, 10), end=_dt.date(2024, 6, 1)) == (
+    assert overview.last_days(t, 7) == (_dt.date(2024, 6, 24), t)
+    assert overview.full_months(t) == (_dt.date(2024, 5, 1), _dt.date(2024, 5, 31))
+    assert overview.full_months(_dt.date(2024, 7, 1)) == (_dt.date(2024, 5, 1), _dt.date(2024, 5, 31))
+    assert overview.full_months(_dt.date(2024, 5, 15)) == (_dt.date(2024, 3, 1), _dt.date(2024, 4, 30))
+    assert overview.between(_dt.date(2024, 6, 10), _dt.date(2024, 6, 1)) == (
         _dt.date(2024, 6, 1), _dt.date(2024, 6, 10))
-    rows = dashboard.report_window(sales, [("rolling_days", _dt.date(2024, 6, 24), t)]).collect()
+    rows = overview.report_window(sales, [("rolling_days", _dt.date(2024, 6, 24), t)]).collect()
     assert rows[0]["orders"] == 7 and rows[0]["gmv"] == 850.0
 
 

@@ -49,7 +49,7 @@ JOBS = {
     "export_master_csv": jobs.export_master_csv,
     "export_watchlist_csv_bom": jobs.export_watchlist_csv_bom,
     "table_preview": jobs.table_preview,
-    "dashboard_kpis": jobs.dashboard_kpis,
+    "headline_kpis": jobs.headline_kpis,
     "forecast_components": jobs.forecast_components,
     "style_universe": jobs.style_universe,
     "style_sales_totals": jobs.style_sales_totals,

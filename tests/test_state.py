@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 import tempfile
 
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from stylepulse import jobs
 from stylepulse.operators import upsert
+from stylepulse.operators.ranking import rank_all
 from stylepulse.plans import refresh
+from stylepulse.runtime import dataset_dir
 from stylepulse.sources.exports import read_exports
+from stylepulse.sources.tables import write_day_partition
 from tests.compare import assert_same, spark_rows
 
 
@@ -75,3 +79,54 @@ def test_daily_refresh_rerun_keeps_one_copy(spark, tiny_dir):
     assert first == second and set(first) == {"master", "watchlist", "returns_split", "forecast"}
     stored = spark.read.parquet(f"{out}/reports/master").count()
     assert stored == first["master"]
+
+
+def _orders(spark, rows):
+    """Made-up order export rows (line id, style id, arrival) of one unit at 100 rupees."""
+    full = [(n, "2024-12-01", style, "sku", "M", "brand", "100", arrived) for n, style, arrived in rows]
+    columns = "order_line_id long, created_on string, style_id string, seller_sku string, size string, brand string, final_amount string, ingested_at timestamp_ntz"
+    return spark.createDataFrame(full, columns)
+
+
+def test_incremental_master_counts_late_rows_and_new_listings_once(spark, tiny_dir):
+    root, day = _scratch() + "/state", _dt.datetime(2024, 12, 20)
+    nothing = read_exports(spark, tiny_dir).returns.limit(0)
+    catalog = lambda *styles: spark.createDataFrame([(s, s, None) for s in styles], "style_id string, style_key string, live_ts timestamp_ntz")
+    rows = [(1, "a", day), (2, "b", day), (3, "a", day + _dt.timedelta(9))]
+
+    def orders_of(rows, *styles):
+        exports = dataclasses.replace(read_exports(spark, tiny_dir), orders=_orders(spark, rows), returns=nothing)
+        report = refresh.incremental_master_refresh(spark, root, exports, catalog(*styles), jobs.PARAMS, _dt.datetime(2024, 12, 24))
+        return {r["style_id"]: r["orders"] for r in report.collect()}
+
+    assert orders_of(rows, "a") == {"a": 2}
+    rows.append((4, "a", day + _dt.timedelta(9)))
+    assert orders_of(rows, "a", "b") == {"a": 3, "b": 1}
+    rows.append((5, "b", day + _dt.timedelta(10)))
+    assert orders_of(rows, "a", "b") == {"a": 3, "b": 2} == orders_of(rows, "a", "b")
+
+
+def test_an_export_that_grows_is_conformed_again(spark):
+    source = _scratch()
+    for n in (1, 2):
+        _orders(spark, [(k, "a", _dt.datetime(2024, 12, 1)) for k in range(n)]).write.mode("overwrite").parquet(f"{source}/order_export.parquet")
+        assert jobs.conform_orders(spark, source).count() == n
+
+
+def test_an_empty_rerun_replaces_the_day(spark):
+    path, day = _scratch() + "/report", _dt.date(2024, 12, 31)
+    report = spark.createDataFrame([(1,)], "n int")
+    assert write_day_partition(report, path, day).count() == 1
+    write_day_partition(report, path, _dt.date(2024, 12, 30))
+    assert write_day_partition(report.limit(0), path, day).count() == 0
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_stored_tables_do_not_depend_on_the_application(spark, tiny_dir):
+    assert spark.sparkContext.applicationId not in dataset_dir(spark, tiny_dir, "tables")
+
+
+def test_every_rank_is_given_once(spark):
+    rows = spark.range(400_000, numPartitions=7).select(F.xxhash64("id").alias("value"), F.repeat(F.lit("x"), 20).alias("extra"))
+    low, high, n = rank_all(rows, [F.col("value").desc()]).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    assert (low, high, n) == (1, 400_000, 400_000)

@@ -9,9 +9,10 @@ import datetime as _dt
 
 from pyspark.sql import functions as F
 
+from stylepulse.functions.keys import style_key
 from stylepulse.operators import headers
 from stylepulse.plans import uploads as plans
-from stylepulse.sources import uploads
+from stylepulse.sources import csv_export, uploads
 from stylepulse.streaming.ingest import UPLOAD_FILES_SCHEMA
 
 WHEN = _dt.datetime(2024, 6, 1)
@@ -145,3 +146,45 @@ def test_csv_file_reader_groups_encodings_and_layouts(spark):
         assert got == [("STY1", "Café"), ("STY2", None)], name
     assert [(r["Style ID"], r["Final Price"], r["Brand"]) for r in by_file["b.csv"]] == [("a, b", "100", None)]
     assert "empty.csv" not in by_file
+
+
+def _cells(spark, *contents: bytes) -> dict[int, list[list[str | None]]]:
+    """Cells by file and record of made-up CSV files."""
+    uploaded = _dt.datetime(2024, 12, 1)
+    rows = [(n, "sales", f"{n}.csv", uploaded, bytearray(content)) for n, content in enumerate(contents)]
+    files = spark.createDataFrame(rows, "file_id long, slot string, file_name string, uploaded_at timestamp_ntz, content binary")
+    found: dict[int, list[list[str | None]]] = {}
+    for row in uploads.csv_cells(files).orderBy("file_id", "record_no", "column_no").collect():
+        records = found.setdefault(row.file_id, [])
+        if row.column_no == 1:
+            records.append([])
+        records[-1].append(row.value)
+    return found
+
+
+def test_quotes_count_only_at_the_start_of_a_field(spark):
+    found = _cells(
+        spark, b'id,note\nA,5" heel\nB,6" heel\n', b'id,note\nA,"two\nlines, one ""field"""\n', b'id,note\nA,"quoted" end\nB,"never closed\nC,x\n',
+    )
+    assert found[0] == [["A", '5" heel'], ["B", '6" heel']]
+    assert found[1] == [["A", 'two\nlines, one "field"']]
+    assert found[2] == [["A", "quoted end"], ["B", '"never closed'], ["C", "x"]]
+
+
+def test_a_cut_utf16_file_is_still_read(spark):
+    content = b"\xff\xfe" + "id,note\nA,x\nB,yz".encode("utf-16-le")
+    found = _cells(spark, content[:-1], b"id\nC\n")
+    assert found[0] == [["A", "x"], ["B", "y�"]] and found[1] == [["C"]]
+
+
+def test_timestamps_keep_microseconds_in_csv(spark, tmp_path):
+    moment = _dt.datetime(2024, 12, 1, 10, 20, 30, 123456)
+    df = spark.createDataFrame([(1, moment), (2, None)], "n int, at timestamp_ntz")
+    csv_export.write_csv(df, str(tmp_path / "out"))
+    assert {row.at for row in csv_export.read_csv(spark, str(tmp_path / "out"), df.schema).collect()} == {moment, None}
+
+
+def test_keys_of_numbers_with_large_exponents(spark):
+    texts = {"0e20000": "0", "1e20000": "1" + "0" * 20000, "10e99999999999": "1e100000000000", "1e100000000000": "1e100000000000", "5e-20000": "5e-20000", "0.0e-5": "0"}
+    df = spark.createDataFrame([(text,) for text in texts], "text string").select("text", style_key(F.col("text")).alias("key"))
+    assert {row.text: row.key for row in df.collect()} == texts
