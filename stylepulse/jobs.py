@@ -12,6 +12,7 @@ The as-of day and thresholds come from ``Params``; the module-level
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
 from stylepulse.plans import (
+    cohorts,
     forecast,
     history,
     master,
@@ -526,3 +528,68 @@ def period_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast formula's unrounded parts per selling style, with the z used."""
     return forecast.forecast_parts_from_base(_recent_base(spark, source_dir), PARAMS)
+
+
+# Comparisons ----------------------------------------------------------------------
+
+
+def return_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's orders that came back, week by week."""
+    return cohorts.return_cohorts(_sales(spark, source_dir), _returns(spark, source_dir))
+
+
+def size_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each size's return rate beside its style's."""
+    return cohorts.size_return_rates(_sales(spark, source_dir), _returns(spark, source_dir))
+
+
+def brand_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, GMV, styles sold and returns per brand and month."""
+    return cohorts.brand_months(_sales(spark, source_dir), _returns(spark, source_dir))
+
+
+def _style_reports(spark: SparkSession, root: str, catalog: DataFrame, sales: DataFrame, rets: DataFrame, params: Params) -> DataFrame:
+    """The master table with watchlist tag, momentum and required units; each report is written for its day."""
+    base = master.style_base(sales, rets, catalog, params)
+    styles = write_day_partition(master.master_from_base(base), f"{root}/master", params.as_of)
+    tags = write_day_partition(watchlist.watchlist_from_base(base, params), f"{root}/watchlist", params.as_of)
+    needs = write_day_partition(forecast.forecast_from_base(base, params), f"{root}/forecast", params.as_of)
+    return styles.join(tags.select("style_id", "tag", "momentum"), "style_id").join(needs.select("style_id", "total_required"), "style_id", "left")
+
+
+def reports_without_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-style reports for a seller without a catalog: every style sold is listed."""
+    sales = _sales(spark, source_dir)
+    sold = sales.select(F.col("style_key").alias("style_id"), "style_key").distinct()
+    root = dataset_dir(spark, source_dir, "reports_without_catalog")
+    return _style_reports(spark, root, sold, sales, _returns(spark, source_dir), PARAMS).select(
+        "style_id", "style_key", "orders", "gmv", "first_order_date", "last_order_date", "units_returned", "return_pct",
+        "age_days", "newness_bucket", "status", "risk_flag", "tag", "momentum", "total_required",
+    )
+
+
+#: Settings to compare: the usual ones, a strict view of returns, and a long season with heavy traffic.
+SETTINGS = {
+    "default": PARAMS,
+    "strict": Params(
+        as_of=_dt.date(2024, 11, 30), high_return_pct=0.2, new_age_days=30, watch_min_orders=5, report_window_days=14,
+        forecast_lookback_days=60, event_days=5, traffic_multiplier=2.0, forecast_return_rate=0.3,
+    ),
+    "festive": Params(
+        as_of=_dt.date(2024, 12, 15), high_return_pct=0.5, new_age_days=90, watch_min_orders=2, report_window_days=30,
+        forecast_lookback_days=90, event_days=15, traffic_multiplier=4.5, forecast_return_rate=0.1,
+    ),
+}
+
+
+def reports_by_settings(spark: SparkSession, source_dir: str, settings: dict[str, Params] = SETTINGS) -> DataFrame:
+    """The style reports under several settings, one below the other."""
+    tables = _catalog(spark, source_dir), _sales(spark, source_dir), _returns(spark, source_dir)
+    runs = [
+        _style_reports(spark, dataset_dir(spark, source_dir, "settings", run), *tables, params).select(
+            F.lit(run).alias("run"), F.lit(params.as_of).alias("as_of"), "style_id", "age_days", "return_pct",
+            "status", "risk_flag", "tag", "momentum", "total_required",
+        )
+        for run, params in settings.items()
+    ]
+    return reduce(DataFrame.unionByName, runs)
