@@ -82,10 +82,11 @@ def catalog_styles(catalog: DataFrame) -> DataFrame:
 
     Spellings that share a key each stay, so every catalog id gets its own
     report row. ``catalog`` is the conformed catalog (null ids already gone).
-    Rows are shuffled by ``style_key`` alone, so the distinct and the joins to
-    the per-key aggregates share one distribution instead of two shuffles.
+    Spellings are collected per key, first within each task, so repeated rows
+    don't travel and the joins to the per-key aggregates reuse the shuffle.
     """
-    return catalog.select("style_id", "style_key").repartition("style_key").distinct()
+    spellings = catalog.groupBy("style_key").agg(F.collect_set("style_id").alias("style_ids"))
+    return spellings.select(F.explode("style_ids").alias("style_id"), "style_key")
 
 
 def catalog_live(catalog: DataFrame) -> DataFrame:

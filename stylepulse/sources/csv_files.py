@@ -8,7 +8,7 @@ files sharing an (encoding, header) pair is read with one ``spark.read.csv``
 and the groups are combined with ``unionByName``. The file list per group is
 metadata (one entry per file), not data.
 
-Cells equal to an NA token become null; leading and trailing spaces are kept.
+Quoted fields may hold line ends. Cells equal to an NA token become null; leading and trailing spaces are kept.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from stylepulse.sources import uploads
 
-# Spark charset names for the detected encodings; UTF-16 needs the reader's
-# multi-line mode to split lines correctly.
+# Spark charset names for the detected encodings.
 CHARSETS = {uploads.UTF8: "UTF-8", uploads.UTF8_BOM: "UTF-8", uploads.UTF16: "UTF-16", uploads.LATIN1: "ISO-8859-1"}
 FILE_COL = "source_file"
 
@@ -48,7 +47,7 @@ def read_group(spark: SparkSession, paths: list[str], encoding: str, header: lis
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", CHARSETS[encoding])
-        .option("multiLine", "true" if encoding == uploads.UTF16 else "false")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
