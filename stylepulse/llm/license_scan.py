@@ -114,12 +114,22 @@ def rules() -> list[Rule]:
     return sorted(found, key=lambda rule: -rule.priority)
 
 
+@lru_cache
+def _by_longest_word() -> dict[bytes, list[Rule]]:
+    """Rules by the longest word they need, so each such word is looked for once."""
+    groups: dict[bytes, list[Rule]] = {}
+    for rule in rules():
+        groups.setdefault(rule.keywords[0], []).append(rule)
+    return groups
+
+
 def detections(spaced: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of each detection in lower-case words joined by spaces, by priority and length.
 
     Detections that lie within one listed before are left out.
     """
-    present = [rule for rule in rules() if all(word in spaced for word in rule.keywords)]
+    likely = (rule for longest, group in _by_longest_word().items() if longest in spaced for rule in group)
+    present = [rule for rule in likely if all(word in spaced for word in rule.keywords)]
     found = [(match.start(), match.end(), rule) for rule in present for match in rule.pattern.finditer(spaced)]
     found.sort(key=lambda hit: (-hit[2].priority, hit[0] - hit[1], hit[0]))
     kept: list[tuple[int, int, Rule]] = []
