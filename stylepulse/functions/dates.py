@@ -149,6 +149,28 @@ def with_parsed_date(df: DataFrame, source: str, target: str, day_first: bool =
     return staged.select(*keep, F.inline(F.array(F.struct(F.col(parsed).alias(target)))))
 
 
+_UP_TO_12, _FROM_13 = "(?:0?[1-9]|1[0-2])", "(?:1[3-9]|2[0-9]|3[01])"
+
+
+def puts_day_first(texts: Column) -> Column:
+    """Whether the numeric dates in an array of texts put the day before the month.
+
+    Only dates that make sense in one of the two orders count; without a majority
+    for the day the month comes first.
+    """
+    def dates(first: str, second: str) -> Column:
+        form = rf"^{first}([/-]){second}\1[0-9]{{4}}{_TIME}"
+        return F.size(F.filter(texts, lambda text: utrim(text).rlike(form)))
+
+    return dates(_FROM_13, _UP_TO_12) > dates(_UP_TO_12, _FROM_13)
+
+
+def month_first(text: Column, day_first: Column) -> Column:
+    """``text`` with the month of a numeric date put first, where ``day_first`` says that the day is."""
+    swapped = F.regexp_replace(utrim(text), r"^([0-9]{1,2})([/-])([0-9]{1,2})(?=\2[0-9]{4})", "$3$2$1")
+    return F.when(day_first, swapped).otherwise(text)
+
+
 # 0001-01-01 is day 1 and 1970-01-01 is day 719163 of the proleptic calendar.
 _ORDINAL_OF_EPOCH = 719_163
 # Offset added to the day ordinal to form the date number of the sales tables.

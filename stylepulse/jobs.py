@@ -36,12 +36,13 @@ from stylepulse.plans import (
     watchlist,
 )
 from stylepulse.plans import uploads as uploads_plan
-from stylepulse.runtime import dataset_dir
+from stylepulse.runtime import dataset_dir, ensure_checkpoint_dir
 from stylepulse.sources import conformed, csv_export
 from stylepulse.sources import uploads as upload_sources
 from stylepulse.sources.exports import (
     CATALOG_EXPORT,
     ORDER_EXPORT,
+    REGIONAL_ORDER_FILES,
     RETURN_EXPORT,
     UPLOAD_FILES,
     read_export,
@@ -69,7 +70,7 @@ def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         _conformed_dir(spark, source_dir, ORDER_EXPORT),
         lambda: conform_ops.conform_orders(read_export(spark, source_dir, ORDER_EXPORT)),
-        sort_by="order_date",
+        date="order_date",
     )
 
 
@@ -78,7 +79,7 @@ def _returns(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         _conformed_dir(spark, source_dir, RETURN_EXPORT),
         lambda: conform_ops.conform_returns(read_export(spark, source_dir, RETURN_EXPORT)),
-        sort_by="return_date",
+        date="return_date",
     )
 
 
@@ -292,31 +293,68 @@ def validate_upload_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return uploads_plan.validate_upload_files(_uploads(spark, source_dir))
 
 
-def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame) -> DataFrame:
-    """Write the quarantine list, and add the imported rows to the slot's table.
+def _quarantine(spark: SparkSession, source_dir: str, slot: str, origin: str) -> str:
+    return dataset_dir(spark, source_dir, "uploads", "quarantine", origin, slot)
 
-    The table is partitioned by file: importing a file again replaces its rows,
-    and the rows of other files stay.
+
+def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame, files: DataFrame, origin: str = UPLOAD_FILES) -> DataFrame:
+    """Write the quarantine list, and add the rows imported from ``files`` to the slot's table.
+
+    The table is partitioned by file and the table ``origin`` that held it: importing a
+    file again replaces its rows, and the rows of other files stay. Returned are the
+    rows of this origin.
     """
-    rejected = uploads_plan.quarantined_files(_uploads(spark, source_dir)).where(F.col("slot") == slot)
-    rejected.write.mode("overwrite").parquet(dataset_dir(spark, source_dir, "uploads", "quarantine", slot))
-    written = write_partitions(rows, dataset_dir(spark, source_dir, "uploads", slot), "file_id")
-    return written.select(*rows.columns)
+    rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot)
+    rejected.write.mode("overwrite").parquet(_quarantine(spark, source_dir, slot, origin))
+    written = write_partitions(rows.withColumn("origin", F.lit(origin)), dataset_dir(spark, source_dir, "uploads", slot), "origin", "file_id")
+    return written.where(F.col("origin") == origin).select(*rows.columns)
 
 
 def import_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = uploads_plan.import_order_files(_uploads(spark, source_dir))
-    return _import(spark, source_dir, "sales", rows)
+    files = _uploads(spark, source_dir)
+    return _import(spark, source_dir, "sales", uploads_plan.import_order_files(files), files)
 
 
 def import_return_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = uploads_plan.import_return_files(_uploads(spark, source_dir))
-    return _import(spark, source_dir, "returns", rows)
+    files = _uploads(spark, source_dir)
+    return _import(spark, source_dir, "returns", uploads_plan.import_return_files(files), files)
 
 
 def import_catalog_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = uploads_plan.import_catalog_files(_uploads(spark, source_dir))
-    return _import(spark, source_dir, "catalog", rows)
+    files = _uploads(spark, source_dir)
+    return _import(spark, source_dir, "catalog", uploads_plan.import_catalog_files(files), files)
+
+
+def import_regional_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales files of sellers with other regional settings, added to the imported sales."""
+    files = read_export(spark, source_dir, REGIONAL_ORDER_FILES).withColumn("slot", F.lit("sales"))
+    rows = _import(spark, source_dir, "sales", uploads_plan.import_regional_orders(files), files, REGIONAL_ORDER_FILES)
+    return rows.select("file_id", "record_no", "day_first", "order_ts", "order_date", "style_id", "style_key", "net_gmv")
+
+
+def _last_upload_day(spark: SparkSession, source_dir: str) -> _dt.date:
+    """The day of the latest accepted sales file, or of the latest file if none was accepted."""
+    rejected = spark.read.parquet(_quarantine(spark, source_dir, "sales", UPLOAD_FILES)).select("file_id", F.lit(True).alias("rejected"))
+    files = _uploads(spark, source_dir).select("file_id", "slot", "uploaded_at").join(rejected, "file_id", "left")
+    accepted = (F.col("slot") == "sales") & F.col("rejected").isNull()
+    sales_day, any_day = files.agg(F.max(F.when(accepted, F.to_date("uploaded_at"))), F.max(F.to_date("uploaded_at"))).first()
+    return sales_day or any_day or PARAMS.as_of
+
+
+def upload_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From upload to report: every uploaded file imported, and the style reports built from those rows alone.
+
+    Without any catalog record the styles sold are listed.
+    """
+    sales, rets = import_order_files(spark, source_dir), import_return_files(spark, source_dir)
+    catalog = import_catalog_files(spark, source_dir)
+    if catalog.isEmpty():
+        catalog = _sold_styles(sales)
+    params = PARAMS.with_as_of(_last_upload_day(spark, source_dir))
+    return _style_reports(spark, dataset_dir(spark, source_dir, "upload_reports"), catalog, sales, rets, params).select(
+        "style_id", "style_key", "orders", "gmv", "units_returned", "return_pct", "age_days", "status", "risk_flag",
+        "tag", "momentum", "rto_share", "total_required",
+    )
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,12 +448,12 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 # Scheduled refreshes ----------------------------------------------------------------
 
 
-def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled run for the as-of day: conformed tables (written once per
+def daily_report_refresh(spark: SparkSession, source_dir: str, params: Params = PARAMS) -> DataFrame:
+    """The scheduled run for the as-of day of ``params``: conformed tables (written once per
     snapshot), the four reports of the day and their CSV exports."""
     out_root = dataset_dir(spark, source_dir, "daily")
     return refresh.daily_report_refresh(
-        spark, _sales(spark, source_dir), _returns(spark, source_dir), _catalog(spark, source_dir), out_root, PARAMS
+        spark, _sales(spark, source_dir), _returns(spark, source_dir), _catalog(spark, source_dir), out_root, params
     )
 
 
@@ -423,7 +461,7 @@ def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 PREVIOUS_REFRESH_CUTOFF = _dt.datetime(2024, 12, 24)
 
 
-def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_master_refresh(spark: SparkSession, source_dir: str, params: Params = PARAMS) -> DataFrame:
     """Refresh the stored master from the rows that arrived since its last cutoff."""
     state_root = dataset_dir(spark, source_dir, "tables", "master_incremental")
     return refresh.incremental_master_refresh(
@@ -431,7 +469,7 @@ def incremental_master_refresh(spark: SparkSession, source_dir: str) -> DataFram
         state_root,
         read_exports(spark, source_dir),
         _catalog(spark, source_dir),
-        PARAMS,
+        params,
         PREVIOUS_REFRESH_CUTOFF,
     )
 
@@ -549,20 +587,33 @@ def brand_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _style_reports(spark: SparkSession, root: str, catalog: DataFrame, sales: DataFrame, rets: DataFrame, params: Params) -> DataFrame:
-    """The master table with watchlist tag, momentum and required units; each report is written for its day."""
-    base = master.style_base(sales, rets, catalog, params)
+    """The master table with watchlist tag, momentum, undelivered share and required units.
+
+    The four reports are written for their day, from one aggregation of the facts.
+    """
+    ensure_checkpoint_dir(spark)
+    base = master.style_base(sales, rets, catalog, params).checkpoint()
     styles = write_day_partition(master.master_from_base(base), f"{root}/master", params.as_of)
     tags = write_day_partition(watchlist.watchlist_from_base(base, params), f"{root}/watchlist", params.as_of)
     needs = write_day_partition(forecast.forecast_from_base(base, params), f"{root}/forecast", params.as_of)
-    return styles.join(tags.select("style_id", "tag", "momentum"), "style_id").join(needs.select("style_id", "total_required"), "style_id", "left")
+    split = write_day_partition(returns.returns_split_from_base(base), f"{root}/returns_split", params.as_of)
+    return (
+        styles.join(tags.select("style_id", "tag", "momentum"), "style_id")
+        .join(split.select("style_id", "rto_share"), "style_id", "left")
+        .join(needs.select("style_id", "total_required"), "style_id", "left")
+    )
+
+
+def _sold_styles(sales: DataFrame) -> DataFrame:
+    """A catalog of the styles sold, for sellers without one."""
+    return sales.select(F.col("style_key").alias("style_id"), "style_key").distinct()
 
 
 def reports_without_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-style reports for a seller without a catalog: every style sold is listed."""
     sales = _sales(spark, source_dir)
-    sold = sales.select(F.col("style_key").alias("style_id"), "style_key").distinct()
     root = dataset_dir(spark, source_dir, "reports_without_catalog")
-    return _style_reports(spark, root, sold, sales, _returns(spark, source_dir), PARAMS).select(
+    return _style_reports(spark, root, _sold_styles(sales), sales, _returns(spark, source_dir), PARAMS).select(
         "style_id", "style_key", "orders", "gmv", "first_order_date", "last_order_date", "units_returned", "return_pct",
         "age_days", "newness_bucket", "status", "risk_flag", "tag", "momentum", "total_required",
     )

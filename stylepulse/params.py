@@ -41,7 +41,7 @@ class Params:
     ad_min_orders: int = 2
     # Overview KPI window.
     kpi_window_days: int = 30
-    # Options: age from the catalog live date; day-first numeric dates.
+    # Option: age from the catalog live date.
     use_live_date: bool = False
 
     def with_as_of(self, as_of: _dt.date) -> "Params":

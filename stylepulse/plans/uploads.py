@@ -8,11 +8,13 @@ conformed with the same rules as the export tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stylepulse.functions import date_number
-from stylepulse.functions.dates import with_parsed_date
+from stylepulse.functions.dates import month_first, puts_day_first, with_parsed_date
 from stylepulse.functions.keys import with_style_key
 from stylepulse.operators import headers as hdr
 from stylepulse.operators.conform import rto_flag, return_type_label, returned_units, sales_amount
@@ -45,12 +47,13 @@ def project_roles(files: DataFrame) -> DataFrame:
     return hdr.project_roles(file_headers(files))
 
 
-def _value(position: Column) -> Column:
+def _value(position: Column, fields: Column | None = None) -> Column:
     """The cell value at a bound position of the record; null when unbound."""
-    return F.when(position.isNotNull(), uploads.cell_value(F.try_element_at("fields", position)))
+    fields = F.col("fields") if fields is None else fields
+    return F.when(position.isNotNull(), uploads.cell_value(F.try_element_at(fields, position)))
 
 
-def _bind(files: DataFrame, slot: str) -> DataFrame:
+def _bind(files: DataFrame, slot: str, per_records: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """Records of the slot's files with role positions and the missing required roles."""
 
     def per_file(header: Column) -> dict[str, Column]:
@@ -65,6 +68,7 @@ def _bind(files: DataFrame, slot: str) -> DataFrame:
         files.where(F.col("slot") == slot).select("file_id", "file_name", "slot", "content"),
         per_file,
         accept=lambda: F.size("missing_roles") == 0,
+        per_records=per_records,
     )
 
 
@@ -85,23 +89,45 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _cells(bound: DataFrame, roles: dict[str, str]) -> DataFrame:
-    """Project each bound role's cell value (output name -> role) as a column.
+def _cells(bound: DataFrame, roles: dict[str, str], *kept: str) -> DataFrame:
+    """Project each bound role's cell value (output name -> role) as a column beside the ``kept`` ones.
 
     Values are materialized in their own projection so that the parsers
     below read a column instead of re-expanding the extraction."""
     return bound.select(
-        "file_id", "record_no", *[_value(F.col(f"__pos_{role}")).alias(name) for name, role in roles.items()]
+        "file_id", "record_no", *kept, *[_value(F.col(f"__pos_{role}")).alias(name) for name, role in roles.items()]
     )
 
 
+_ORDER_CELLS = {"date_text": "date", "style_id": "style", "price_text": "price"}
+
+
 def import_order_files(files: DataFrame) -> DataFrame:
     """Sales facts from accepted sales uploads, one row per data record."""
-    cells = _cells(_bind(files, "sales"), {"date_text": "date", "style_id": "style", "price_text": "price"})
+    return _sales_facts(_cells(_bind(files, "sales"), _ORDER_CELLS))
+
+
+def import_regional_orders(files: DataFrame) -> DataFrame:
+    """Sales facts as ``import_order_files`` gives, with ``day_first``: whether the file's dates put the day first.
+
+    That is worked out per file from the dates that only one order can read. ``files``
+    are all sales files.
+    """
+    def date_order(records: Column) -> dict[str, Column]:
+        dates = F.transform(records, lambda record: _value(F.col("__pos_date"), uploads.fields_of(record)))
+        return {"day_first": puts_day_first(dates)}
+
+    bound = _bind(files.withColumn("slot", F.lit("sales")), "sales", date_order)
+    cells = _cells(bound, _ORDER_CELLS, "day_first")
+    return _sales_facts(cells.withColumn("date_text", month_first(F.col("date_text"), F.col("day_first"))), "day_first")
+
+
+def _sales_facts(cells: DataFrame, *kept: str) -> DataFrame:
     typed = with_style_key(with_parsed_date(cells, "date_text", "order_ts"), "style_id", "style_key")
     return typed.select(
         "file_id",
         "record_no",
+        *kept,
         "order_ts",
         F.to_date("order_ts").alias("order_date"),
         date_number(F.to_date("order_ts")).alias("order_date_num"),

@@ -84,7 +84,8 @@ def merge_blocks(
     combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
     merged = merge(combined).withColumn(BLOCK_COL, block_of(F.col(key), block_size))
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(staging)
+    # Rows of a block meet in few tasks, so that each block gets few files.
+    merged.hint("rebalance", BLOCK_COL).write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(staging)
     versions = current_versions(spark, root)
     fs, _, jvm = file_system(spark, root)
     for block in touched:

@@ -4,8 +4,9 @@ Text parsing (dates, keys, amounts) is the costliest step of every report,
 and its result depends only on the export snapshot. ``materialize`` writes a
 conformed table once to the shared folder and every later job of the same
 application reads it back: typed columns, no parsing, and real columns for
-Parquet to filter on. Rows are sorted by date within each file, so the
-row-group statistics of a date window let the scan skip the rest.
+Parquet to filter on. Each file holds the rows of one month, or of a few
+small ones, sorted by date: the statistics of files and row groups let a scan
+for a date window skip the rest.
 
 A table is written to a staging folder of its own and then renamed into
 place, so a reader sees either no table or a complete one, and two jobs
@@ -20,11 +21,18 @@ from collections.abc import Callable
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stylepulse.sources.snapshots import discard, is_committed, publish
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], sort_by: str | None = None) -> DataFrame:
+def _by_month(df: DataFrame, date: str) -> DataFrame:
+    """``df`` shuffled by month and sorted by ``date``; Spark divides large months and joins small ones."""
+    months = df.withColumn("__month", F.trunc(date, "month")).hint("rebalance", "__month").drop("__month")
+    return months.sortWithinPartitions(date)
+
+
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], date: str | None = None) -> DataFrame:
     """The table at ``path``, written from ``build()`` first if it is not there yet.
 
     ``build`` is only called when the table is missing, so reading an existing
@@ -34,7 +42,7 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     if not is_committed(spark, path):
         plan = build()
         staged = f"{path}.staging-{uuid.uuid4().hex}"
-        out = plan.sortWithinPartitions(sort_by) if sort_by else plan
+        out = _by_month(plan, date) if date else plan
         out.write.mode("errorifexists").parquet(staged)
         if not publish(spark, staged, path):
             discard(spark, staged)

@@ -1,8 +1,8 @@
 """Readers for the marketplace export tables.
 
 Exports arrive as Parquet tables of text columns (``order_export``,
-``return_export``, ``catalog_export``) plus ``upload_files``, the raw CSV
-files sellers upload. Readers only bind names to paths; all typing and
+``return_export``, ``catalog_export``) plus ``upload_files`` and ``regional_order_files``, the raw
+CSV files sellers upload. Readers only bind names to paths; all typing and
 cleaning happens in ``stylepulse.operators.conform`` so that Catalyst can
 prune columns down to what each report reads.
 """
@@ -17,6 +17,7 @@ ORDER_EXPORT = "order_export"
 RETURN_EXPORT = "return_export"
 CATALOG_EXPORT = "catalog_export"
 UPLOAD_FILES = "upload_files"
+REGIONAL_ORDER_FILES = "regional_order_files"
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -140,12 +140,15 @@ def split_records(
     files: DataFrame,
     per_file: Callable[[Column], dict[str, Column]] | None = None,
     accept: Callable[[], Column] | None = None,
+    per_records: Callable[[Column], dict[str, Column]] | None = None,
 ) -> DataFrame:
     """One row per data record: file columns, ``header`` (array of header texts),
     ``record_no`` (1 = first record after the header) and ``fields`` (raw).
 
     ``per_file`` maps the header array to extra per-file columns (such as
     role positions); they are computed once per file, before the explode.
+    ``per_records`` does the same from the array of the file's record texts, the
+    header line first, and may use the columns of ``per_file``.
     ``accept`` is a per-file condition over those columns: files failing it
     yield no records. It is applied in the generator's input rather than as
     a filter, because Catalyst would push such a filter below the split and
@@ -154,6 +157,8 @@ def split_records(
     recs = file_records(files)
     if per_file is not None:
         recs = recs.withColumns(per_file(F.col("header")))
+    if per_records is not None:
+        recs = recs.withColumns(per_records(F.col("__records")))
     out_cols = [c for c in recs.columns if c != "__records"]
     records = F.col("__records")
     if accept is not None:
