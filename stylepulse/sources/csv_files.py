@@ -8,13 +8,15 @@ files sharing an (encoding, header) pair is read with one ``spark.read.csv``
 and the groups are combined with ``unionByName``. The file list per group is
 metadata (one entry per file), not data.
 
-Quoted fields may hold line ends. Cells equal to an NA token become null; leading and trailing spaces are kept.
+Records may hold more cells than the header has names; these get the columns
+``column_<position>``. Quoted fields may hold line ends. Cells equal to an NA token become null; leading and trailing spaces are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stylepulse.sources import uploads
 
@@ -24,9 +26,10 @@ FILE_COL = "source_file"
 
 
 def file_layouts(spark: SparkSession, location: str) -> DataFrame:
-    """One row per CSV file below ``location``: path, encoding and header fields."""
+    """One row per CSV file below ``location``: path, encoding, header fields and the cells of its widest record."""
     files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return uploads.file_records(files).select("path", "encoding", "header")
+    widest = F.array_max(F.transform("__records", lambda record: F.size(uploads.fields_of(record))))
+    return uploads.file_records(files).select("path", "encoding", "header", widest.alias("width"))
 
 
 def unique_names(header: list[str]) -> list[str]:
@@ -40,8 +43,9 @@ def unique_names(header: list[str]) -> list[str]:
     return names
 
 
-def read_group(spark: SparkSession, paths: list[str], encoding: str, header: list[str]) -> DataFrame:
-    """Files of one (encoding, header layout) with Spark's CSV reader."""
+def read_group(spark: SparkSession, paths: list[str], encoding: str, header: list[str], width: int) -> DataFrame:
+    """Files of one (encoding, header layout) and at most ``width`` cells a record with Spark's CSV reader."""
+    names = unique_names([*header, *(f"column_{n}" for n in range(len(header) + 1, width + 1))])
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
@@ -51,9 +55,9 @@ def read_group(spark: SparkSession, paths: list[str], encoding: str, header: lis
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        .schema(StructType([StructField(f"c{n}", StringType()) for n in range(len(names))]))
         .csv(paths)
     )
-    names = unique_names(header)
     # Columns bind by position; the names come from the header as detected
     # (no byte-order mark), and cells holding an NA token become null.
     named = raw.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)], F.col("_metadata.file_path").alias(FILE_COL))
@@ -69,11 +73,12 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
 
     Files with a header line only contribute no rows; empty files none.
     """
-    layouts = [(r["path"], r["encoding"], tuple(r["header"])) for r in file_layouts(spark, location).collect() if r["header"]]
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    for path, encoding, header in layouts:
-        groups.setdefault((encoding, header), []).append(path)
-    parts = [read_group(spark, paths, enc, list(header)) for (enc, header), paths in sorted(groups.items())]
+    groups: dict[tuple[str, tuple[str, ...]], tuple[list[str], list[int]]] = {}
+    for layout in file_layouts(spark, location).where("header is not null").toLocalIterator():
+        paths, widths = groups.setdefault((layout["encoding"], tuple(layout["header"])), ([], []))
+        paths.append(layout["path"])
+        widths.append(layout["width"])
+    parts = [read_group(spark, paths, enc, list(header), max(widths)) for (enc, header), (paths, widths) in sorted(groups.items())]
     if not parts:
         return spark.createDataFrame([], f"{FILE_COL} string")
     out = parts[0]

@@ -132,6 +132,7 @@ def test_csv_file_reader_groups_encodings_and_layouts(spark):
         "a_latin1.csv": text_a.encode("latin-1"),
         "a_utf16.csv": b"\xff\xfe" + text_a.encode("utf-16-le"),
         "b.csv": text_b.encode("utf-8"),
+        "wide.csv": b"Style ID\nSTY1,more,\"two\nlines\"\nSTY2\n",
         "empty.csv": b"",
     }
     for name, blob in blobs.items():
@@ -145,6 +146,7 @@ def test_csv_file_reader_groups_encodings_and_layouts(spark):
         got = sorted((r["Style ID"], r["Brand"]) for r in by_file[name])
         assert got == [("STY1", "Café"), ("STY2", None)], name
     assert [(r["Style ID"], r["Final Price"], r["Brand"]) for r in by_file["b.csv"]] == [("a, b", "100", None)]
+    assert [(r["Style ID"], r["column_2"], r["column_3"]) for r in by_file["wide.csv"]] == [("STY1", "more", "two\nlines"), ("STY2", None, None)]
     assert "empty.csv" not in by_file
 
 
