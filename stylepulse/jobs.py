@@ -468,6 +468,7 @@ def incremental_master_refresh(spark: SparkSession, source_dir: str, params: Par
         spark,
         state_root,
         read_exports(spark, source_dir),
+        lambda: (_sales(spark, source_dir), _returns(spark, source_dir)),
         _catalog(spark, source_dir),
         params,
         PREVIOUS_REFRESH_CUTOFF,

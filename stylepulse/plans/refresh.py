@@ -16,6 +16,7 @@ same snapshot as the table, so the two change together.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from stylepulse.functions.dates import ntz_literal
 from stylepulse.operators import conform
 from stylepulse.params import Params
 from stylepulse.plans import forecast, master, returns, watchlist
+from stylepulse.runtime import ensure_checkpoint_dir
 from stylepulse.sources import csv_export, snapshots
 from stylepulse.sources.exports import Exports
 from stylepulse.sources.tables import AS_OF, write_day_partition
@@ -80,47 +82,51 @@ def _added(totals: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_totals(orders: DataFrame, rets: DataFrame) -> DataFrame:
-    """Orders, GMV, first and last order and returned units per style key of raw export rows."""
-    sold = conform.conform_orders(orders).groupBy("style_key").agg(
+def lifetime_totals(sales: DataFrame, rets: DataFrame, settled: Column) -> DataFrame:
+    """Orders, GMV, first and last order and returned units per style key of conformed rows.
+
+    Rows that are ``settled`` and others are totalled apart.
+    """
+    keys = "style_key", settled.alias("settled")
+    sold = sales.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net_gmv").cast(_GMV).alias("gmv"),
         F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"),
     )
-    returned = conform.conform_returns(rets).groupBy("style_key").agg(F.sum("units_returned").alias("units_returned"))
-    return _added(sold.unionByName(returned, allowMissingColumns=True))
+    returned = rets.groupBy(*keys).agg(F.sum("units_returned").alias("units_returned"))
+    return sold.unionByName(returned, allowMissingColumns=True)
 
 
 def incremental_master_refresh(
-    spark: SparkSession, state_root: str, exports: Exports, catalog: DataFrame, params: Params, initial_cutoff: _dt.datetime
+    spark: SparkSession, state_root: str, exports: Exports, history: Callable[[], tuple[DataFrame, DataFrame]],
+    catalog: DataFrame, params: Params, initial_cutoff: _dt.datetime,
 ) -> DataFrame:
     """The master table from stored totals and the rows that arrived since.
 
     The state holds the totals of every style key, listed or not, over all rows that
-    arrived before its cutoff. A run reads the rows from the cutoff on (a filter on the
+    arrived before its cutoff. A run parses the rows from the cutoff on (a filter on the
     raw ``ingested_at``, pushed to the scan), adds those before the latest arrival to
     the state and makes that the new cutoff. Rows of the latest moment are read again
-    next time, since others of the same moment may still come. The first run totals the
-    rows before ``initial_cutoff``.
+    next time, since others of the same moment may still come. Only the first run calls
+    ``history`` for the conformed sales and returns, to total those before ``initial_cutoff``.
     """
     arrived = F.col("ingested_at")
 
-    def totals(condition: Column) -> DataFrame:
-        return lifetime_totals(exports.orders.where(condition), exports.returns.where(condition))
-
     def stored(rows: DataFrame, cutoff: _dt.datetime) -> DataFrame:
-        return snapshots.commit(rows.withColumn(CUTOFF_COL, ntz_literal(cutoff)), state_root)
+        return snapshots.commit(_added(rows).withColumn(CUTOFF_COL, ntz_literal(cutoff)), state_root)
 
     state = snapshots.read_current(spark, state_root)
     if state is None:
-        state = stored(totals(arrived < ntz_literal(initial_cutoff)), initial_cutoff)
+        old_sales, old_returns = (facts.where(arrived < ntz_literal(initial_cutoff)) for facts in history())
+        state = stored(lifetime_totals(old_sales, old_returns, F.lit(True)).drop("settled"), initial_cutoff)
     marker = state.select(CUTOFF_COL).first()
     cutoff = marker[0] if marker else initial_cutoff
-    since = arrived >= ntz_literal(cutoff)
-    arrivals = exports.orders.select(arrived).unionByName(exports.returns.select(arrived)).where(since)
-    latest = arrivals.agg(F.max(arrived)).first()[0] or cutoff
+    orders, rets = (export.where(arrived >= ntz_literal(cutoff)) for export in (exports.orders, exports.returns))
+    latest = orders.select(arrived).unionByName(rets.select(arrived)).agg(F.max(arrived)).first()[0] or cutoff
+    ensure_checkpoint_dir(spark)
+    new = lifetime_totals(conform.conform_orders(orders), conform.conform_returns(rets), arrived < ntz_literal(latest)).checkpoint()
+    known = state.drop(CUTOFF_COL)
     if latest > cutoff:
-        grown = state.drop(CUTOFF_COL).unionByName(totals(since & (arrived < ntz_literal(latest))))
-        state = stored(_added(grown), latest)
-    all_totals = _added(state.drop(CUTOFF_COL).unionByName(totals(arrived >= ntz_literal(latest))))
-    sold, returned = all_totals.drop("units_returned"), all_totals.select("style_key", "units_returned")
+        stored(known.unionByName(new.where("settled").drop("settled")), latest)
+    totals = _added(known.unionByName(new.drop("settled")))
+    sold, returned = totals.drop("units_returned"), totals.select("style_key", "units_returned")
     return master.master_from_base(master.base_from_activity(catalog, sold, returned, params, use_live_date=False))

@@ -6,10 +6,11 @@ import dataclasses
 import datetime as _dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stylepulse import jobs
-from stylepulse.operators import upsert
+from stylepulse.operators import conform, upsert
 from stylepulse.operators.ranking import rank_all
 from stylepulse.plans import refresh
 from stylepulse.runtime import dataset_dir
@@ -64,10 +65,12 @@ def test_incremental_master_equals_full_rebuild(spark, odd_dir):
     exports = read_exports(spark, odd_dir)
     catalog = jobs._catalog(spark, odd_dir)
     cutoff = _dt.datetime(2024, 12, 24)
-    first = refresh.incremental_master_refresh(spark, root, exports, catalog, jobs.PARAMS, cutoff)
+    history = lambda: (jobs._sales(spark, odd_dir), jobs._returns(spark, odd_dir))
+    first = refresh.incremental_master_refresh(spark, root, exports, history, catalog, jobs.PARAMS, cutoff)
     full = jobs.master_table(spark, odd_dir)
     assert_same(spark_rows(first), spark_rows(full), "incremental")
-    second = refresh.incremental_master_refresh(spark, root, exports, catalog, jobs.PARAMS, cutoff)
+    unneeded = lambda: pytest.fail("a stored state needs no history")
+    second = refresh.incremental_master_refresh(spark, root, exports, unneeded, catalog, jobs.PARAMS, cutoff)
     assert_same(spark_rows(second), spark_rows(full), "rerun")
 
 
@@ -96,7 +99,8 @@ def test_incremental_master_counts_late_rows_and_new_listings_once(spark, tiny_d
 
     def orders_of(rows, *styles):
         exports = dataclasses.replace(read_exports(spark, tiny_dir), orders=_orders(spark, rows), returns=nothing)
-        report = refresh.incremental_master_refresh(spark, root, exports, catalog(*styles), jobs.PARAMS, _dt.datetime(2024, 12, 24))
+        history = lambda: (conform.conform_orders(exports.orders), conform.conform_returns(exports.returns))
+        report = refresh.incremental_master_refresh(spark, root, exports, history, catalog(*styles), jobs.PARAMS, _dt.datetime(2024, 12, 24))
         return {r["style_id"]: r["orders"] for r in report.collect()}
 
     assert orders_of(rows, "a") == {"a": 2}
