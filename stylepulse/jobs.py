@@ -294,7 +294,7 @@ def validate_upload_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, source_dir: str, slot: str, origin: str) -> str:
-    return dataset_dir(spark, source_dir, "uploads", "quarantine", origin, slot)
+    return dataset_dir(spark, source_dir, "imports", "quarantine", origin, slot)
 
 
 def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame, files: DataFrame, origin: str = UPLOAD_FILES) -> DataFrame:
@@ -306,7 +306,7 @@ def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame, fi
     """
     rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot)
     rejected.write.mode("overwrite").parquet(_quarantine(spark, source_dir, slot, origin))
-    written = write_partitions(rows.withColumn("origin", F.lit(origin)), dataset_dir(spark, source_dir, "uploads", slot), "origin", "file_id")
+    written = write_partitions(rows.withColumn("origin", F.lit(origin)), dataset_dir(spark, source_dir, "imports", slot), "origin", "file_id")
     return written.where(F.col("origin") == origin).select(*rows.columns)
 
 
