@@ -37,14 +37,14 @@ quick-cash-loans.test/en/77 replica-watches-cheap.test/shop free-followers.test/
 warez-torrents.test/top free-iphone-winner.test/claim crypto-double-profit.test/en/6 miracle-diet-pills.test/fr/8 get-rich-fast.test/start
 """.split()
 WANTED = """
-www.citynews.test/en/2041 theherald.test/politics/8812 blog.gardening.test/en/519 www.university.test/research/12 museum.test/fr/334
-weather-report.test/de/77 recipes.kitchen.test/soup en.encyclopedia.test/wiki/Ocean docs.python-guide.test/library m.thelibrary.test/en/91
+www.citynews.test/en/2041 morning-herald.test/politics/8812 blog.gardening.test/en/36 www.university.test/research/12 museum.test/fr/334
+weather-report.test/de/77 recipes.kitchen.test/soup en.encyclopedia.test/wiki/Ocean docs.python-guide.test/library m.publiclibrary.test/en/91
 www.hospital.test/es/patients national-parks.test/trails history-society.test/en/1066 school.test/calendar/2 blog.theatre.test/fr/87
-science-today.test/articles/5 www.railways.test/timetable open-data.test/en/4410 translation-forum.test/threads/7 the-observer.test/en/7817
-local-council.test/meetings/3 books.publisher.test/novel/18 www.orchestra.test/de/concerts astronomy.test/es/planets m.thenorthern.test/en/5593
-health-service.test/advice/9 www.thestation.test/en/4239 engineering-notes.test/bridges travel-diary.test/fr/2327 www.therighting.test/en/105
-blog.thetraveller.test/en/7357 language-school.test/es/2841 farming-weekly.test/en/61 www.court-records.test/cases m.thehandbook.test/de/1053
-parliament.test/debates/2019 www.chessclub.test/en/64 aviation-history.test/fr/747 philosophy.test/essays/14 blog.thornton.test/en/9193
+science-today.test/articles/5 www.railways.test/timetable open-data.test/en/12 translation-forum.test/threads/7 evening-post.test/en/305
+local-council.test/meetings/3 books.publisher.test/novel/18 www.orchestra.test/de/concerts astronomy.test/es/planets m.radio-north.test/en/20
+health-service.test/advice/9 www.fire-brigade.test/en/4 engineering-notes.test/bridges travel-diary.test/fr/61 www.carpentry.test/en/105
+blog.cycling-club.test/en/73 language-school.test/es/28 farming-weekly.test/en/61 www.court-records.test/cases m.repair-manuals.test/de/15
+parliament.test/debates/2019 www.chessclub.test/en/64 aviation-history.test/fr/747 philosophy.test/essays/14 blog.birdwatching.test/en/19
 """.split()
 _SIZES, _BUCKETS = (3, 4, 5), 1 << 14
 
