@@ -124,18 +124,20 @@ def _by_longest_word() -> dict[bytes, list[Rule]]:
 
 
 def detections(spaced: bytes) -> list[tuple[int, int, Rule]]:
-    """Start, end and rule of each detection in lower-case words joined by spaces, by priority and length.
+    """Start, end and rule of each detection in lower-case words joined by spaces, in order of place.
 
-    Detections that lie within one listed before are left out.
+    Detections that lie within another one of the same or a higher priority are left out.
     """
     likely = (rule for longest, group in _by_longest_word().items() if longest in spaced for rule in group)
     present = [rule for rule in likely if all(word in spaced for word in rule.keywords)]
     found = [(match.start(), match.end(), rule) for rule in present for match in rule.pattern.finditer(spaced)]
-    found.sort(key=lambda hit: (-hit[2].priority, hit[0] - hit[1], hit[0]))
+    found.sort(key=lambda hit: (hit[0], -hit[1], -hit[2].priority))
+    reach: dict[int, int] = {}
     kept: list[tuple[int, int, Rule]] = []
     for start, end, rule in found:
-        if not any(first <= start and end <= last for first, last, _ in kept):
+        if all(last < end for priority, last in reach.items() if priority >= rule.priority):
             kept.append((start, end, rule))
+        reach[rule.priority] = max(end, reach.get(rule.priority, 0))
     return kept
 
 

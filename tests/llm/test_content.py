@@ -53,6 +53,12 @@ def test_licenses(spark):
     assert license_scan.scan(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_license_detections_within_others_are_left_out():
+    found = license_scan.detections(b"see the mit license and under the terms of the gnu lesser general public license version 3")
+    assert [(rule.label, rule.priority) for _, _, rule in found] == [("mit", 3), ("lgpl-3.0", 4)]
+    assert len(license_scan.detections(b" ".join([b"licensed under the mit license"] * 20_000))) == 20_000
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://WWW.Example.com/en/1?q=/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/1#top", "m.example.com", "/en/1", "example.com/en/", "block"),
