@@ -20,8 +20,8 @@ SHARDS = 40
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of id and text, which tells rows apart even if ids are null or repeated."""
-    return docs.withColumn("row_key", row_key(F.col("doc_id"), F.col("text")))
+    """Each row of ``docs`` as ``data``, with a key of id and text that tells rows apart even if ids are null or repeated."""
+    return docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.struct("*").alias("data"))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,26 +33,26 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, doc_id="row_key")
+    groups = simhash.near_duplicates(keyed.select("row_key", "data.text"), doc_id="row_key")
     firsts = groups.select(F.col("component_id").alias("row_key")).distinct()
-    return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select("data.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = _keyed(docs)
-    found = decontamination.overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), read(spark, folder, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    found = decontamination.overlaps(keyed.select(F.col("row_key").alias("doc_id"), "data.text"), read(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("data.*")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn, some more than once, so that every source has its target share of words."""
     keyed = _keyed(docs)
-    sized = checkpointed(source_mix.sized_documents(keyed.withColumn("doc_id", F.col("row_key"))))
+    sized = checkpointed(source_mix.sized_documents(keyed.select(F.col("row_key").alias("doc_id"), "data.text", "data.source")))
     mixed = source_mix.mix(sized, source_mix.source_targets(sized)).where("copies > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("mix_copies"))
+    copies = mixed.groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies"))
     drawn = keyed.dropDuplicates(["row_key"]).join(copies, "row_key")
-    return source_mix.repeat_rows(drawn, F.col("mix_copies")).select(*docs.columns)
+    return source_mix.repeat_rows(drawn, F.col("copies")).select("data.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -104,7 +104,7 @@ def predict(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> Dat
 
     readable = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     kept = [F.col(name) for name in docs.columns if name not in ("lang_pred", "score")]
-    return docs.select(*kept, classify(readable).alias("_language")).select(*kept, "_language.*")
+    return docs.select(F.struct(*kept).alias("row"), classify(readable).alias("language")).select("row.*", "language.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -100,5 +100,5 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_rows(docs: DataFrame, copies: Column) -> DataFrame:
     """Each row of ``docs`` as often as ``copies`` says."""
-    columns = [F.col(name) for name in docs.columns]
-    return docs.where(copies > 0).select(*columns, F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy")).drop("_copy")
+    copy = F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("copy")
+    return docs.where(copies > 0).select(F.struct("*").alias("row"), copy).select("row.*")

@@ -18,7 +18,7 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = documents(spark, [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "", None), (5, "123 !?", "de"), (6, "the dog", None), (6, "the dog", None)], "score lang_pred")
+    docs = documents(spark, [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "", None), (5, "123 !?", "de"), (6, "the dog", None), (6, "the dog", None)], "score lang_pred row language")
     found = language_id.predict(docs, language_id.train(docs))
     assert found.columns.count("score") == 1
     got = sorted((row.doc_id, row.lang_pred) for row in found.collect())

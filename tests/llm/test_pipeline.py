@@ -18,7 +18,8 @@ def test_every_stage_takes_effect(spark):
 def test_stages_on_odd_rows(spark):
     folder = f"{data_root()}/sf0.001"
     rows = [(1, None), (2, ""), (3, "12"), (4, prose(1, 50), "en", "a"), (4, prose(1, 50), "en", "a"), (None, prose(2, 50), "en", None), (6, prose(3, 50), None, "b")]
-    docs = documents(spark, rows, "score size hash")
+    docs = documents(spark, rows, "score size hash row row_key data copy copies component_id")
+    columns = docs.columns
     left = [4, 4, None, 6]
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
@@ -27,5 +28,6 @@ def test_stages_on_odd_rows(spark):
             left = [4, None, 6]
         if name != "source mix" and name != "sharding":
             assert sorted(ids, key=str) == sorted(left, key=str), name
-        assert docs.where("score <> 'own'").count() == 0
+        assert docs.columns[: len(columns)] == columns
+        assert docs.where("concat_ws(' ', score, row, row_key, data, copy, copies) <> 'own own own own own own'").count() == 0
     assert corpus_pipeline.in_shards(spark, docs.limit(0), folder).count() == 0
