@@ -41,7 +41,8 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     """
     if not is_committed(spark, path):
         plan = build()
-        staged = f"{path}.staging-{uuid.uuid4().hex}"
+        parent, _, name = path.rpartition("/")
+        staged = f"{parent}/_{name}-{uuid.uuid4().hex}"
         out = _by_month(plan, date) if date else plan
         out.write.mode("errorifexists").parquet(staged)
         if not publish(spark, staged, path):

@@ -28,7 +28,7 @@ def file_system(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Changes whenever files at ``path`` are added, removed or replaced: their number, bytes and newest time."""
+    """Changes when files at ``path`` are added, removed or replaced: their number and bytes, and the folder's time."""
     fs, hpath, _ = file_system(spark, path)
     summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
     return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
@@ -44,14 +44,21 @@ def publish(spark: SparkSession, staged: str, target: str) -> bool:
     """Move the folder ``staged`` to ``target`` unless ``target`` already exists.
 
     Returns whether it moved. A directory rename is atomic on HDFS and local
-    file systems, so readers see either no table or a complete one.
+    file systems, so readers see either no table or a complete one. If another job
+    publishes ``target`` meanwhile, the rename puts ``staged`` into that folder, where
+    readers skip it if its name starts with an underscore; it is deleted there.
     """
     fs, hstaged, jvm = file_system(spark, staged)
     htarget = jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(htarget):
         return False
     fs.mkdirs(htarget.getParent())
-    return bool(fs.rename(hstaged, htarget))
+    moved = fs.rename(hstaged, htarget)
+    inside = jvm.org.apache.hadoop.fs.Path(htarget, hstaged.getName())
+    if fs.exists(inside):
+        fs.delete(inside, True)
+        return False
+    return bool(moved)
 
 
 def discard(spark: SparkSession, staged: str) -> None:
