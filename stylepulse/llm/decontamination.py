@@ -3,7 +3,9 @@
 A seed is a fixed mask over a run of words: only some positions count, so a run still matches
 if words at the others were replaced. Hashes of the masked runs of benchmark items and
 documents are joined. Each hit puts an item against a document at one offset; there the
-words are compared one by one, and the document holds the item if most of them agree.
+words are compared one by one. A word put in or left out moves the rest of an item to another
+offset, so words that agree in places where most do are added up over neighbouring offsets.
+The document holds the item if most of its words agree, or as many as make a long quotation.
 
 Null and empty texts match nothing, nor do items shorter than a seed. Words are compared in
 lower case without punctuation. Equal benchmark texts count once, under their smallest id.
@@ -12,7 +14,7 @@ Repeated document rows are found together. Only built-in functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stylepulse.llm.corpus import checkpointed, read, row_key
 
@@ -28,52 +30,67 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda word: word != "")
 
 
-def _masked(hashes: Column, number: int) -> Column:
-    """Hash and start of every run of words under one mask."""
-    def run(start: Column) -> Column:
-        chosen = [F.get(hashes, start + place) for place in SEEDS[number]]
-        return F.struct(F.xxhash64(F.lit(number), *chosen).alias("hash"), start.alias("start"))
+def _seeded(texts: DataFrame, key: str) -> DataFrame:
+    """``hash`` and ``start`` of every run of the word ``hashes`` under every mask; none for a text shorter than a seed."""
+    starts = F.when(F.size("hashes") >= SPAN, F.sequence(F.lit(0), F.size("hashes") - SPAN))
+    masked = (F.xxhash64(F.lit(number), *(F.get("hashes", F.col("start") + place) for place in mask)) for number, mask in enumerate(SEEDS))
+    return texts.select(key, "hashes", F.explode(starts).alias("start")).select(key, "start", F.explode(F.array(*masked)).alias("hash"))
 
-    return F.transform(F.sequence(F.lit(0), F.size(hashes) - SPAN), run)
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def _seeded(hashes: Column) -> Column:
-    """The masked runs under all seeds; none for a text shorter than a seed."""
-    return F.when(F.size(hashes) >= SPAN, F.concat(*(_masked(hashes, number) for number in range(len(SEEDS)))))
 
+def _held(agree: Column) -> Column:
+    """Places of the agreeing words around which, as far as a seed reaches, more than half agree."""
+    side = SPAN // 2
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+    def dense(at: Column) -> Column:
+        around = F.slice(agree, F.greatest(at - side, F.lit(0)) + 1, F.least(at, F.lit(side)) + side + 1)
+        return F.get(agree, at) & (2 * F.size(F.filter(around, lambda same: same)) > F.size(around))
 
+    return F.filter(F.sequence(F.lit(0), F.size(agree) - 1), dense)
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, *, least_share: float = 0.6, least_words: int = 10) -> DataFrame:
+
+def overlaps(docs: DataFrame, benchmark: DataFrame, *, least_share: float = 0.6, least_words: int = 10, long_quote: int = 13) -> DataFrame:
     """Each document (doc_id, text) that holds a benchmark item (item_id, text), with the best overlap.
 
-    ``matched`` words agree at one offset, at least ``least_words`` and ``least_share`` of the
-    item's ``n_words``. Two seeds of six words must not both be broken by replaced ones.
+    ``matched`` words of the item's ``n_words`` agree in one place of the document: at least
+    ``least_words``, and either ``least_share`` of the item or ``long_quote`` words.
     """
     items = checkpointed(
         benchmark.groupBy(tokens(F.col("text")).alias("item_words")).agg(F.min("item_id").alias("item_id"))
         .where(F.size("item_words") >= SPAN).withColumn("item", F.xxhash64("item_words"))
     )
-    seeds = checkpointed(items.select("item", F.explode(_seeded(_hashes(F.col("item_words")))).alias("seed")).select("item", F.col("seed.hash").alias("hash"), F.col("seed.start").alias("item_start")))
+    seeds = checkpointed(_seeded(items.select("item", _hashes(F.col("item_words")).alias("hashes")), "item").withColumnRenamed("start", "item_start"))
     if seeds.count() <= MOST_BROADCAST:
         seeds = F.broadcast(seeds)
     keyed = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("row"))
-    probes = keyed.select("row", _hashes(tokens(F.col("text"))).alias("hashes")).select("row", F.explode(_seeded(F.col("hashes"))).alias("seed"))
-    hits = (
-        probes.select("row", F.col("seed.hash").alias("hash"), F.col("seed.start").alias("start")).join(seeds, "hash")
-        .select("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).distinct()
-    )
-    there = F.slice(F.col("words"), F.greatest(F.col("offset"), F.lit(0)) + 1, F.size("item_words") + F.least(F.col("offset"), F.lit(0)))
-    here = F.slice(F.col("item_words"), 1 - F.least(F.col("offset"), F.lit(0)), F.size("item_words"))
-    matched = F.size(F.filter(F.zip_with(here, there, lambda a, b: a.eqNullSafe(b)), lambda same: same))
+    probes = _seeded(keyed.select("row", _hashes(tokens(F.col("text"))).alias("hashes")), "row")
+    hits = probes.join(seeds, "hash").select("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).distinct()
+    first = F.greatest(-F.col("offset"), F.lit(0))
+    there = F.slice(F.col("words"), F.greatest(F.col("offset"), F.lit(0)) + 1, F.size("item_words") - first)
+    here = F.slice(F.col("item_words"), first + 1, F.size("item_words"))
     compared = (
         keyed.join(checkpointed(hits), "row").join(items, "item").withColumn("words", tokens(F.col("text")))
-        .select("doc_id", "item_id", matched.alias("matched"), F.size("item_words").alias("n_words"))
-        .where((F.col("matched") >= least_words) & (F.col("matched") >= least_share * F.col("n_words")))
+        .select("doc_id", "row", "item_id", "offset", first.alias("first"), F.size("item_words").alias("n_words"), F.zip_with(here, there, lambda a, b: a.eqNullSafe(b)).alias("agree"))
+        .select(
+            "doc_id", "row", "item_id", "offset", "n_words", F.size(F.filter("agree", lambda same: same)).alias("aligned"),
+            F.transform(_held(F.col("agree")), lambda at: at + F.col("first")).alias("held"),
+        )
+    )
+    in_order = Window.partitionBy("row", "item_id").orderBy("offset")
+    apart = F.coalesce(F.col("offset") - F.lag("offset").over(in_order) > F.col("n_words"), F.lit(False))
+    places = (
+        compared.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(in_order))
+        .groupBy("doc_id", "row", "item_id", "place").agg(
+            F.max("n_words").alias("n_words"), F.max("aligned").alias("aligned"), F.size(F.array_distinct(F.flatten(F.collect_set("held")))).alias("held"),
+        )
     )
-    return compared.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("n_words").alias("n_words"))
+    whole = lambda matched: (matched >= least_words) & (matched >= least_share * F.col("n_words"))
+    matched = F.when(whole(F.col("aligned")), F.greatest("aligned", "held")).otherwise(F.col("held"))
+    found = places.withColumn("matched", matched).where(whole(F.col("matched")) | (F.col("matched") >= long_quote))
+    return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("n_words").alias("n_words"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

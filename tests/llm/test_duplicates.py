@@ -80,3 +80,15 @@ def test_a_large_benchmark_is_joined_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_BROADCAST", 0)
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     assert decontamination.overlaps(documents(spark, [(1, prose(1, 30)), (2, prose(3, 30))]), benchmark).count() == 1
+
+
+def test_interrupted_and_partly_quoted_benchmark_items_are_found(spark):
+    benchmark = spark.createDataFrame([(1, prose(1, 37)), (2, prose(2, 70))], "item_id long, text string")
+    short, long = prose(1, 37).split(), prose(2, 70).split()
+    rows = [
+        (1, " ".join([prose(3, 40), *short[:18], "inserted", *short[18:], prose(4, 40)])), (2, " ".join(short[:18] + short[19:])),
+        (3, " ".join([prose(5, 40), *long[20:55], prose(6, 40)])), (4, " ".join([prose(7, 40), *long[20:29], prose(8, 40)])),
+        (5, " ".join([*short[:9], prose(9, 200), *short[9:18]])),
+    ]
+    found = decontamination.overlaps(documents(spark, rows), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.matched) for row in found) == [(1, 1, 37), (2, 1, 36), (3, 2, 35)]
