@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stylepulse.llm.corpus import checkpointed, read, row_key
 
-#: Positions of a run that count. Each mask leaves out others, so no single replaced word hides a match.
-SEEDS = [(0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8)]
+#: Positions of a run that count. If words are replaced at a regular distance, or in any pattern that
+#: comes again after at most seven words and leaves 60 % of them, some mask has only words that are left.
+SEEDS = [
+    (0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8), (0, 1, 3, 4, 6, 7), (0, 1, 2, 4, 5, 6),
+    (0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 8), (0, 1, 2, 4, 6, 8),
+]
 SPAN = 9
 #: Windows of a benchmark that are sent to every task; those of a larger one are shuffled.
 MOST_BROADCAST = 1_000_000

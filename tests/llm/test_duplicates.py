@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -92,3 +93,10 @@ def test_interrupted_and_partly_quoted_benchmark_items_are_found(spark):
     ]
     found = decontamination.overlaps(documents(spark, rows), benchmark).collect()
     assert sorted((row.doc_id, row.item_id, row.matched) for row in found) == [(1, 1, 37), (2, 1, 36), (3, 2, 35)]
+
+
+@pytest.mark.parametrize("pattern", ["110", "1110", "11100", "11010", "111010", "1111100"])
+def test_benchmark_items_with_regularly_replaced_words_are_found(spark, pattern):
+    benchmark = spark.createDataFrame([(1, prose(1, 60))], "item_id long, text string")
+    kept = [word if pattern[place % len(pattern)] == "1" else f"other{place}" for place, word in enumerate(prose(1, 60).split())]
+    assert decontamination.overlaps(documents(spark, [(1, " ".join(kept))]), benchmark).count() == 1
