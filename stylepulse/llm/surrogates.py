@@ -30,7 +30,7 @@ _NAME = r"\p{Lu}[\p{L}'-]{1,40}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "name": rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
-    "key": r"(?<![\p{L}\p{N}_])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36})(?![\p{L}\p{N}_])",
+    "key": r"(?<![\p{L}\p{N}_])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36})(?![\p{L}\p{N}_])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -38,7 +38,7 @@ PATTERNS = {
     "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
-_HINT = rf"[0-9@]|[a-f]{{32}}|gh[a-z]_|{'|'.join(MALE_TITLES + FEMALE_TITLES)}"
+_HINT = rf"[0-9@]|[a-f]{{32}}|[A-F]{{32}}|gh[a-z]_|{'|'.join(MALE_TITLES + FEMALE_TITLES)}"
 
 #: Names to draw from, by role and script.
 NAMES = {

@@ -33,6 +33,12 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert re.fullmatch(r"Госпожа \p{1}[а-я]+".replace(r"\p{1}", "[А-Я]"), new[7]) and new[7] != texts[7]
 
 
+@pytest.mark.parametrize("token", ["9233A8EC" * 5, "C0FFEE12" * 5, "ABCDEFAB" * 4])
+def test_upper_case_access_keys_are_replaced(spark, token):
+    row = surrogates.replace_personal_data(documents(spark, [(1, f'TOKEN = "{token}"')]), "a key").first()
+    assert row.n_replaced == 1 and token not in row.text and re.fullmatch(rf'TOKEN = "[0-9A-F]{{{len(token)}}}"', row.text)
+
+
 def test_more_names_than_the_pool_holds_stay_distinct(spark):
     found = surrogates.dictionary(spark.createDataFrame([("family latin", f"name{n}") for n in range(200)], "type string, identity string"), "key")
     assert found.count() == found.select("surrogate").distinct().count() == 200
