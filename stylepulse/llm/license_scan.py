@@ -95,8 +95,8 @@ class Rule:
 
 
 def _rule(label: str, expression: str, score: float, priority: int) -> Rule:
-    """A rule with its keywords: the words that every match has, those outside of groups."""
-    fixed = expression
+    """A rule with its keywords: the words that every match has, those outside of groups and sets of characters."""
+    fixed = re.sub(r"\[[^]]*\]|\{[^}]*\}", " ", expression)
     while "(" in fixed:
         fixed = re.sub(r"\([^()]*\)\??", " ", fixed)
     keywords = tuple(sorted((word.encode() for word in re.findall(r"[a-z0-9]+\b(?!\?)", fixed)), key=len, reverse=True))

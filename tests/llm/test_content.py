@@ -65,6 +65,23 @@ def test_license_detections_within_others_are_left_out():
     assert len(license_scan.detections(b" ".join([b"licensed under the mit license"] * 20_000))) == 20_000
 
 
+def _example(expression: str, optional: bool) -> bytes:
+    """A text that the expression of a license rule matches, with or without its optional parts."""
+    text = re.sub(r"\[(?:.-.)*(.)[^]]*\](?:\{(\d)\})?", lambda found: ("5" if "-" in found[0] else found[1]) * int(found[2] or 1), expression)
+    while "(" in text:
+        text = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda found: found[1] if optional or not found[2] else "", text)
+    return re.sub(r"(.)\?", r"\1" if optional else "", text).encode()
+
+
+def test_license_rules_are_tried_on_their_own_examples():
+    for rule in license_scan.rules():
+        expression = rule.pattern.pattern.decode().removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])")
+        for example in (_example(expression, True), _example(expression, False)):
+            assert rule.pattern.search(example) and all(word in example for word in rule.keywords), (expression, example)
+    assert [rule.label for _, _, rule in license_scan.detections(b"copyright c 2015")] == ["copyright-notice"]
+    assert [rule.label for _, _, rule in license_scan.detections(b"epl 2 0")] == ["epl"]
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://WWW.Example.com/en/1?q=/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/1#top", "m.example.com", "/en/1", "example.com/en/", "block"),
