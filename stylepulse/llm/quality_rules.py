@@ -2,7 +2,8 @@
 
 The distribution of a document's characters over classes and that of its words over common
 ones are compared with the same distributions of all documents of its language, by the
-Jensen-Shannon distance. Texts too short to show a distribution are not judged by it.
+Jensen-Shannon distance. The fewer words a text has, the further chance takes it from the usual
+shares of common words, so the limit there falls with the root of its length.
 
 Null texts count as empty. Documents without a language are compared with all that have none.
 Repeated rows are judged each by itself. Only built-in functions are used.
@@ -79,11 +80,14 @@ def divergence(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0)))
 
 
-def judge(docs: DataFrame, *, least_chars: int = 200, least_words: int = 200, most_class: float = 0.25, most_common: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, *, least_chars: int = 200, most_class: float = 0.25, most_common: float = 0.15, by_chance: float = 1.5) -> DataFrame:
     """The counts of ``docs`` with both distances, ``base_failed`` and ``kept``.
 
-    A distance is null if the document has fewer than ``least_chars`` characters or
-    ``least_words`` words; documents with a distance above the limits are not kept.
+    Documents with a distance above the limits are not kept. The class distance is null below
+    ``least_chars`` characters. The limit of the common-word distance is ``most_common`` and
+    ``by_chance`` over the root of the number of words. Documents without a language are compared
+    with a mixture of languages, from which good ones differ too: they have a fixed limit, and
+    no such distance below 200 words.
     """
     measured = checkpointed(measure(docs))
     sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i)).cast("long")) for i in range(size)))
@@ -93,10 +97,11 @@ def judge(docs: DataFrame, *, least_chars: int = 200, least_words: int = 200, mo
     ).select(F.col("lang").alias("of"), _with_rest(F.col("classes"), F.col("n_chars")).alias("usual_classes"), _with_rest(F.col("common"), F.col("n_words")).alias("usual_common"))
     compared = measured.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "class_distance": F.when(F.col("n_chars") >= least_chars, divergence(_with_rest(F.col("classes"), F.col("n_chars")), F.col("usual_classes"))),
-        "common_distance": F.when(F.col("n_words") >= least_words, divergence(_with_rest(F.col("common"), F.col("n_words")), F.col("usual_common"))),
+        "common_distance": F.when(F.col("n_words") >= F.when(F.col("lang").isNull(), 200).otherwise(10), divergence(_with_rest(F.col("common"), F.col("n_words")), F.col("usual_common"))),
     })
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    usual = (F.coalesce("class_distance", F.lit(0.0)) <= most_class) & (F.coalesce("common_distance", F.lit(0.0)) <= most_common)
+    most = F.when(F.col("lang").isNull(), 0.3).otherwise(most_common + by_chance / F.sqrt("n_words"))
+    usual = (F.coalesce("class_distance", F.lit(0.0)) <= most_class) & (F.col("common_distance").isNull() | (F.col("common_distance") <= most))
     return compared.withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & usual).alias("kept"), "class_distance", "common_distance",

@@ -108,6 +108,12 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_texts_without_common_words_are_not_kept(spark):
+    usual = [(n, " ".join(f"the {word} of" for word in prose(n, 40).split()), "en") for n in range(20)]
+    found = {row.doc_id: row.kept for row in quality_rules.judge(documents(spark, [*usual, (50, prose(50, 100), "en"), (51, prose(51, 100), None)])).collect()}
+    assert all(found[n] for n in range(20)) and not found[50] and found[51]
+
+
 def test_divergence_of_distributions(spark):
     row = spark.range(1).select(*(
         quality_rules.divergence(F.array(*map(F.lit, left)), F.array(*map(F.lit, right))) for left, right in [([1.0, 0.0], [0.0, 1.0]), ([0.3, 0.7], [0.3, 0.7])]
