@@ -25,8 +25,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
-    judged = language_id.predict(docs.select(F.struct("*").alias("data"), "text"), language_id.train_on_documents(docs))
+    """Documents whose language can be told; those without text or letters go.
+
+    If no language can be learned because no document is labelled, all with letters stay.
+    """
+    model = language_id.train_on_documents(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict(docs.select(F.struct("*").alias("data"), "text"), model)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("data.*")
 
 

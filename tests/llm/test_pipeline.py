@@ -31,3 +31,8 @@ def test_stages_on_odd_rows(spark):
         assert docs.columns[: len(columns)] == columns
         assert docs.where("concat_ws(' ', score, row, row_key, data, copy, copies) <> 'own own own own own own'").count() == 0
     assert corpus_pipeline.in_shards(spark, docs.limit(0), folder).count() == 0
+
+
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = documents(spark, [(1, prose(1, 50)), (2, "12 34"), (3, None), (4, prose(4, 50))])
+    assert sorted(row.doc_id for row in corpus_pipeline.in_known_language(spark, docs, "").collect()) == [1, 4]
