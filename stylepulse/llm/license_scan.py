@@ -26,19 +26,20 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: License label: its names as regular expressions over lower-case words, most specific first.
 NAMES = {
-    "apache-2.0": ["apache license version 2( 0)?", "apache (license )?2 0", "apache 2"],
-    "apache-1.1": ["apache software license version 1 1", "apache license 1 1"],
+    "apache-2.0": ["apache license version 2( 0)?", "apache (license )?2 0", "apache 2", "apache (license )?v ?2( 0)?"],
+    "apache-1.1": ["apache software license version 1 1", "apache (license )?1 1"],
     "mit": ["mit license", "expat license", "mit x11 license", "x11 license"],
     "mit-0": ["mit no attribution( license)?", "mit 0"],
-    "gpl-2.0": ["gnu general public license( as published by the free software foundation)?( either)? version 2( 0)?", "gpl ?v ?2( 0)?", "gplv2"],
-    "gpl-3.0": ["gnu general public license( as published by the free software foundation)?( either)? version 3( 0)?", "gpl ?v ?3( 0)?", "gplv3"],
+    "gpl-2.0": ["gnu general public license( as published by the free software foundation)?( either)? version 2( 0)?", "gpl ?v ?2( 0)?", "gplv2", "gpl (version )?2( 0)?"],
+    "gpl-3.0": ["gnu general public license( as published by the free software foundation)?( either)? version 3( 0)?", "gpl ?v ?3( 0)?", "gplv3", "gpl (version )?3( 0)?"],
     "gpl": ["gnu general public license", "gnu gpl"],
-    "lgpl-2.1": ["gnu (lesser|library) general public license version 2 1", "lgpl ?v?2 1"],
-    "lgpl-3.0": ["gnu lesser general public license version 3( 0)?", "lgpl ?v?3( 0)?"],
+    "lgpl-2.0": ["gnu (lesser|library) general public license version 2( 0)?", "lgpl ?v?2( 0)?", "lgpl version 2( 0)?"],
+    "lgpl-2.1": ["gnu (lesser|library) general public license version 2 1", "lgpl ?v?2 1", "lgpl version 2 1"],
+    "lgpl-3.0": ["gnu lesser general public license version 3( 0)?", "lgpl ?v?3( 0)?", "lgpl version 3( 0)?"],
     "lgpl": ["gnu (lesser|library) general public license", "gnu lgpl"],
-    "agpl-3.0": ["gnu affero general public license( version 3( 0)?)?", "agpl ?v?3( 0)?"],
-    "bsd-2-clause": ["bsd 2 clause( license)?", "(simplified|freebsd) bsd license"],
-    "bsd-3-clause": ["bsd 3 clause( license)?", "(new|revised|modified) bsd license"],
+    "agpl-3.0": ["gnu affero general public license( version 3( 0)?)?", "agpl ?v?3( 0)?", "agpl version 3( 0)?"],
+    "bsd-2-clause": ["bsd 2 clause( license)?", "2 clause bsd( license)?", "(simplified|freebsd) bsd license"],
+    "bsd-3-clause": ["bsd 3 clause( license)?", "3 clause bsd( license)?", "(new|revised|modified) bsd license"],
     "bsd": ["bsd license", "bsd style license"],
     "mpl-2.0": ["mozilla public license( version| v)? 2 0", "mpl 2 0"],
     "mpl-1.1": ["mozilla public license( version| v)? 1 1", "mpl 1 1"],
@@ -47,7 +48,7 @@ NAMES = {
     "isc": ["isc license"],
     "zlib": ["zlib license", "zlib libpng license"],
     "unlicense": ["unlicense", "unlicense org"],
-    "artistic": ["artistic license( 2 0)?"],
+    "artistic": ["artistic license( 2 0)?", "artistic [12] 0"],
     "boost": ["boost software license( version 1 0)?", "bsl 1 0"],
     "cc0": ["creative commons zero", "cc0( 1 0)?( universal)?"],
     "cc-by": ["creative commons attribution( [1234] [05])?( international)?( license)?", "cc by( [1234] [05])?"],
@@ -56,7 +57,7 @@ NAMES = {
     "cc-by-nc": ["creative commons attribution non ?commercial( [1234] [05])?", "cc by nc( [1234] [05])?"],
     "cc-by-nc-sa": ["creative commons attribution non ?commercial share ?alike( [1234] [05])?", "cc by nc sa( [1234] [05])?"],
     "cc-by-nc-nd": ["creative commons attribution non ?commercial no ?deriv(ative)?s( [1234] [05])?", "cc by nc nd( [1234] [05])?"],
-    "ofl": ["sil open font license( version)?( 1 1)?", "open font license"],
+    "ofl": ["sil open font license( version)?( 1 1)?", "open font license", "ofl( 1 1)?"],
     "gfdl": ["gnu free documentation license( version 1 [123])?", "gfdl"],
     "wtfpl": ["do what the fuck you want to public license", "wtfpl"],
     "proprietary": ["proprietary license", "commercial license", "end user license agreement"],
@@ -71,6 +72,14 @@ FORMS = [
     (r"license {name}", 0.7, 3),
     (r"{name}", 0.5, 1),
 ]
+#: Short names that are also words or names of other things, so they count only where a license is named.
+SHORT_NAMES = {"mit": "mit", "isc": "isc", "zlib": "zlib"}
+SHORT_FORMS = [
+    *(form for form in FORMS if form[0] not in ("(see|read) the {name}", "{name}")),
+    (r"{name} licensed", 0.7, 3),
+    (r"^{name}$", 0.5, 1),
+    (r"spdx license identifier( [a-z0-9]+){1,8}? (or|and) {name}", 1.0, 0),
+]
 #: Other signs of a license or of reserved rights.
 NOTICES = {
     "permissive-notice": "permission is hereby granted free of charge",
@@ -110,6 +119,7 @@ def rules() -> list[Rule]:
         _rule(label, form.replace("{name}", name), score, priority)
         for label, names in NAMES.items() for name in names for form, score, priority in FORMS
     ]
+    found += [_rule(label, form.replace("{name}", name), score, priority) for label, name in SHORT_NAMES.items() for form, score, priority in SHORT_FORMS]
     found += [_rule(label, expression, 0.4, 2) for label, expression in NOTICES.items()]
     return sorted(found, key=lambda rule: -rule.priority)
 

@@ -67,6 +67,7 @@ def test_license_detections_within_others_are_left_out():
 
 def _example(expression: str, optional: bool) -> bytes:
     """A text that the expression of a license rule matches, with or without its optional parts."""
+    expression = expression.replace("( [a-z0-9]+){1,8}?", " word")
     text = re.sub(r"\[(?:.-.)*(.)[^]]*\](?:\{(\d)\})?", lambda found: ("5" if "-" in found[0] else found[1]) * int(found[2] or 1), expression)
     while "(" in text:
         text = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda found: found[1] if optional or not found[2] else "", text)
@@ -76,12 +77,32 @@ def _example(expression: str, optional: bool) -> bytes:
 def test_license_rules_are_tried_on_their_own_examples():
     for rule in license_scan.rules():
         expression = rule.pattern.pattern.decode().removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])")
-        for example in (_example(expression, True), _example(expression, False)):
+        for example in (_example(expression.strip("^$"), True), _example(expression.strip("^$"), False)):
             assert rule.pattern.search(example) and all(word in example for word in rule.keywords), (expression, example)
     assert [rule.label for _, _, rule in license_scan.detections(b"copyright c 2015")] == ["copyright-notice"]
     assert [rule.label for _, _, rule in license_scan.detections(b"epl 2 0")] == ["epl"]
 
 
+@pytest.mark.parametrize("identifier, label", [
+    ("Apache-2.0", "apache-2.0"), ("Apache-1.1", "apache-1.1"), ("MIT", "mit"), ("MIT-0", "mit-0"), ("GPL-2.0", "gpl-2.0"), ("GPL-2.0-only", "gpl-2.0"),
+    ("GPL-3.0-or-later", "gpl-3.0"), ("GPL version 2", "gpl-2.0"), ("GPLv3", "gpl-3.0"), ("LGPL-2.0", "lgpl-2.0"), ("LGPL-2.1", "lgpl-2.1"), ("LGPL-3.0", "lgpl-3.0"),
+    ("AGPL-3.0", "agpl-3.0"), ("BSD-2-Clause", "bsd-2-clause"), ("BSD-3-Clause", "bsd-3-clause"), ("MPL-2.0", "mpl-2.0"), ("MPL-1.1", "mpl-1.1"),
+    ("EPL-1.0", "epl"), ("EPL-2.0", "epl"), ("CDDL-1.0", "cddl"), ("ISC", "isc"), ("Zlib", "zlib"), ("Unlicense", "unlicense"), ("Artistic-2.0", "artistic"),
+    ("BSL-1.0", "boost"), ("CC0-1.0", "cc0"), ("CC-BY-4.0", "cc-by"), ("CC-BY-SA-4.0", "cc-by-sa"), ("CC-BY-ND-4.0", "cc-by-nd"), ("CC-BY-NC-4.0", "cc-by-nc"),
+    ("CC-BY-NC-SA-4.0", "cc-by-nc-sa"), ("CC-BY-NC-ND-4.0", "cc-by-nc-nd"), ("OFL-1.1", "ofl"), ("GFDL-1.3", "gfdl"), ("WTFPL", "wtfpl"),
+])
+def test_license_identifiers(identifier, label):
+    words = " ".join(re.findall("[a-z0-9]+", identifier.lower()))
+    for text in (words, f"spdx license identifier {words}", f"some words license {words} and more"):
+        assert {rule.label for _, _, rule in license_scan.detections(text.encode())} == {label}, text
+
+
+def test_short_license_names_need_a_license_beside_them():
+    labels = lambda text: {rule.label for _, _, rule in license_scan.detections(text)}
+    assert labels(b"er kommt mit zlib compression") == set()
+    assert labels(b"spdx license identifier apache 2 0 or mit") == {"apache-2.0", "mit"}
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://WWW.Example.com/en/1?q=/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/1#top", "m.example.com", "/en/1", "example.com/en/", "block"),
