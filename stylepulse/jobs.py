@@ -12,6 +12,7 @@ The as-of day and thresholds come from ``Params``; the module-level
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,6 @@ from stylepulse.sources.exports import (
     read_exports,
     table_path,
 )
-from stylepulse.sources.snapshots import fingerprint
 from stylepulse.sources.tables import write_day_partition, write_partitions
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
@@ -57,38 +57,25 @@ PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
 # Conformed inputs -----------------------------------------------------------------
 #
-# Each state of an export is conformed once into a typed table below the shared
-# folder; every job reads that table until the export changes.
+# Each file of an export is conformed once into a typed table below the shared
+# folder; every job reads that table, and first brings it up to date.
 
 
-def _conformed_dir(spark: SparkSession, source_dir: str, export: str) -> str:
-    return dataset_dir(spark, source_dir, "conformed", export, fingerprint(spark, table_path(source_dir, export)))
+def _conformed(spark: SparkSession, source_dir: str, export: str, conform: Callable[..., DataFrame], date: str | None = None) -> DataFrame:
+    root = dataset_dir(spark, source_dir, "conformed", export)
+    return conformed.current(spark, root, table_path(source_dir, export), conform, date)
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conformed.materialize(
-        spark,
-        _conformed_dir(spark, source_dir, ORDER_EXPORT),
-        lambda: conform_ops.conform_orders(read_export(spark, source_dir, ORDER_EXPORT)),
-        date="order_date",
-    )
+    return _conformed(spark, source_dir, ORDER_EXPORT, conform_ops.conform_orders, "order_date")
 
 
 def _returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conformed.materialize(
-        spark,
-        _conformed_dir(spark, source_dir, RETURN_EXPORT),
-        lambda: conform_ops.conform_returns(read_export(spark, source_dir, RETURN_EXPORT)),
-        date="return_date",
-    )
+    return _conformed(spark, source_dir, RETURN_EXPORT, conform_ops.conform_returns, "return_date")
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conformed.materialize(
-        spark,
-        _conformed_dir(spark, source_dir, CATALOG_EXPORT),
-        lambda: conform_ops.conform_catalog(read_export(spark, source_dir, CATALOG_EXPORT)),
-    )
+    return _conformed(spark, source_dir, CATALOG_EXPORT, conform_ops.conform_catalog)
 
 
 def _base(spark: SparkSession, source_dir: str, params: Params = PARAMS, use_live_date: bool = False) -> DataFrame:

@@ -54,8 +54,8 @@ def size_label(raw: Column) -> Column:
     return F.upper(utrim(raw))
 
 
-def conform_orders(orders: DataFrame, day_first: bool = False) -> DataFrame:
-    """Typed sales facts, one unit per export row (see ``SALES_COLUMNS``)."""
+def conform_orders(orders: DataFrame, day_first: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales facts, one unit per export row; the columns ``keep`` are copied."""
     typed = orders.select(
         F.col("order_line_id").cast("bigint").alias("order_line_id"),
         "created_on",
@@ -64,6 +64,7 @@ def conform_orders(orders: DataFrame, day_first: bool = False) -> DataFrame:
         "brand",
         "final_amount",
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *keep,
     )
     typed = with_style_key(with_parsed_date(typed, "created_on", "order_ts", day_first), "style_id", "style_key")
     return typed.withColumn("order_date", F.to_date("order_ts")).select(
@@ -78,11 +79,12 @@ def conform_orders(orders: DataFrame, day_first: bool = False) -> DataFrame:
         F.lit(1).cast("bigint").alias("net_units"),
         sales_amount(F.col("final_amount")).alias("net_gmv"),
         "ingested_at",
+        *keep,
     )
 
 
-def conform_returns(returns: DataFrame, day_first: bool = False) -> DataFrame:
-    """Typed return facts with quantity and type defaults (see ``RETURNS_COLUMNS``)."""
+def conform_returns(returns: DataFrame, day_first: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed return facts with quantity and type defaults; the columns ``keep`` are copied."""
     typed = returns.select(
         F.col("return_line_id").cast("bigint").alias("return_line_id"),
         F.col("order_line_id").cast("bigint").alias("order_line_id"),
@@ -93,6 +95,7 @@ def conform_returns(returns: DataFrame, day_first: bool = False) -> DataFrame:
         F.col("return_reason").alias("reason"),
         "brand",
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *keep,
     )
     typed = with_style_key(with_parsed_date(typed, "return_registered_on", "return_ts", day_first), "style_id", "style_key")
     return typed.withColumn("return_date", F.to_date("return_ts")).select(
@@ -109,11 +112,12 @@ def conform_returns(returns: DataFrame, day_first: bool = False) -> DataFrame:
         "reason",
         "brand",
         "ingested_at",
+        *keep,
     )
 
 
-def conform_catalog(catalog: DataFrame, day_first: bool = False) -> DataFrame:
-    """Typed listings; rows without a style id are dropped (see ``CATALOG_COLUMNS``)."""
+def conform_catalog(catalog: DataFrame, day_first: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed listings; rows without a style id are dropped, and the columns ``keep`` are copied."""
     typed = catalog.where(F.col("style_id").isNotNull())
     typed = with_style_key(with_parsed_date(typed, "first_updated", "live_ts", day_first), "style_id", "style_key")
     return typed.select(
@@ -125,4 +129,5 @@ def conform_catalog(catalog: DataFrame, day_first: bool = False) -> DataFrame:
         "live_ts",
         F.to_date("live_ts").alias("live_date"),
         plain_number(F.col("mrp"), "decimal(18,4)").alias("mrp"),
+        *keep,
     )

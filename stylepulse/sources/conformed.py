@@ -1,50 +1,130 @@
-"""Conformed tables: each export parsed once per snapshot, then read typed.
-
-Text parsing (dates, keys, amounts) is the costliest step of every report,
-and its result depends only on the export snapshot. ``materialize`` writes a
-conformed table once to the shared folder and every later job of the same
-application reads it back: typed columns, no parsing, and real columns for
-Parquet to filter on. Each file holds the rows of one month, or of a few
-small ones, sorted by date: the statistics of files and row groups let a scan
-for a date window skip the rest.
-
-A table is written to a staging folder of its own and then renamed into
-place, so a reader sees either no table or a complete one, and two jobs
-materializing the same table at once both end up reading the same copy (the
-slower one discards its own staging folder).
+"""Conformed tables: each export file parsed once, then read typed.
+
+Text parsing (dates, keys, amounts) is the costliest step of every report, and its result
+depends only on the file. ``current`` keeps a typed table in step with an export: it parses
+files that are new or have changed since the last run, leaves out the rows of files that are
+gone or replaced, and reads the rest as it is. If nothing has changed it only lists files.
+
+Rows lie in ``rows/batch=<run>/part=<file>``: one batch per run that found changes, one part per
+export file. Within a batch they are sorted by month, so that the statistics of files and row
+groups let a scan for a date window skip the rest. A manifest names the export's files with
+their size and time, and the parts no longer in use. It is published after its batch is
+complete, so readers see the table before or after a run, and a run that stops halfway leaves
+nothing behind but an unused folder. ``unused_folders`` lists those for their owner to delete.
+
+The driver holds one manifest entry per export file, as Spark does for any table it reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import hashlib
+import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from stylepulse.sources import manifests
+from stylepulse.sources.exports import with_scan_parallelism
+from stylepulse.sources.snapshots import file_system
+
+BATCH, PART = "batch", "part"
+#: What precedes the first folder of a file's address; Spark and Hadoop write it differently.
+_SCHEME = r"^[^:/]+:/+"
+
+
+def export_files(spark: SparkSession, export: str) -> dict[str, tuple[str, str]]:
+    """Address to path and state (bytes and time) of every data file at ``export``."""
+    fs, location, _ = file_system(spark, export)
+    found: dict[str, tuple[str, str]] = {}
+    listed = fs.listFiles(location, True)
+    while listed.hasNext():
+        status = listed.next()
+        path = status.getPath()
+        if path.getName()[0] not in "._":
+            found[re.sub(_SCHEME, "", path.toUri().toString())] = path.toString(), f"{status.getLen()}-{status.getModificationTime()}"
+    return found
 
-from stylepulse.sources.snapshots import discard, is_committed, publish
 
+def _part_of(batch: str, address: str) -> str:
+    return "f" + hashlib.md5(f"{batch}/{address}".encode()).hexdigest()
+
+
+def _part_column(batch: str) -> Column:
+    """``_part_of`` of the file that a row is read from."""
+    address = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    return F.concat(F.lit("f"), F.md5(F.concat(F.lit(f"{batch}/"), address)))
+
+
+def _parse(
+    spark: SparkSession, root: str, export: str, paths: list[str], batch: str,
+    conform: Callable[..., DataFrame], date: str | None,
+) -> StructType:
+    """Write the conformed rows of the export's files at ``paths`` as ``batch``; returns their schema."""
+    fs, location, _ = file_system(spark, export)
+    reader = spark.read.option("basePath", export) if fs.getFileStatus(location).isDirectory() else spark.read
+    literally = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths]
+    raw = with_scan_parallelism(reader.parquet(*(literally or [export])).withColumn(PART, _part_column(batch)))
+    rows = conform(raw, keep=(PART,))
+    if date:
+        # Spark divides large months and joins small ones.
+        by_month = rows.withColumn("__month", F.trunc(date, "month")).hint("rebalance", PART, "__month").drop("__month")
+        rows = by_month.sortWithinPartitions(PART, date)
+    rows.write.mode("errorifexists").partitionBy(PART).parquet(f"{root}/rows/{BATCH}={batch}")
+    return rows.drop(PART).schema
+
+
+def _table(spark: SparkSession, root: str, content: dict) -> DataFrame:
+    schema = StructType.fromJson(content["schema"])
+    batches = sorted({batch for _, batch in content["files"].values()})
+    if not batches:
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema, StructField(BATCH, StringType()), StructField(PART, StringType())])
+    reader = spark.read.schema(stored).option("basePath", f"{root}/rows")
+    rows = reader.parquet(*[f"{root}/rows/{BATCH}={batch}" for batch in batches])
+    unused = [part for part, batch in content["unused"].items() if batch in batches]
+    # A condition on folders: the scan never lists or reads the parts left out.
+    return (rows.where(~F.col(PART).isin(unused)) if unused else rows).select(*schema.names)
+
+
+def current(spark: SparkSession, root: str, export: str, conform: Callable[..., DataFrame], date: str | None = None) -> DataFrame:
+    """The conformed rows of all files now at ``export``, kept below ``root``.
+
+    ``conform(raw, keep=columns)`` gives the typed rows of raw ones and copies the columns named.
+    It is called for new and changed files alone.
+    """
+    number, content = manifests.latest(spark, f"{root}/manifest")
+    found = export_files(spark, export)
+    known = content["files"] if content else {}
+    changed = [address for address, (_, state) in found.items() if known.get(address, [None])[0] != state]
+    kept = {address: entry for address, entry in known.items() if address in found and entry[0] == found[address][1]}
+    if content and not changed and len(kept) == len(known):
+        return _table(spark, root, content)
 
-def _by_month(df: DataFrame, date: str) -> DataFrame:
-    """``df`` shuffled by month and sorted by ``date``; Spark divides large months and joins small ones."""
-    months = df.withColumn("__month", F.trunc(date, "month")).hint("rebalance", "__month").drop("__month")
-    return months.sortWithinPartitions(date)
+    batch = uuid.uuid4().hex
+    unused = dict(content["unused"]) if content else {}
+    unused |= {_part_of(entry[1], address): entry[1] for address, entry in known.items() if address not in kept}
+    schema = content["schema"] if content else None
+    if changed or not content:
+        schema = _parse(spark, root, export, [found[address][0] for address in changed], batch, conform, date).jsonValue()
+    files = kept | {address: [found[address][1], batch] for address in changed}
+    content = {"schema": schema, "files": files, "unused": unused}
+    if manifests.publish_next(spark, f"{root}/manifest", number + 1, content):
+        return _table(spark, root, content)
+    return current(spark, root, export, conform, date)
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], date: str | None = None) -> DataFrame:
-    """The table at ``path``, written from ``build()`` first if it is not there yet.
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders below ``root`` that hold rows of replaced or withdrawn files, or of runs that stopped.
 
-    ``build`` is only called when the table is missing, so reading an existing
-    table costs no planning of the conforming expressions; its schema comes
-    from the Parquet footers.
+    Their owner can delete them once no query or run that started before still needs them.
     """
-    if not is_committed(spark, path):
-        plan = build()
-        parent, _, name = path.rpartition("/")
-        staged = f"{parent}/_{name}-{uuid.uuid4().hex}"
-        out = _by_month(plan, date) if date else plan
-        out.write.mode("errorifexists").parquet(staged)
-        if not publish(spark, staged, path):
-            discard(spark, staged)
-    return spark.read.parquet(path)
+    content = manifests.latest(spark, f"{root}/manifest")[1] or {"files": {}, "unused": {}}
+    live = {batch for _, batch in content["files"].values()}
+    fs, rows, _ = file_system(spark, f"{root}/rows")
+    batches = [status.getPath().getName() for status in fs.listStatus(rows)] if fs.exists(rows) else []
+    whole = [name for name in batches if name.removeprefix(f"{BATCH}=") not in live]
+    parts = [f"{BATCH}={batch}/{PART}={part}" for part, batch in content["unused"].items() if batch in live]
+    return sorted(f"{root}/rows/{name}" for name in (*whole, *parts))

@@ -27,19 +27,6 @@ def file_system(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Changes when files at ``path`` are added, removed or replaced: their number and bytes, and the folder's time."""
-    fs, hpath, _ = file_system(spark, path)
-    summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
-    return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    fs, hpath, jvm = file_system(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS))
-
-
 def publish(spark: SparkSession, staged: str, target: str) -> bool:
     """Move the folder ``staged`` to ``target`` unless ``target`` already exists.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-import os
 import tempfile
 
 import pytest
@@ -15,7 +14,6 @@ from stylepulse.operators import conform, upsert
 from stylepulse.operators.ranking import rank_all
 from stylepulse.plans import refresh
 from stylepulse.runtime import dataset_dir
-from stylepulse.sources import conformed, snapshots
 from stylepulse.sources.exports import read_exports
 from stylepulse.sources.tables import write_day_partition
 from tests.compare import assert_same, spark_rows
@@ -136,31 +134,3 @@ def test_every_rank_is_given_once(spark):
     rows = spark.range(400_000, numPartitions=7).select(F.xxhash64("id").alias("value"), F.repeat(F.lit("x"), 20).alias("extra"))
     low, high, n = rank_all(rows, [F.col("value").desc()]).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
     assert (low, high, n) == (1, 400_000, 400_000)
-
-
-def test_two_jobs_that_publish_a_table_at_once_leave_one_copy(spark, monkeypatch):
-    path = _scratch() + "/table"
-    real = snapshots.file_system
-
-    class BeforeTheOther:
-        """A file system whose first look at the table comes just before another job publishes it."""
-
-        def __init__(self, fs):
-            self.fs, self.looked = fs, False
-
-        def __getattr__(self, name):
-            return getattr(self.fs, name)
-
-        def exists(self, target):
-            first, self.looked = not self.looked, True
-            return False if first else self.fs.exists(target)
-
-    def build():
-        conformed.materialize(spark, path, lambda: spark.range(5))
-        monkeypatch.setattr(snapshots, "file_system", lambda *args: (BeforeTheOther(real(*args)[0]), *real(*args)[1:]))
-        return spark.range(5)
-
-    assert conformed.materialize(spark, path, build).count() == 5
-    monkeypatch.undo()
-    assert [name for name in os.listdir(path) if name.startswith("_")] == ["_SUCCESS"]
-    assert os.listdir(os.path.dirname(path)) == ["table"]
