@@ -50,7 +50,8 @@ from stylepulse.sources.exports import (
     read_exports,
     table_path,
 )
-from stylepulse.sources.tables import write_day_partition, write_partitions
+from stylepulse.sources.file_rows import replace_files
+from stylepulse.sources.tables import write_day_partition
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
@@ -285,16 +286,14 @@ def _quarantine(spark: SparkSession, source_dir: str, slot: str, origin: str) ->
 
 
 def _import(spark: SparkSession, source_dir: str, slot: str, rows: DataFrame, files: DataFrame, origin: str = UPLOAD_FILES) -> DataFrame:
-    """Write the quarantine list, and add the rows imported from ``files`` to the slot's table.
+    """Write the quarantine list, and make ``rows`` the slot's only rows of ``files``.
 
-    The table is partitioned by file and the table ``origin`` that held it: importing a
-    file again replaces its rows, and the rows of other files stay. Returned are the
-    rows of this origin.
+    A file sent again leaves what its latest version gives: nothing if that is rejected or
+    empty. The rows of other files stay. ``origin`` is the table that holds the files.
     """
     rejected = uploads_plan.quarantined_files(files).where(F.col("slot") == slot)
     rejected.write.mode("overwrite").parquet(_quarantine(spark, source_dir, slot, origin))
-    written = write_partitions(rows.withColumn("origin", F.lit(origin)), dataset_dir(spark, source_dir, "imports", slot), "origin", "file_id")
-    return written.where(F.col("origin") == origin).select(*rows.columns)
+    return replace_files(files.where(F.col("slot") == slot), rows, dataset_dir(spark, source_dir, "imports", "rows", origin, slot))
 
 
 def import_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,16 +404,19 @@ def export_watchlist_csv_bom(spark: SparkSession, source_dir: str) -> DataFrame:
 # Upserts --------------------------------------------------------------------------
 
 
+def _merged(spark: SparkSession, source_dir: str, export: str, conform: Callable[..., DataFrame], table: str, key: str) -> DataFrame:
+    conform(spark, source_dir)
+    return upsert.merge_added(spark, dataset_dir(spark, source_dir, "tables", table), dataset_dir(spark, source_dir, "conformed", export), key)
+
+
 def order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the order export into the current-sales table (one row per order line)."""
-    root = dataset_dir(spark, source_dir, "tables", "sales_current")
-    return upsert.merge_batch(spark, root, _sales(spark, source_dir), "order_line_id")
+    return _merged(spark, source_dir, ORDER_EXPORT, _sales, "sales_current", "order_line_id")
 
 
 def return_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the return export into the current-returns table (one row per return line)."""
-    root = dataset_dir(spark, source_dir, "tables", "returns_current")
-    return upsert.merge_batch(spark, root, _returns(spark, source_dir), "return_line_id")
+    return _merged(spark, source_dir, RETURN_EXPORT, _returns, "returns_current", "return_line_id")
 
 
 # History replays ------------------------------------------------------------------

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stylepulse.sources import blocks
+from stylepulse.runtime import ensure_checkpoint_dir
+from stylepulse.sources import blocks, conformed, manifests
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "ingested_at") -> DataFrame:
@@ -41,6 +42,26 @@ def merge_batch(
     return current_table(spark, table_root, batch.schema)
 
 
+def merge_added(spark: SparkSession, table_root: str, conformed_root: str, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Upsert what the conformed table at ``conformed_root`` has gained since the last merge.
+
+    Files parsed before are not read again. Of the others only rows are merged that are the newest
+    of their key and not yet current, so that a file which repeats old rows rewrites no block
+    for them. When a row arrived doesn't matter: late ones and those of the same moment count alike.
+    The progress is noted after the merge; a run that stops in between merges the same rows again.
+    """
+    number, progress = manifests.latest(spark, f"{table_root}/_progress")
+    added, batches = conformed.added_since(spark, conformed_root, set(progress["batches"]) if progress else set())
+    stored = blocks.read_blocks(spark, table_root, added.schema)
+    if progress is None or batches - set(progress["batches"]):
+        if stored is not None:
+            ensure_checkpoint_dir(spark)
+            added = latest_per_key(added, key).exceptAll(stored).checkpoint()
+        merge_batch(spark, table_root, added, key, block_size)
+        manifests.publish_next(spark, f"{table_root}/_progress", number + 1, {"batches": sorted(batches)})
+    return current_table(spark, table_root, added.schema)
+
+
 def current_table(spark: SparkSession, table_root: str, schema) -> DataFrame:
     """Every block's current rows (an empty table when nothing was merged yet)."""
     rows = blocks.read_blocks(spark, table_root, schema)

@@ -74,10 +74,14 @@ def merge_blocks(
     key: str,
     block_size: int,
     merge: Callable[[DataFrame], DataFrame],
+    keys: DataFrame | None = None,
 ) -> None:
-    """Merge ``batch`` into the blocks it touches with ``merge(rows) -> rows``."""
-    keyed = batch.withColumn(BLOCK_COL, block_of(F.col(key), block_size))
-    touched = [r[0] for r in keyed.select(BLOCK_COL).distinct().collect()]
+    """Merge ``batch`` into the blocks it touches with ``merge(rows) -> rows``.
+
+    ``keys`` holds all keys of the batch, if they can be had without computing it. A block
+    must keep at least one row: an older version would else stay current.
+    """
+    touched = [r[0] for r in (batch if keys is None else keys).select(block_of(F.col(key), block_size)).distinct().collect()]
     if not touched:
         return
     current = read_blocks(spark, root, batch.schema, touched)
@@ -97,3 +101,15 @@ def merge_blocks(
         if not fs.rename(source, target):
             raise OSError(f"Could not publish {source.toString()} as {target.toString()}")
     discard(spark, staging)
+
+
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of older versions, for their owner to delete once no query still reads them."""
+    fs, _, jvm = file_system(spark, root)
+    old = []
+    for block, newest in current_versions(spark, root).items():
+        folder = _block_path(root, block, newest).rpartition("/")[0]
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+            if status.getPath().getName() != f"{VERSION_PREFIX}{newest}":
+                old.append(f"{folder}/{status.getPath().getName()}")
+    return sorted(old)

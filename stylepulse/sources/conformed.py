@@ -76,9 +76,13 @@ def _parse(
     return rows.drop(PART).schema
 
 
-def _table(spark: SparkSession, root: str, content: dict) -> DataFrame:
+def _batches(content: dict) -> set[str]:
+    return {batch for _, batch in content["files"].values()}
+
+
+def _table(spark: SparkSession, root: str, content: dict, without: set[str] = frozenset()) -> DataFrame:
     schema = StructType.fromJson(content["schema"])
-    batches = sorted({batch for _, batch in content["files"].values()})
+    batches = sorted(_batches(content) - without)
     if not batches:
         return spark.createDataFrame([], schema)
     stored = StructType([*schema, StructField(BATCH, StringType()), StructField(PART, StringType())])
@@ -116,13 +120,19 @@ def current(spark: SparkSession, root: str, export: str, conform: Callable[...,
     return current(spark, root, export, conform, date)
 
 
+def added_since(spark: SparkSession, root: str, seen: set[str]) -> tuple[DataFrame, set[str]]:
+    """The rows parsed in other runs than those ``seen``, and all runs that the table's rows are from."""
+    content = manifests.latest(spark, f"{root}/manifest")[1]
+    return _table(spark, root, content, seen), _batches(content)
+
+
 def unused_folders(spark: SparkSession, root: str) -> list[str]:
     """Folders below ``root`` that hold rows of replaced or withdrawn files, or of runs that stopped.
 
     Their owner can delete them once no query or run that started before still needs them.
     """
     content = manifests.latest(spark, f"{root}/manifest")[1] or {"files": {}, "unused": {}}
-    live = {batch for _, batch in content["files"].values()}
+    live = _batches(content)
     fs, rows, _ = file_system(spark, f"{root}/rows")
     batches = [status.getPath().getName() for status in fs.listStatus(rows)] if fs.exists(rows) else []
     whole = [name for name in batches if name.removeprefix(f"{BATCH}=") not in live]

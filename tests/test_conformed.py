@@ -9,8 +9,9 @@ import tempfile
 import pytest
 
 from stylepulse import jobs
+from stylepulse.operators import upsert
 from stylepulse.operators.conform import conform_orders
-from stylepulse.sources import conformed
+from stylepulse.sources import blocks, conformed
 from tests.compare import assert_same, spark_rows
 
 ORDERS = (
@@ -108,6 +109,26 @@ def test_two_runs_at_once_leave_one_copy_of_each_row(spark, monkeypatch):
     assert export.parsed == [2, 2]
 
 
+def test_upserts_merge_only_what_is_new(spark):
+    export = Export(spark)
+    target = f"{export.folder}/current"
+
+    def merged() -> dict[int, int]:
+        export.table()
+        rows = upsert.merge_added(spark, target, export.root, "order_line_id", block_size=10).collect()
+        assert len({row.order_line_id for row in rows}) == len(rows) == len(set(export.lines()))
+        return blocks.current_versions(spark, target)
+
+    export.put("a.parquet", 1, 2, 2, 11, 21)
+    assert merged() == {0: 0, 1: 0, 2: 0} == merged()
+    # A file of the next day, and one that grows but repeats its earlier rows; all arrived at the same moment.
+    export.put("b.parquet", 12, 31)
+    assert merged() == {0: 0, 1: 1, 2: 0, 3: 0}
+    export.put("a.parquet", 1, 2, 2, 11, 21, 22)
+    assert merged() == {0: 0, 1: 1, 2: 1, 3: 0} == merged()
+    assert [folder.removeprefix(target) for folder in blocks.unused_folders(spark, target)] == ["/block=1/v=0", "/block=2/v=0"]
+
+
 def test_reports_follow_an_added_file(spark, tiny_dir):
     """A report after one more file equals that of a folder which held all of them from the start."""
     source, whole = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))

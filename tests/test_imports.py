@@ -66,6 +66,32 @@ def test_reports_from_uploads_alone(spark, tmp_path):
     assert jobs.import_order_files(spark, folder).count() == 3
 
 
+def test_a_file_sent_again_leaves_only_its_latest_version(spark, tmp_path):
+    """Each slot's files come back rejected, empty, with a header alone, shorter, and unchanged; one more is new."""
+    first = [(slot, "2024-06-01", text) for slot, text in (("sales", SALES), ("returns", RETURNS), ("catalog", CATALOG)) for _ in range(5)]
+    lacking = {"sales": "Created On,Price\n2024-05-01,1\n", "returns": "Quantity\n1\n", "catalog": "Name\nShirt\n"}
+    again = []
+    for place, (slot, day, text) in enumerate(first):
+        header, record = text.splitlines()[:2]
+        again.append((slot, day, [lacking[slot], "", header, f"{header}\n{record}\n", text][place % 5]))
+    again.append(("sales", "2024-06-02", SALES))
+    folder = str(tmp_path)
+    imports = {"sales": jobs.import_order_files, "returns": jobs.import_return_files, "catalog": jobs.import_catalog_files}
+    plain = {"sales": uploads.import_order_files, "returns": uploads.import_return_files, "catalog": uploads.import_catalog_files}
+    for delivery in (first, again, again):
+        files = _files(spark, *delivery)
+        files.write.mode("overwrite").parquet(f"{folder}/upload_files.parquet")
+        for slot, run in imports.items():
+            assert sorted(map(str, run(spark, folder).collect())) == sorted(map(str, plain[slot](files).collect())), slot
+    assert {row.file_id for row in jobs.import_order_files(spark, folder).collect()} == {3, 4, 15}
+    # Only one sales file had its second order left out: S1 sold 5 times, S3 never.
+    orders = {row.style_id: row.orders for row in jobs.upload_reports(spark, folder).collect()}
+    assert orders == {"S1": 5, "S3": 0}
+    # A delivery of one file leaves the others.
+    _files(spark, ("sales", "2024-06-03", "")).write.mode("overwrite").parquet(f"{folder}/upload_files.parquet")
+    assert {row.file_id for row in jobs.import_order_files(spark, folder).collect()} == {3, 4, 15}
+
+
 def test_uploads_without_a_catalog_list_the_styles_sold(spark, tmp_path):
     folder = _upload_folder(spark, tmp_path, ("sales", "2024-05-31", SALES))
     got = sorted((row.style_id, row.style_key, row.orders) for row in jobs.upload_reports(spark, folder).collect())
