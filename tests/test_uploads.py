@@ -121,7 +121,7 @@ def test_csv_file_reader_groups_encodings_and_layouts(spark):
     import os
     import tempfile
 
-    from stylepulse.sources.csv_files import FILE_COL, read_csv_files
+    from stylepulse.sources.csv_files import FILE_COL, by_name, read_csv_files
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     text_a = "Style ID,Brand\r\nSTY1,Café\r\nSTY2,NA\r\n"
@@ -138,15 +138,24 @@ def test_csv_file_reader_groups_encodings_and_layouts(spark):
     for name, blob in blobs.items():
         with open(os.path.join(folder, name), "wb") as out:
             out.write(blob)
-    rows = read_csv_files(spark, folder).collect()
+    # Many layouts don't make a longer plan.
+    for n in range(40):
+        blobs[f"n{n}.csv"] = f"Style ID,Own {n}\nSTY{n},{n}\n".encode()
+        with open(os.path.join(folder, f"n{n}.csv"), "wb") as out:
+            out.write(blobs[f"n{n}.csv"])
+    records = read_csv_files(spark, folder)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+    rows = by_name(records, "Style ID", "brand", "Final Price", "Own 7").collect()
     by_file = {}
     for r in rows:
         by_file.setdefault(os.path.basename(r[FILE_COL]), []).append(r.asDict())
     for name in ("a_utf8.csv", "a_bom.csv", "a_latin1.csv", "a_utf16.csv"):
-        got = sorted((r["Style ID"], r["Brand"]) for r in by_file[name])
+        got = sorted((r["Style ID"], r["brand"]) for r in by_file[name])
         assert got == [("STY1", "Café"), ("STY2", None)], name
-    assert [(r["Style ID"], r["Final Price"], r["Brand"]) for r in by_file["b.csv"]] == [("a, b", "100", None)]
-    assert [(r["Style ID"], r["column_2"], r["column_3"]) for r in by_file["wide.csv"]] == [("STY1", "more", "two\nlines"), ("STY2", None, None)]
+    assert [(r["Style ID"], r["Final Price"], r["brand"]) for r in by_file["b.csv"]] == [("a, b", "100", None)]
+    assert [(r["Style ID"], r["Own 7"]) for r in by_file["n7.csv"]] == [("STY7", "7")] and by_file["n8.csv"][0]["Own 7"] is None
+    wide = [r["cells"] for r in records.where(f"{FILE_COL} like '%/wide.csv'").collect()]
+    assert wide == [["STY1", "more", "two\nlines"], ["STY2", None, None]]
     assert "empty.csv" not in by_file
 
 
