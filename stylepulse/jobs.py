@@ -23,7 +23,9 @@ from stylepulse.operators import conform as conform_ops
 from stylepulse.operators import headers as header_ops
 from stylepulse.params import Params
 from stylepulse.plans import (
+    breaks,
     cohorts,
+    discounts,
     forecast,
     history,
     master,
@@ -33,12 +35,14 @@ from stylepulse.plans import (
     refresh,
     returns,
     sizes,
+    suggestions,
+    survival,
     vocabulary,
     watchlist,
 )
 from stylepulse.plans import uploads as uploads_plan
 from stylepulse.runtime import dataset_dir, ensure_checkpoint_dir
-from stylepulse.sources import conformed, csv_export
+from stylepulse.sources import conformed, csv_export, snapshots
 from stylepulse.sources import uploads as upload_sources
 from stylepulse.sources.exports import (
     CATALOG_EXPORT,
@@ -576,6 +580,32 @@ def brand_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.brand_months(_sales(spark, source_dir), _returns(spark, source_dir))
 
 
+def order_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the list price of its day and the discount on it."""
+    return discounts.order_discounts(_sales(spark, source_dir), _catalog(spark, source_dir))
+
+
+def return_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each style's orders expected to come back in the end."""
+    return survival.return_survival(_sales(spark, source_dir), _returns(spark, source_dir), PARAMS.as_of)
+
+
+def demand_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days on which a style's daily orders changed level."""
+    return breaks.demand_breaks(_sales(spark, source_dir), PARAMS.as_of)
+
+
+def style_id_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog styles that sold but unlisted style ids may stand for."""
+    return suggestions.style_id_suggestions(_sales(spark, source_dir), _catalog(spark, source_dir))
+
+
+def distinct_styles_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Styles sold between any two months, from stored daily sketches."""
+    days = snapshots.commit(sketches.daily_style_sketches(_sales(spark, source_dir)), dataset_dir(spark, source_dir, "tables", "daily_styles"))
+    return sketches.styles_sold_by_period(days)
+
+
 def _style_reports(spark: SparkSession, root: str, catalog: DataFrame, sales: DataFrame, rets: DataFrame, params: Params) -> DataFrame:
     """The master table with watchlist tag, momentum, undelivered share and required units.
 

@@ -158,7 +158,7 @@ def clean_header_text(header: Column) -> Column:
     A letter is upper-case when the character before it is not a letter (or
     it starts the name) and lower-case otherwise.
     """
-    kept = F.regexp_replace(header, r"(?U)[^\p{L}\p{N}\s]", "")
+    kept = F.regexp_replace(header, r"(?U)[^\p{L}\p{Nd}\s]", "")
     squeezed = F.regexp_replace(F.regexp_replace(kept, r"(?U)\s+", " "), r"^ | $", "")
     chars = F.split(squeezed, "", -1)
     titled = F.transform(

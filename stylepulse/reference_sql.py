@@ -58,6 +58,9 @@ REPORT_FILES = {
     "period_returns": ("stylepulse.operators", "period_returns.sql"),
     "table_profile": ("stylepulse.plans", "table_profile.sql"),
     "approx_top_styles": ("stylepulse.operators", "approx_top_styles.sql"),
+    "order_discounts": ("stylepulse.plans", "order_discounts.sql"),
+    "return_survival": ("stylepulse.plans", "return_survival.sql"),
+    "style_id_suggestions": ("stylepulse.plans", "style_id_suggestions.sql"),
 }
 # Reports whose result is, by definition, that of another statement: the
 # streams end as the conformed tables, the incremental master as the master.

@@ -44,9 +44,8 @@ def spark_rows(df) -> Counter:
 
 
 def duck_rows(relation, dtypes: list[tuple[str, str]]) -> Counter:
-    frame = relation.df()
-    frame = frame[[c for c, _ in dtypes]]
-    return rows_of(frame.itertuples(index=False, name=None), dtypes)
+    places = [relation.columns.index(c) for c, _ in dtypes]
+    return rows_of(([row[place] for place in places] for row in relation.fetchall()), dtypes)
 
 
 def assert_same(got: Counter, expected: Counter, label: str = "") -> None:

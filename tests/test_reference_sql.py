@@ -59,6 +59,9 @@ JOBS = {
     "incremental_master_refresh": jobs.incremental_master_refresh,
     "table_profile": jobs.table_profile,
     "approx_top_styles": jobs.approx_top_styles,
+    "order_discounts": jobs.order_discounts,
+    "return_survival": jobs.return_survival,
+    "style_id_suggestions": jobs.style_id_suggestions,
 }
 # Queries whose SQL exists but whose job lives outside the library (streams
 # are replayed by the checks); they are compared there.

@@ -105,6 +105,12 @@ def test_header_cleaning_and_standard_names(spark):
     assert named[2] == "Price" and named[3] == "Quantity" and named[7] == "Size"
 
 
+def test_cleaned_headers_keep_digits_alone_of_all_numbers(spark):
+    texts = {"Size ½ Ⅳ x²": "Size X", "preis_٣ 4": "Preis٣ 4"}
+    rows = spark.createDataFrame([(1, n, text) for n, text in enumerate(texts)], "file_id long, column_no int, header string")
+    assert {row.header: row.cleaned for row in headers.clean_headers(rows).collect()} == texts
+
+
 def test_validation_messages(spark):
     bad_dates = "Order Date,Style ID\nnot a date,A\n2024-01-01,B\n#N/A,C\n13/45/2024,D\n"
     df = files(spark, [("sales", bad_dates.encode()), ("sales", b"Order Date,Style ID\n"),
