@@ -7,7 +7,11 @@ words are compared one by one. A word put in or left out moves the rest of an it
 offset, so words that agree in places where most do are added up over neighbouring offsets.
 The document holds the item if most of its words agree, or as many as make a long quotation.
 
-Null and empty texts match nothing, nor do items shorter than a seed. Words are compared in
+Items too short for seeds are found where a document holds them whole, word for word. The
+shorter an item, the more documents hold it by chance: ``shortest`` leaves out items below
+a number of words, and counting the result by item tells how many documents each one matches.
+
+Null and empty texts match nothing, and an empty table gives no rows. Very long texts are searched whole. Words are compared in
 lower case without punctuation. Equal benchmark texts count once, under their smallest id.
 Repeated document rows are found together. Only built-in functions are used.
 """
@@ -25,7 +29,7 @@ SEEDS = [
     (0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 8), (0, 1, 2, 4, 6, 8),
 ]
 SPAN = 9
-#: Windows of a benchmark that are sent to every task; those of a larger one are shuffled.
+#: Rows of seeds or hits that are sent to every task; if there are more, they are shuffled.
 MOST_BROADCAST = 1_000_000
 
 
@@ -56,27 +60,51 @@ def _held(agree: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(agree) - 1), dense)
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, *, least_share: float = 0.6, least_words: int = 10, long_quote: int = 13) -> DataFrame:
+def _sent(rows: DataFrame) -> DataFrame:
+    """Stored ``rows``, sent to every task if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+
+
+def _whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold one of the short ``items`` (item_id, item_words) word for word."""
+    phrases = checkpointed(items.select("item_id", F.size("item_words").alias("n_words"), F.array_join("item_words", " ").alias("phrase")))
+    # At most as many as a short item has words.
+    lengths = [row.n_words for row in phrases.select("n_words").distinct().collect()]
+    if not lengths:
+        return phrases.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "item_id", F.col("n_words").alias("matched"), "n_words")
+
+    def windows(length: int) -> Column:
+        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1))
+        return F.coalesce(F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " ")), F.array().cast("array<string>"))
+
+    found = docs.select("doc_id", tokens(F.col("text")).alias("words")).select("doc_id", F.explode(F.array_distinct(F.concat(*map(windows, lengths)))).alias("phrase"))
+    return found.join(_sent(phrases), "phrase").select("doc_id", "item_id", F.col("n_words").alias("matched"), "n_words")
+
+
+def overlaps(
+    docs: DataFrame, benchmark: DataFrame, *, least_share: float = 0.6, least_words: int = 10, long_quote: int = 13, shortest: int = 1
+) -> DataFrame:
     """Each document (doc_id, text) that holds a benchmark item (item_id, text), with the best overlap.
 
     ``matched`` words of the item's ``n_words`` agree in one place of the document: at least
-    ``least_words``, and either ``least_share`` of the item or ``long_quote`` words.
+    ``least_words``, and either ``least_share`` of the item or ``long_quote`` words. Items with
+    fewer words than that, but ``shortest`` at least, must be there whole.
     """
-    items = checkpointed(
+    every = checkpointed(
         benchmark.groupBy(tokens(F.col("text")).alias("item_words")).agg(F.min("item_id").alias("item_id"))
-        .where(F.size("item_words") >= SPAN).withColumn("item", F.xxhash64("item_words"))
+        .where(F.size("item_words") >= max(shortest, 1)).withColumn("item", F.xxhash64("item_words"))
     )
+    long = F.size("item_words") >= max(least_words, SPAN)
+    items = every.where(long)
     seeds = checkpointed(_seeded(items.select("item", _hashes(F.col("item_words")).alias("hashes")), "item").withColumnRenamed("start", "item_start"))
-    if seeds.count() <= MOST_BROADCAST:
-        seeds = F.broadcast(seeds)
     keyed = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("row"))
     probes = _seeded(keyed.select("row", _hashes(tokens(F.col("text"))).alias("hashes")), "row")
-    hits = probes.join(seeds, "hash").select("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).distinct()
+    hits = probes.join(_sent(seeds), "hash").select("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).distinct()
     first = F.greatest(-F.col("offset"), F.lit(0))
     there = F.slice(F.col("words"), F.greatest(F.col("offset"), F.lit(0)) + 1, F.size("item_words") - first)
     here = F.slice(F.col("item_words"), first + 1, F.size("item_words"))
     compared = (
-        keyed.join(checkpointed(hits), "row").join(items, "item").withColumn("words", tokens(F.col("text")))
+        keyed.join(_sent(checkpointed(hits)), "row").join(items, "item").withColumn("words", tokens(F.col("text")))
         .select("doc_id", "row", "item_id", "offset", first.alias("first"), F.size("item_words").alias("n_words"), F.zip_with(here, there, lambda a, b: a.eqNullSafe(b)).alias("agree"))
         .select(
             "doc_id", "row", "item_id", "offset", "n_words", F.size(F.filter("agree", lambda same: same)).alias("aligned"),
@@ -94,6 +122,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, *, least_share: float = 0.6,
     whole = lambda matched: (matched >= least_words) & (matched >= least_share * F.col("n_words"))
     matched = F.when(whole(F.col("aligned")), F.greatest("aligned", "held")).otherwise(F.col("held"))
     found = places.withColumn("matched", matched).where(whole(F.col("matched")) | (F.col("matched") >= long_quote))
+    found = found.select("doc_id", "item_id", "matched", "n_words").unionByName(_whole(docs, every.where(~long)))
     return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("n_words").alias("n_words"))
 
 

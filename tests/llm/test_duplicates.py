@@ -77,6 +77,18 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert find(spark.createDataFrame([], SCHEMA)) == []
 
 
+def test_benchmark_items_of_any_length_are_found_whole(spark):
+    items = [(n, prose(200 + n, n)) for n in range(1, 41)] + [(50, None), (51, " - "), (52, prose(203, 3).upper() + "!")]
+    rows = [(n, f"{prose(300 + n, 25)} {text}, {prose(400 + n, 25)}") for n, text in items[:40]] + [(60, prose(205, 5)), (61, prose(500, 60)), (62, None), (63, "")]
+    tokens = lambda text: ["".join(filter(str.isalnum, word)) for word in (text or "").lower().split() if any(map(str.isalnum, word))]
+    found = [(doc_id, f" {' '.join(tokens(text))} ") for doc_id, text in rows]
+    expected = {(doc_id, item) for doc_id, text in found for item, phrase in items[:40] if f" {' '.join(tokens(phrase))} " in text}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    overlaps = lambda **how: {(row.doc_id, row.item_id) for row in decontamination.overlaps(documents(spark, rows, "phrase words"), benchmark, **how).collect()}
+    assert overlaps() == expected >= {(n, n) for n in range(1, 41)}
+    assert overlaps(shortest=6) == {pair for pair in expected if pair[1] >= 6}
+
+
 def test_a_large_benchmark_is_joined_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_BROADCAST", 0)
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
