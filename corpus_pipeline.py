@@ -17,6 +17,8 @@ from stylepulse.llm.corpus import checkpointed, read, row_key
 from stylepulse.runtime import fresh_dir
 
 SHARDS = 40
+#: Benchmark items of fewer words stand in clean documents by chance.
+SHORTEST_ITEM = 5
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = _keyed(docs)
-    found = decontamination.overlaps(keyed.select(F.col("row_key").alias("doc_id"), "data.text"), read(spark, folder, "benchmark"))
+    found = decontamination.overlaps(keyed.select(F.col("row_key").alias("doc_id"), "data.text"), read(spark, folder, "benchmark"), shortest=SHORTEST_ITEM)
     return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("data.*")
 
 
