@@ -33,6 +33,31 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert re.fullmatch(r"Госпожа \p{1}[а-я]+".replace(r"\p{1}", "[А-Я]"), new[7]) and new[7] != texts[7]
 
 
+def test_names_are_replaced_throughout_a_document(spark):
+    # Made-up people.
+    texts = [
+        "Mrs Ada Byron came. Later Byron said no. Ada left, and BYRON's hat stayed.", "Mr John Paul Smith", "Dr Smith", "Mr. J. Smith",
+        "Prof. Dr. Ada von Byron-Jones met Dr O'Neil", "Byron isn't named here, nor is Ada.", "Mr McGregor and Ms Ada Smith. Smith?",
+    ]
+    found = surrogates.replace_personal_data(documents(spark, list(enumerate(texts)), "names"), "a key")
+    new = {row.doc_id: row.text for row in found.collect()}
+    ada, byron = re.match(r"Mrs (\w+) (\w+) came", new[0]).groups()
+    assert new[0] == f"Mrs {ada} {byron} came. Later {byron} said no. {ada} left, and {byron.upper()}'s hat stayed."
+    smith = new[2].removeprefix("Dr ")
+    assert re.fullmatch(rf"Mr \w+ \w+ {smith}", new[1]) and new[3] == f"Mr. {smith}" and new[5] == texts[5]
+    assert re.fullmatch(rf"Prof\. Dr\. {ada} \w+ met Dr \w+", new[4]) and new[6].endswith(f"Ms {ada} {smith}. {smith}?")
+    left = " ".join(text for doc_id, text in new.items() if doc_id != 5)
+    assert not re.search(r"Ada|Byron|John|Paul|Smith|Jones|Neil|Gregor", left, re.IGNORECASE)
+    assert "a key" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("text", ["2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:FE23:4567", "2001:db8::", "ab12" * 60, "AB12" * 60])
+def test_long_keys_and_newer_addresses_are_replaced(spark, text):
+    row = surrogates.replace_personal_data(documents(spark, [(1, f"at {text}, 12:30:45 std::vector a::b")]), "a key").first()
+    assert row.n_replaced == 1 and text not in row.text and row.text.endswith(", 12:30:45 std::vector a::b")
+    assert re.sub("[0-9]", "0", re.sub("[a-f]", "a", re.sub("[A-F]", "A", row.text[3:][: len(text)]))) == re.sub("[0-9]", "0", re.sub("[a-f]", "a", re.sub("[A-F]", "A", text)))
+
+
 @pytest.mark.parametrize("token", ["9233A8EC" * 5, "C0FFEE12" * 5, "ABCDEFAB" * 4])
 def test_upper_case_access_keys_are_replaced(spark, token):
     row = surrogates.replace_personal_data(documents(spark, [(1, f'TOKEN = "{token}"')]), "a key").first()
