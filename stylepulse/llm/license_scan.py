@@ -4,9 +4,11 @@ Each rule is a regular expression over a text's words with a label and a priorit
 tried only on texts that hold all the words it can't do without. Where detections overlap, one that
 lies within another of the same or a higher priority is suppressed, so "GNU Lesser General
 Public License" isn't also reported by the rules for its parts. Plain phrases are looked for
-besides; their labels always stay.
+besides; their labels always stay. License texts are known by a passage of their own, also where they
+don't name the license.
 
-Null texts count as empty. Repeated rows are scanned each by itself.
+Null texts count as empty, very long ones are scanned whole, and an empty table gives no rows. Repeated
+rows are scanned each by itself.
 """
 
 from __future__ import annotations
@@ -80,6 +82,26 @@ SHORT_FORMS = [
     (r"^{name}$", 0.5, 1),
     (r"spdx license identifier( [a-z0-9]+){1,8}? (or|and) {name}", 1.0, 0),
 ]
+#: Passages that only one license's text has, in lower-case words.
+TEXTS = {
+    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
+    "mit-0": ["to permit persons to whom the software is furnished to do so the software is provided as is"],
+    "isc": ["permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that"],
+    "0bsd": ["permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"],
+    "zlib": ["altered source versions must be plainly marked as such and must not be misrepresented as being the original software"],
+    "bsd-2-clause": ["in the documentation and or other materials provided with the distribution this software is provided by"],
+    "bsd-3-clause": ["neither the names? of( [^ ]+){1,20}? may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "bsd-4-clause": ["all advertising materials mentioning features or use of this software must display the following acknowledge?ment"],
+    "apache-2.0": ["you may not use this file except in compliance with the license", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"],
+    "boost": ["to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
+    "gpl-2.0": ["the licenses for most software are designed to take away your freedom to share and change it"],
+    "gpl-3.0": ["the licenses for most software and other practical works are designed to take away your freedom to share and change the works the gnu general public license"],
+    "agpl-3.0": ["specifically designed to ensure cooperation with the community in the case of network server software"],
+    "lgpl-3.0": ["this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "artistic": ["the intent is that the copyright holder maintains some artistic control over the development of that package"],
+    "ofl": ["to stimulate worldwide development of collaborative font projects"],
+}
 #: Other signs of a license or of reserved rights.
 NOTICES = {
     "permissive-notice": "permission is hereby granted free of charge",
@@ -87,7 +109,7 @@ NOTICES = {
     "redistribution-notice": "redistribution and use in source and binary forms",
     "all-rights-reserved": "all rights reserved",
     "public-domain": "(released|dedicated|placed) (in|to|into) the public domain",
-    "copyright-notice": "copyright( c)? (19|20)[0-9]{2}",
+    "copyright-notice": "copyright( c)?( ©)? ?(19|20)[0-9]{2}",
 }
 _WORD_BYTES = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
 
@@ -120,6 +142,7 @@ def rules() -> list[Rule]:
         for label, names in NAMES.items() for name in names for form, score, priority in FORMS
     ]
     found += [_rule(label, form.replace("{name}", name), score, priority) for label, name in SHORT_NAMES.items() for form, score, priority in SHORT_FORMS]
+    found += [_rule(label, expression, 0.95, 4) for label, passages in TEXTS.items() for expression in passages]
     found += [_rule(label, expression, 0.4, 2) for label, expression in NOTICES.items()]
     return sorted(found, key=lambda rule: -rule.priority)
 
