@@ -33,6 +33,7 @@ from stylepulse.plans import (
     overview,
     profile,
     refresh,
+    repair,
     returns,
     sizes,
     suggestions,
@@ -55,7 +56,7 @@ from stylepulse.sources.exports import (
     table_path,
 )
 from stylepulse.sources.file_rows import replace_files
-from stylepulse.sources.tables import write_day_partition
+from stylepulse.sources.tables import write_day_partition, write_table
 
 PARAMS = Params(as_of=_dt.date(2024, 12, 31))
 
@@ -606,6 +607,23 @@ def distinct_styles_any_period(spark: SparkSession, source_dir: str) -> DataFram
     return sketches.styles_sold_by_period(days)
 
 
+def cleaned_master_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master table's figures from repaired order and return lines, beside the raw ones.
+
+    The repaired lines are written, with a list of every value that was changed.
+    """
+    root = dataset_dir(spark, source_dir, "repaired")
+    newest = write_table(repair.newest_order_lines(read_export(spark, source_dir, ORDER_EXPORT)), f"{root}/newest_orders")
+    styled = repair.with_styles_of_skus(newest)
+    # Written so that the size of this table is known before the lines are joined to it.
+    unusual = write_table(repair.unusual_prices(styled), f"{root}/unusual_prices")
+    order_lines = write_table(repair.with_usual_prices(styled, unusual), f"{root}/orders")
+    newest_returns = repair.newest_return_lines(_returns(spark, source_dir))
+    return_lines = write_table(repair.with_styles_of_orders(newest_returns, order_lines), f"{root}/returns")
+    write_table(repair.changes(order_lines, return_lines), f"{root}/changes")
+    return repair.cleaned_master_table(order_lines, return_lines, _catalog(spark, source_dir), _sales(spark, source_dir), PARAMS)
+
+
 def _style_reports(spark: SparkSession, root: str, catalog: DataFrame, sales: DataFrame, rets: DataFrame, params: Params) -> DataFrame:
     """The master table with watchlist tag, momentum, undelivered share and required units.
 

@@ -61,6 +61,7 @@ REPORT_FILES = {
     "order_discounts": ("stylepulse.plans", "order_discounts.sql"),
     "return_survival": ("stylepulse.plans", "return_survival.sql"),
     "style_id_suggestions": ("stylepulse.plans", "style_id_suggestions.sql"),
+    "cleaned_master_table": ("stylepulse.plans", "cleaned_master_table.sql"),
 }
 # Reports whose result is, by definition, that of another statement: the
 # streams end as the conformed tables, the incremental master as the master.

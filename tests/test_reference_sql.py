@@ -62,6 +62,7 @@ JOBS = {
     "order_discounts": jobs.order_discounts,
     "return_survival": jobs.return_survival,
     "style_id_suggestions": jobs.style_id_suggestions,
+    "cleaned_master_table": jobs.cleaned_master_table,
 }
 # Queries whose SQL exists but whose job lives outside the library (streams
 # are replayed by the checks); they are compared there.
