@@ -10,8 +10,8 @@ Only hashes travel, packed per task and part of the hash range: words become 64-
 windows combine those of their words. Windows that repeat within one task's portion are settled there, so a very common passage
 reaches the others once per portion.
 
-Null texts have no words. Repeated rows count as repeats of each other. Rows keep their own
-results if ids are null or occur with several texts.
+Null texts have no words, very long ones are compared whole, and an empty table gives no rows. Repeated
+rows count as repeats of each other. Rows keep their own results if ids are null or occur with several texts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from stylepulse.llm.corpus import read, row_key
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PORTION = 1 << 20
 _PART_BYTES = 24 << 20
+#: Parts have tasks of their own up to this number, and share them beyond.
+_MOST_TASKS = 20_000
 _PACKED = "part int, rows binary, starts binary, places binary, hashes binary"
 
 
@@ -200,8 +202,10 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id
     parts = max(12, size // _PART_BYTES)
 
     def places(packed: DataFrame, every: int) -> DataFrame:
-        repeated = packed.groupBy("part").applyInPandas(partial(_repeated, every=every, parts=parts), "home long, rows binary, places binary")
-        return repeated.groupBy("home").applyInPandas(_by_text, "row long, places binary")
+        # As many tasks as parts: however large the table is, a task reads no more than its part.
+        tasks = min(parts, _MOST_TASKS)
+        repeated = packed.repartition(tasks, "part").groupBy("part").applyInPandas(partial(_repeated, every=every, parts=parts), "home long, rows binary, places binary")
+        return repeated.repartition(tasks, "home").groupBy("home").applyInPandas(_by_text, "row long, places binary")
 
     hits = places(keyed.select("row", "text").mapInPandas(partial(_probes, block=block, parts=parts), _PACKED), block)
     extended = keyed.join(hits, "row").mapInPandas(partial(_extended, block=block, window=window, parts=parts), _PACKED)

@@ -5,7 +5,8 @@ the matrix of log probabilities (languages x buckets) is broadcast to the scorin
 which add up the entries of the n-grams that a text has.
 
 Null texts and texts without a letter get the language ``und`` and score 0, as does every
-text if nothing is labelled. Repeated rows are scored, and counted in training, each by itself.
+text if nothing is labelled. Repeated rows are scored, and counted in training, each by itself. Very
+long texts are read whole, in portions, and an empty table gives no rows.
 """
 
 from __future__ import annotations

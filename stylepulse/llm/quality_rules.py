@@ -6,7 +6,8 @@ Jensen-Shannon distance. The fewer words a text has, the further chance takes it
 shares of common words, so the limit there falls with the root of its length.
 
 Null texts count as empty. Documents without a language are compared with all that have none.
-Repeated rows are judged each by itself. Only built-in functions are used.
+Repeated rows are judged each by itself, very long texts whole, and an empty table gives no rows.
+Only built-in functions are used.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ two of which meet in a task of their own, and a group returns only the links tha
 members, not all its pairs. Links become components by repeated stars.
 
 Texts without words have the fingerprint zero. Null ids are allowed; a component's id is its
-smallest id that isn't null. Repeated rows are returned each with the same component.
+smallest id that isn't null. Repeated rows are returned each with the same component. Very long texts
+count with all their shingles, and an empty table gives no rows.
 """
 
 from __future__ import annotations
