@@ -3,6 +3,10 @@
 Each stage takes the documents the one before it kept. Between stages they are written to the
 session's shared folder, so a lost executor never costs more than the stage at work.
 
+Null and empty texts go in the first stage, and repeated rows become one in the second.
+Very long texts are judged whole, null ids and sources are kept, columns of any name stay as they are,
+and an empty table passes through every stage.
+
     python corpus_pipeline.py FOLDER OUTPUT
 """
 
