@@ -204,8 +204,8 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id
     def places(packed: DataFrame, every: int) -> DataFrame:
         # As many tasks as parts: however large the table is, a task reads no more than its part.
         tasks = min(parts, _MOST_TASKS)
-        repeated = packed.repartition(tasks, "part").groupBy("part").applyInPandas(partial(_repeated, every=every, parts=parts), "home long, rows binary, places binary")
-        return repeated.repartition(tasks, "home").groupBy("home").applyInPandas(_by_text, "row long, places binary")
+        repeated = packed.repartitionById(tasks, "part").groupBy("part").applyInPandas(partial(_repeated, every=every, parts=parts), "home int, rows binary, places binary")
+        return repeated.repartitionById(tasks, "home").groupBy("home").applyInPandas(_by_text, "row long, places binary")
 
     hits = places(keyed.select("row", "text").mapInPandas(partial(_probes, block=block, parts=parts), _PACKED), block)
     extended = keyed.join(hits, "row").mapInPandas(partial(_extended, block=block, window=window, parts=parts), _PACKED)
