@@ -22,6 +22,17 @@ from stylepulse.llm.corpus import checkpointed, read, words
 #: How often a document may occur in the mix.
 MAX_COPIES = 3
 _BINS = 4096
+#: Figures of sources and of their ranges are sent to all tasks up to this many bytes, and joined by source beyond.
+BROADCAST_BYTES = 20_000_000
+#: What a row of such figures takes besides the source's name.
+_ROW_BYTES = 64
+
+
+def _sent(figures: DataFrame, source: str) -> DataFrame:
+    """``figures`` computed once, and sent to all tasks if small: then documents aren't shuffled by source, which may hold most of them."""
+    stored = checkpointed(figures)
+    size = stored.agg(F.sum(F.coalesce(F.octet_length(source), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_copies: int = MAX_COPIES) -> DataFrame:
@@ -55,6 +66,7 @@ def mix(sized: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
     ``preference`` (0 to 1) tilts the inclusion probabilities within a source and leaves the
     expected number of words as it is. The same input and seed give the same mix.
     """
+    targets = _sent(targets, "source")
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     part = F.col("part")
     chance = part + part * (1 - part) * (F.col("preference") - F.col("usual"))
@@ -71,6 +83,7 @@ def mix(sized: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
     bins = ranked.where("rank is not null").groupBy("source", "bin").agg(F.sum("size").alias("words"))
     up_to = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.select(F.col("source").alias("bin_source"), F.col("bin").alias("of_bin"), "words", F.coalesce(F.sum("words").over(up_to), F.lit(0)).alias("before"))
+    bins = _sent(bins, "bin_source")
     placed = ranked.join(bins, ranked["source"].eqNullSafe(F.col("bin_source")) & (ranked["bin"] == F.col("of_bin")), "left")
     decided = (F.col("before") + F.col("words") <= F.col("wanted")) | (F.col("before") >= F.col("wanted")) | F.col("rank").isNull()
     result = ["doc_id", "source", "size", "source_size", "target", "copies"]

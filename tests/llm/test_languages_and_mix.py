@@ -57,6 +57,13 @@ def test_the_mix_meets_its_targets(spark):
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(map(tuple, _mix(spark, rows).collect()), key=str)
 
 
+def test_the_mix_is_the_same_without_broadcast(spark, monkeypatch):
+    rows = [(n, prose(n, 20 + n % 30), None, source) for n, source in enumerate(["a"] * 200 + ["b"] * 50 + [None] * 20)]
+    sent = _mix(spark, rows)
+    monkeypatch.setattr(source_mix, "BROADCAST_BYTES", 0)
+    assert sorted(map(tuple, sent.collect()), key=str) == sorted(map(tuple, _mix(spark, rows).collect()), key=str)
+
+
 def test_the_mix_of_odd_rows(spark):
     assert _mix(spark, []).count() == 0
     found = _mix(spark, [(1, None, None, "a"), (2, "", None, "b"), (3, "one two", None, None), (3, "one two", None, None), (None, "x", None, "c")])
