@@ -9,14 +9,19 @@ from stylepulse.functions.text import utrim
 from stylepulse.operators.audit import uncatalogued_styles
 
 
+def _brief(text: Column) -> Column:
+    """The text, or its digest if that is shorter; a digest has 32 characters, so the two can't be confused."""
+    return F.when(F.char_length(text) < 32, text).otherwise(F.md5(text))
+
+
 def _shortened(key: str) -> Column:
-    """A key as it is, at place 0, and without each of its characters: digest, place and the character left out."""
+    """A key as it is, at place 0, and without each of its characters: brief text, place and the character left out."""
     text = F.col(key)
-    whole = F.struct(F.md5(text).alias("rest"), F.lit(0).alias("place"), F.lit("").alias("letter"))
+    whole = F.struct(_brief(text).alias("rest"), F.lit(0).alias("place"), F.lit("").alias("letter"))
     without = F.transform(
         F.sequence(F.lit(1), F.char_length(text)),
         lambda place: F.struct(
-            F.md5(F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.char_length(text)))).alias("rest"),
+            _brief(F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.char_length(text)))).alias("rest"),
             place.alias("place"), F.substring(text, place, F.lit(1)).alias("letter"),
         ),
     )
@@ -38,7 +43,8 @@ def near_keys(keys: DataFrame, others: DataFrame) -> DataFrame:
     longer = (place == 0) != (other == 0)
     replaced = place == other
     swapped = (F.abs(place - other) == 1) & (F.col("letter") == F.col("other_letter"))
-    pairs = left.join(right, "rest").where((longer | replaced | swapped) & (F.col("style_key") != F.col("suggested_key")))
+    # There are many times more spellings than keys. Spark judges by the keys and would send them all through the driver.
+    pairs = left.join(right.hint("merge"), "rest").where((longer | replaced | swapped) & (F.col("style_key") != F.col("suggested_key")))
     return pairs.select("style_key", "suggested_key").distinct()
 
 

@@ -101,6 +101,12 @@ def test_same_brand_needs_a_common_brand(spark):
     assert got == [("s10", "s1", 2, True), ("s10", "s11", 2, False), ("x9", "x", 2, False), ("x9", "x8", 2, False)]
 
 
+def test_shortened_spellings_are_not_sent_through_the_driver(spark):
+    keys = spark.createDataFrame([("s1",), ("s12",)], "style_key string")
+    plan = suggestions.near_keys(keys, keys)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stored_sketches_answer_any_period(spark):
     chosen = random.Random(7)
     rows = [(f"s{chosen.randint(1, 3000)}", _dt.date(2024, chosen.choice((1, 2, 5, 12)), chosen.randint(1, 28))) for _ in range(9000)] + [("", _dt.date(2024, 2, 1)), ("s1", None)]
