@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stylepulse.functions import date_number, parse_date_text, plain_number, rules, style_key
 from stylepulse.functions.dates import with_parsed_date
 from stylepulse.functions.keys import with_style_key
+from stylepulse.operators import conform
 
 KEYS = {
     None: "", "007": "7", "1e3": "1000", "12.50": "12.50", "12D": "12d", " STY1 ": "sty1", "\tsty1 ": "sty1",
@@ -118,3 +120,14 @@ def test_gmv_labels_and_percent_notes(spark):
         rules.watchlist_note(F.lit("FLAT"), F.col("p"), 60, 0.35)
     )
     assert [r[0] for r in notes.collect()] == ["High returns (42.9%)", "High returns (100.0%)", "High returns (35.0%)"]
+
+
+def test_conforming_code_is_small_enough_to_be_compiled(spark):
+    # The JVM interprets methods of more than 8000 bytes, which makes every row several times slower.
+    text = lambda names: spark.createDataFrame([("1",) * len(names.split())], ", ".join(f"{name} string" for name in names.split()))
+    orders = conform.conform_orders(text("order_line_id created_on style_id size brand final_amount ingested_at"))
+    returns = conform.conform_returns(text("return_line_id order_line_id return_registered_on style_id quantity return_type return_reason brand ingested_at"))
+    for table in (orders, returns):
+        code = spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000
