@@ -69,15 +69,13 @@ FILES_PER_BATCH = 64
 
 
 def export_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The landing folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+    """The landing folder as a stream, oldest files first; without ``files_per_batch`` a batch takes all that are there."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def start_ingest(

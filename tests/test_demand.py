@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,3 +134,14 @@ def test_a_style_starts_with_enough_recent_orders_after_a_pause():
     assert start(rows((day(27), None, 1)), known) == (day(27), 3)
     # Orders dated ahead count from their day on.
     assert start(rows((day(1), 9, 4), (day(8), None, 1)), Counter()) is None
+
+
+def test_a_start_among_many_arrivals_is_found_in_one_pass():
+    # A popular style whose orders of the week before never pause, until the last arrival.
+    many = pd.date_range("2024-03-20", periods=300_000, freq="100ms")
+    arrivals = pd.DataFrame({"ingested_at": [*many, pd.Timestamp(2024, 3, 27)], "order_date": _dt.date(2024, 3, 12), "orders": 1})
+    arrivals.loc[5, "order_date"] = _dt.date(2024, 3, 20)
+    arrivals.loc[300_000, ["order_date", "orders"]] = _dt.date(2024, 3, 27), 2
+    began = time.process_time()
+    assert started.first_start(arrivals, Counter()) == (pd.Timestamp(2024, 3, 27), 3)
+    assert time.process_time() - began < 5
