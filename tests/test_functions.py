@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stylepulse.functions import date_number, parse_date_text, plain_number, rules, style_key
 from stylepulse.functions.dates import with_parsed_date
 from stylepulse.functions.keys import with_style_key
+from stylepulse.functions.text import utrim, utrim_column
 from stylepulse.operators import conform
 
 KEYS = {
@@ -48,10 +49,29 @@ DATES = {
     "2024/1/5 3:04": _dt.datetime(2024, 1, 5, 3, 4), " 2024-01-05 ": _dt.datetime(2024, 1, 5),
     "2024-01-05 10:11:12": _dt.datetime(2024, 1, 5, 10, 11, 12), "": None, "not a date": None, "#N/A": None,
     "2024-01-05 24:00": None, "2024-01-05 10:11:60": None, "2024-01-05T10:11:12": None, "2024-1-5": None,
-    "Sept 5, 2024": None, None: None,
+    "Sept 5, 2024": None, None: None, "2/30/2024": None, "3-4/2024": None, "3/4/2024 5:06:60": None, "3/4/2024 24:00": None,
+    "\u00a03/4/2024 5:06:07\u2003": _dt.datetime(2024, 3, 4, 5, 6, 7), "2024/2/30": None, "2024/1/5 3:04:05": _dt.datetime(2024, 1, 5, 3, 4, 5),
 }
 
 
+def test_dates_of_digits_read_day_first(spark):
+    df = spark.createDataFrame([("13/04/2024 5:06",), ("04/13/2024",), ("3-4-2024",), ("2024/1/5",)], "raw string")
+    both = with_parsed_date(df.withColumn("whole", parse_date_text(F.col("raw"), day_first=True)), "raw", "ts", day_first=True)
+    got = {r["raw"]: r["ts"] for r in both.collect()}
+    assert got == {r["raw"]: r["whole"] for r in both.collect()}
+    assert got == {
+        "13/04/2024 5:06": _dt.datetime(2024, 4, 13, 5, 6), "04/13/2024": None,
+        "3-4-2024": _dt.datetime(2024, 4, 3), "2024/1/5": _dt.datetime(2024, 1, 5),
+    }
+
+
+def test_columns_are_trimmed_like_expressions(spark):
+    texts = ["a", "", " ", "a b", "\ta\u00a0", "\u2003\u00e9", "\u00e9\u2003", "\u00e9", "a\n", "\x1fa", "a\x7f", "~!", "\x00a", None]
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    rows = df.select(utrim(F.col("raw")).alias("expression"), utrim_column(F.col("raw")).alias("column")).collect()
+    assert [r["column"] for r in rows] == [r["expression"] for r in rows]
+
+
 def test_parse_date_text_examples(spark):
     df = spark.createDataFrame([(k,) for k in DATES], "raw string")
     got = {r["raw"]: r["ts"] for r in df.select("raw", parse_date_text(F.col("raw")).alias("ts")).collect()}
