@@ -37,6 +37,8 @@ from stylepulse.runtime import ensure_checkpoint_dir
 
 # Pseudo-count of the smoothed rates: a group with few lines leans to the overall rate.
 RATE_PRIOR_WEIGHT = 20.0
+# Columns that lines with equal rates have in common.
+LINE_KIND = ["style_key", "sku", "brand"]
 PROPENSITY_FEATURES = ["style_rate", "size_rate", "brand_rate", "category_rate", "log_price"]
 
 
@@ -46,15 +48,24 @@ def _label_lines(lines: DataFrame, returns_raw: DataFrame) -> DataFrame:
     return lines.join(flagged, "order_line_id", "left").withColumn("returned", F.coalesce("returned", F.lit(0.0)))
 
 
-def _smoothed_rate(train: DataFrame, key: str, prior: Column, name: str) -> DataFrame:
-    return train.groupBy(key).agg(
-        ((F.sum("returned") + prior * RATE_PRIOR_WEIGHT) / (F.count(F.lit(1)) + RATE_PRIOR_WEIGHT)).alias(name)
+def _smoothed_rate(counts: DataFrame, key: str, prior: Column, name: str) -> DataFrame:
+    return counts.groupBy(key).agg(
+        ((F.sum("returned") + prior * RATE_PRIOR_WEIGHT) / (F.sum("lines") + RATE_PRIOR_WEIGHT)).alias(name)
     )
 
 
-def propensity_features(lines: DataFrame, catalog: DataFrame, train: DataFrame) -> DataFrame:
-    """Attach the rate features learned on ``train`` (labelled lines) to ``lines``."""
-    prior = train.agg(F.avg("returned")).scalar()
+def kind_counts(train: DataFrame) -> DataFrame:
+    """Labelled lines and how many of them came back, per style, size and brand."""
+    return train.groupBy(*LINE_KIND).agg(F.sum("returned").alias("returned"), F.count(F.lit(1)).alias("lines"))
+
+
+def propensity_features(lines: DataFrame, catalog: DataFrame, learned: DataFrame) -> DataFrame:
+    """Attach the rate features of the training lines counted in ``learned`` (see ``kind_counts``) to ``lines``.
+
+    Lines of one style, size and brand share their rates. These are looked up once for each such kind,
+    so that the lines themselves are shuffled for one join only.
+    """
+    prior = learned.agg(F.sum("returned") / F.sum("lines")).scalar()
     category = catalog.select("style_key", "category").where(F.col("category").isNotNull()).dropDuplicates(["style_key"])
 
     def keyed(df: DataFrame) -> DataFrame:
@@ -64,10 +75,13 @@ def propensity_features(lines: DataFrame, catalog: DataFrame, train: DataFrame)
             .withColumn("category", F.coalesce("category", F.lit("")))
         )
 
-    train_k, lines_k = keyed(train), keyed(lines)
-    out = lines_k
+    counts = keyed(learned)
+    rated = keyed(lines.select(*LINE_KIND).distinct())
     for key, name in (("style_key", "style_rate"), ("sku", "size_rate"), ("brand_key", "brand_rate"), ("category", "category_rate")):
-        out = out.join(_smoothed_rate(train_k, key, prior, name), key, "left").withColumn(name, F.coalesce(name, prior))
+        rated = rated.join(_smoothed_rate(counts, key, prior, name), key, "left").withColumn(name, F.coalesce(name, prior))
+    rated = rated.withColumnsRenamed({column: f"__{column}" for column in LINE_KIND})
+    same_kind = [F.col(column).eqNullSafe(F.col(f"__{column}")) for column in LINE_KIND]
+    out = lines.join(rated, same_kind).drop(*[f"__{column}" for column in LINE_KIND])
     return out.withColumn("log_price", F.log1p(F.greatest(F.col("net_gmv").cast("double"), F.lit(0.0))))
 
 
@@ -96,13 +110,17 @@ def return_propensity(
     # Every rate feature and the fit read these lines; a reliable checkpoint
     # (in the shared checkpoint folder) computes them once and cuts the lineage.
     ensure_checkpoint_dir(lines.sparkSession)
-    labelled = _label_lines(lines, returns_raw).checkpoint()
+    used = lines.select("order_line_id", "order_date", "style_key", "sku", "brand", "net_gmv")
+    labelled = _label_lines(used, returns_raw).checkpoint()
     train = labelled.where(F.col("order_date") < F.lit(split_day))
     scored = labelled.where(F.col("order_date").between(F.lit(split_day), F.lit(score_end))).drop("returned")
-    model = fit_return_propensity(propensity_features(train, catalog, train))
+    learned = kind_counts(train).checkpoint()
+    # The fit passes over its examples many times.
+    examples = propensity_features(train, catalog, learned).select(*PROPENSITY_FEATURES, "returned").checkpoint()
+    model = fit_return_propensity(examples)
     if model_path:
         model.write().overwrite().save(model_path)
-    predictions = model.transform(propensity_features(scored, catalog, train))
+    predictions = model.transform(propensity_features(scored, catalog, learned))
     return predictions.select("order_line_id", vector_to_array("probability")[1].alias("p_return"))
 
 
@@ -135,9 +153,11 @@ def demand_forecast(
     runs = max(1, (last_train - earliest).days // step_days)
     first = last_train - _dt.timedelta(days=step_days * (runs - 1))
     ensure_checkpoint_dir(sales.sparkSession)
-    examples = demand_examples(sales, first, runs, step_days, event).checkpoint()
+    # Most examples have few orders and are equal to many others; each different one is kept once, with their number.
+    examples = demand_examples(sales, first, runs, step_days, event).groupBy(*DEMAND_FEATURES, "label")
+    examples = examples.agg(F.count(F.lit(1)).cast("double").alias("examples")).checkpoint()
     assembler = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
-    glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="label", maxIter=50, regParam=0.01)
+    glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="label", weightCol="examples", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, glm]).fit(examples)
     current = windowed_counts(sales, params.as_of, 1, step_days, DEMAND_WINDOWS).where(F.col("last_90") > 0)
     current = current.select("style_key", *[F.log1p(c).alias(c) for c in DEMAND_FEATURES])
