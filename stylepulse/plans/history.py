@@ -85,11 +85,14 @@ def windowed_counts(
     being ``as_of - order_date`` in days (negative lags look ahead). A daily
     count on day x reaches run k when ``first + step*k - x`` lies within the
     union of the windows, so it is exploded over that bounded range of k.
+    All days of a style meet in one task before that (they are no more than the calendar has), so
+    that a task holds the counts of its own styles only and the exploded rows aren't shuffled.
     """
     lag_lo = min(lo for lo, _ in windows.values())
     lag_hi = max(hi for _, hi in windows.values())
     last_run = first + _dt.timedelta(days=step_days * (runs - 1))
     daily = daily_style_orders(sales, first - _dt.timedelta(days=lag_hi), last_run - _dt.timedelta(days=lag_lo))
+    daily = daily.repartition("style_key")
     offset = F.datediff("order_date", F.lit(first))
     k_lo = F.greatest(F.ceil((offset + lag_lo) / step_days), F.lit(0)).cast("int")
     k_hi = F.least(F.floor((offset + lag_hi) / step_days), F.lit(runs - 1)).cast("int")

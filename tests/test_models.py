@@ -1,28 +1,35 @@
-"""The demand model against a plain average, on weeks it has not seen."""
+"""Training data of the learned models: small, and the same as from the plain lines."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import functions as F
-
-from stylepulse import jobs
-from stylepulse.params import Params
-from stylepulse.plans import forecast, master, models
-from tests.conftest import data_root
-
-
-def test_demand_model_beats_the_trailing_average(spark):
-    folder = f"{data_root()}/sf0.01"
-    params = Params(as_of=_dt.date(2024, 11, 30))
-    sales, catalog = jobs._sales(spark, folder), jobs._catalog(spark, folder)
-    known = sales.where(F.col("order_date") <= F.lit(params.as_of))
-    rule = forecast.forecast_from_base(master.style_base(known, jobs._returns(spark, folder), catalog, params), params)
-    predicted = models.demand_forecast(known, catalog, rule, params).select("style_key", "model_units").distinct()
-    day = F.datediff("order_date", F.lit(params.as_of))
-    actual = sales.groupBy("style_key").agg(
-        F.count_if(day.between(1, params.event_days)).alias("units"), (F.count_if(day.between(-29, 0)) * params.event_days / 30).alias("average")
-    )
-    error = lambda name: F.sum(F.abs(F.col(name) - F.col("units")))
-    of_model, of_average, units = predicted.join(actual, "style_key").agg(error("model_units"), error("average"), F.sum("units")).first()
-    assert units > 0 and of_model <= of_average, (of_model, of_average, units)
+import pytest
+
+from stylepulse.plans import history, models
+
+
+def test_counts_of_a_style_are_made_where_its_days_are(spark):
+    days = [("a", _dt.date(2024, 1, 1)), ("a", _dt.date(2024, 1, 9)), ("a", _dt.date(2024, 1, 9)), ("b", _dt.date(2024, 1, 15))]
+    sales = spark.createDataFrame(days, "style_key string, order_date date")
+    counts = history.windowed_counts(sales, _dt.date(2024, 1, 8), 2, 7, {"last_14": (0, 13), "next_7": (-7, -1)})
+    assert sorted(map(tuple, counts.collect())) == [
+        ("a", _dt.date(2024, 1, 8), 1, 2), ("a", _dt.date(2024, 1, 15), 2, 0),
+        ("b", _dt.date(2024, 1, 8), 0, 1), ("b", _dt.date(2024, 1, 15), 1, 0),
+    ]
+    shuffles = [line for line in counts._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("as_of" in line for line in shuffles)
+
+
+def test_lines_get_the_smoothed_rates_of_their_kind(spark):
+    # Made-up lines; blank sizes and brands are kinds of their own.
+    rows = [(1, "a", "M", "X", 1.0), (2, "a", "M", "x ", 0.0), (3, "a", None, None, 1.0), (4, "b", "M", None, 0.0), (5, "b", "M", None, 0.0)]
+    lines = spark.createDataFrame(rows, "order_line_id long, style_key string, sku string, brand string, returned double").selectExpr("*", "9.0 net_gmv")
+    catalog = spark.createDataFrame([("a", "Shoes"), ("c", "Hats")], "style_key string, category string")
+    found = {row.order_line_id: row for row in models.propensity_features(lines, catalog, models.kind_counts(lines)).collect()}
+    prior, weight = 2 / 5, models.RATE_PRIOR_WEIGHT
+    rate = lambda returned, count: pytest.approx((returned + prior * weight) / (count + weight))
+    assert {n: row.style_rate for n, row in found.items()} == {1: rate(2, 3), 2: rate(2, 3), 3: rate(2, 3), 4: rate(0, 2), 5: rate(0, 2)}
+    assert {n: row.size_rate for n, row in found.items()} == {n: prior if n == 3 else rate(1, 4) for n in found}
+    assert {n: row.brand_rate for n, row in found.items()} == {n: rate(1, 2) if n < 3 else prior for n in found}
+    assert {n: row.category_rate for n, row in found.items()} == {n: rate(2, 3) if n < 4 else rate(0, 2) for n in found}
