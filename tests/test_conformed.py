@@ -71,6 +71,23 @@ def test_only_new_and_changed_files_are_parsed(spark):
     assert export.lines() == [110, 111, 111, 200] == sorted(row.order_line_id for row in before.collect())
 
 
+def test_exports_that_many_tasks_read_are_sorted_without_a_shuffle(spark):
+    export = Export(spark)
+    for number in range(spark.sparkContext.defaultParallelism):
+        export.put(f"{number}.parquet", *range(number, number + 30))
+    spark.sparkContext.setJobGroup(export.root, "conforming")
+    try:
+        table = conformed.current(spark, export.root, export.path, conform_orders, "order_date")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(export.root)]
+    assert jobs_run and all(len(job.stageIds) == 1 for job in jobs_run)
+    for path in table.inputFiles():
+        days = [row.order_date for row in spark.read.parquet(path).collect()]
+        assert len(days) == 30 and days == sorted(days)
+
+
 def test_an_export_without_files_keeps_its_columns(spark):
     export = Export(spark)
     export.put("a.parquet", 1)
