@@ -134,3 +134,9 @@ def test_every_rank_is_given_once(spark):
     rows = spark.range(400_000, numPartitions=7).select(F.xxhash64("id").alias("value"), F.repeat(F.lit("x"), 20).alias("extra"))
     low, high, n = rank_all(rows, [F.col("value").desc()]).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
     assert (low, high, n) == (1, 400_000, 400_000)
+
+
+def test_first_master_refresh_stores_no_conformed_orders_or_returns(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "dataset_dir", lambda spark, source_dir, *parts: "/".join([str(tmp_path), *parts]))
+    assert jobs.incremental_master_refresh(spark, tiny_dir).count() > 0
+    assert [folder.name for folder in (tmp_path / "conformed").iterdir()] == ["catalog_export"]
